@@ -17,12 +17,12 @@ from tickwise import config
 from tickwise.functions.money import multiplier_badge, rupee_text
 from tickwise.functions.timefmt import local_text
 
-SUMMARY_ORDER = (
-    F.col("window_start").desc_nulls_last(), F.col("symbol").asc_nulls_last(), F.col("id").asc()
-)
-ALERT_ORDER = (
-    F.col("alert_timestamp").desc_nulls_last(), F.col("symbol").asc_nulls_last(), F.col("id").asc()
-)
+def summary_order() -> tuple[F.Column, ...]:
+    return F.col("window_start").desc_nulls_last(), F.col("symbol").asc_nulls_last(), F.col("id").asc()
+
+
+def alert_order() -> tuple[F.Column, ...]:
+    return F.col("alert_timestamp").desc_nulls_last(), F.col("symbol").asc_nulls_last(), F.col("id").asc()
 
 _SUMMARY_COLUMNS = ("id", "symbol", "window_start", "avg_price_inr", "total_volume_inr", "trade_count")
 _ALERT_COLUMNS = ("id", "symbol", "alert_timestamp", "trade_price_inr", "trade_volume_inr", "volume_multiplier")
@@ -37,12 +37,12 @@ def _top(rows: DataFrame, order, n: int, columns) -> DataFrame:
 
 def latest_summaries(store: DataFrame, n: int = config.LIVE_SUMMARIES, columns=_SUMMARY_COLUMNS) -> DataFrame:
     """The n newest stored summaries with rank 1 for the newest."""
-    return _top(store, SUMMARY_ORDER, n, columns)
+    return _top(store, summary_order(), n, columns)
 
 
 def latest_alerts(store: DataFrame, n: int = config.LIVE_ALERTS, columns=_ALERT_COLUMNS) -> DataFrame:
     """The n newest stored alerts (newest, not largest) with rank 1 for the newest."""
-    return _top(store, ALERT_ORDER, n, columns)
+    return _top(store, alert_order(), n, columns)
 
 
 def chronological(latest: DataFrame) -> DataFrame:
