@@ -78,8 +78,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread_by(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when the scan yields fewer partitions
+    than the session can run at once.
+
+    A landed file written as one Parquet row group is read by one task, and
+    parsing frames is CPU work.  Spreading on the offset key lets every core
+    parse, and the later de-duplication on the same key then needs no shuffle
+    of its own.  A large table already scans in many partitions and is left
+    as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def tick_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tick_feed").select("landing_offset", "received_at", "payload")
+    frames = read_table(spark, folder, "tick_feed").select("landing_offset", "received_at", "payload")
+    return spread_by(frames, "landing_offset")
 
 
 def fx_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +104,7 @@ def fx_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "trade_messages")
+    return spread_by(read_table(spark, folder, "trade_messages"), "msg_offset")
 
 
 def summary_store(spark: SparkSession, folder: str) -> DataFrame:
