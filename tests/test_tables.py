@@ -156,3 +156,30 @@ def test_every_report_runs_on_odd_rows(spark, data_dir):
     for name, fn in inspect.getmembers(R, inspect.isfunction):
         if fn.__module__ == R.__name__ and not name.startswith("_"):
             fn(spark, folder).limit(5).collect()
+
+
+def test_feed_change_points_match_a_full_replay(spark, folder):
+    import datetime as dt
+
+    rows = pq.read_table(f"{folder}/summary_store.parquet").to_pylist()
+
+    def order(r):
+        ws = r["window_start"]
+        return ws is None, -ws.timestamp() if ws else 0, r["symbol"] is None, r["symbol"] or "", r["id"]
+
+    def label(ws):
+        return None if ws is None else (ws.astimezone(dt.timezone.utc) + dt.timedelta(hours=5, minutes=30)).strftime("%H:%M")
+
+    ranked = sorted(rows, key=order)
+    expected, previous = [], "none yet"
+    for c in sorted({r["created_at"] for r in rows}):
+        series = [r for r in [r for r in ranked if r["created_at"] <= c][:15] if r["symbol"] == "btcinr"]
+        if not series:
+            continue
+        point = series[0]
+        if previous == "none yet" or label(point["window_start"]) != previous:
+            expected.append((c.timestamp(), label(point["window_start"]), len(series)))
+        previous = label(point["window_start"])
+    got = sorted((r.as_of.replace(tzinfo=dt.timezone.utc).timestamp(), r.window_start_label, r.points)
+                 for r in R.series_change_points(spark, folder).collect())
+    assert got == sorted(expected)

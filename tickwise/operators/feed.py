@@ -183,3 +183,106 @@ def first_page(summaries: DataFrame, alerts: DataFrame,
         F.lit("alert").alias("kind"), "rank", "id", "symbol", F.col("alert_timestamp").alias("event_time")
     )
     return s.unionByName(a)
+
+
+# ---------------------------------------------------------------------------
+# Replaying the feed over the insert history
+
+
+_CHANGE_SCHEMA = ("block long, c_us long, window_start_label string, avg_price_inr double, points int")
+
+
+def _feed_fold(n: int):
+    """Walk one block of inserts in time order, keeping the feed's n rows.
+
+    Refers only to the standard library and pandas, so Python workers run it
+    without importing this package."""
+    import heapq
+
+    import pandas as pd
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        block = int(pdf["block"].iloc[0])
+        cols = ["ws_null", "ws_neg", "sym_null", "sym", "id", "is_target", "label", "avg"]
+        rows = list(pdf[cols + ["carry", "c_us"]].itertuples(index=False, name=None))
+        top = [r[:8] for r in rows if r[8]]
+        fresh = sorted((r for r in rows if not r[8]), key=lambda r: r[9])
+        out, i = [], 0
+        while i < len(fresh):
+            c = fresh[i][9]
+            batch = []
+            while i < len(fresh) and fresh[i][9] == c:
+                batch.append(fresh[i][:8])
+                i += 1
+            top = heapq.nsmallest(n, top + batch, key=lambda r: r[:5])
+            targets = [r for r in top if r[5]]
+            if targets:
+                out.append((block, c, targets[0][6], targets[0][7], len(targets)))
+        return pd.DataFrame(out, columns=["block", "c_us", "window_start_label", "avg_price_inr", "points"])
+
+    return fold
+
+
+def change_points(store: DataFrame, symbol: str = config.CHART_SYMBOL, n: int = config.LIVE_SUMMARIES,
+                  block_seconds: int = 86400) -> DataFrame:
+    """Replay the feed over the insert history and keep the moments its
+    newest chart point changes minute label.
+
+    For each distinct insert time c the feed is the n newest rows inserted up
+    to c; its point is the newest row of ``symbol`` in it.  Inserts are cut
+    into blocks of ``block_seconds``.  The feed at the start of block j is the
+    best n of the candidates of earlier blocks (each block contributes at
+    most n); a candidate stays in the starting feed of later blocks until n
+    better candidates from earlier blocks exist, so the starting feeds total
+    n rows per block.  Each block is then replayed on its own, and changes
+    across block boundaries are settled with one summary row per block.
+    """
+    rows = store.select(
+        "id", "symbol", "window_start",
+        F.unix_micros("created_at").alias("c_us"),
+        F.floor(F.unix_micros("created_at") / F.lit(block_seconds * 1_000_000)).alias("block"),
+        local_text(F.col("window_start"), "HH:mm").alias("label"),
+        F.col("avg_price_inr").cast("double").alias("avg"),
+    ).where(F.col("c_us").isNotNull())
+    order = summary_order()
+    local = rows.withColumn("_r", F.row_number().over(Window.partitionBy("block").orderBy(*order))).where(
+        F.col("_r") <= n).drop("_r")
+    # Block of the n-th better candidate: until then a candidate stays in the starting feed.
+    better = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = local.withColumn("_blocks", F.sort_array(F.collect_list("block").over(better)))
+    ranked = ranked.withColumn("_until", F.when(F.size("_blocks") >= n, F.element_at("_blocks", n)))
+    blocks = rows.select("block").distinct()
+    last = F.max("block").over(Window.partitionBy())
+    spans = ranked.withColumn("_last", last).select(
+        "*", F.explode(F.sequence(F.col("block") + 1, F.coalesce(F.col("_until"), F.col("_last")))).alias("into")
+    ).where(F.col("into") > F.col("block"))
+    carried = spans.join(blocks.withColumnRenamed("block", "into"), "into").select(
+        F.col("into").alias("block"), "id", "symbol", "window_start", "c_us", "label", "avg", F.lit(True).alias("carry")
+    )
+    inputs = rows.withColumn("carry", F.lit(False)).unionByName(carried).select(
+        "block", "carry", "c_us", "id",
+        F.col("window_start").isNull().alias("ws_null"),
+        F.coalesce(-F.unix_micros("window_start"), F.lit(0)).alias("ws_neg"),
+        F.col("symbol").isNull().alias("sym_null"),
+        F.coalesce(F.col("symbol"), F.lit("")).alias("sym"),
+        F.coalesce(F.col("symbol") == F.lit(symbol), F.lit(False)).alias("is_target"),
+        "label", "avg",
+    )
+    points = inputs.groupBy("block").applyInPandas(_feed_fold(n), _CHANGE_SCHEMA)
+    in_block = Window.partitionBy("block").orderBy("c_us")
+    per_block_last = points.groupBy("block").agg(
+        F.max_by("window_start_label", "c_us").alias("last_label"), F.lit(True).alias("has")
+    )
+    carry_label = per_block_last.select(
+        "block", F.lag("last_label").over(Window.orderBy("block")).alias("carried_label"),
+        F.lag("has").over(Window.orderBy("block")).alias("has_before"),
+    )
+    stepped = points.withColumn("prev", F.lag("window_start_label").over(in_block)).withColumn(
+        "first", F.row_number().over(in_block) == 1
+    ).join(carry_label, "block")
+    previous = F.when(F.col("first"), F.col("carried_label")).otherwise(F.col("prev"))
+    has_previous = ~F.col("first") | F.coalesce(F.col("has_before"), F.lit(False))
+    changed = ~has_previous | ~previous.eqNullSafe(F.col("window_start_label"))
+    return stepped.where(changed).select(
+        F.timestamp_micros("c_us").alias("as_of"), "window_start_label", "avg_price_inr", "points"
+    )

@@ -288,3 +288,8 @@ def stored_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_summary_windows(spark: SparkSession, folder: str) -> DataFrame:
     return ST.overlapping_windows(tables.summary_store(spark, folder))
+
+
+def series_change_points(spark: SparkSession, folder: str, symbol: str = config.CHART_SYMBOL) -> DataFrame:
+    """Moments in the insert history when the chart's newest point changed minute."""
+    return FD.change_points(tables.summary_store(spark, folder), symbol)
