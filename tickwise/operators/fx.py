@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tickwise import config
 from tickwise.functions import jsontext as J
 from tickwise.functions.timefmt import seconds_between
+from tickwise.operators.storage import count_points_before
 from tickwise.sources.storage import broadcast_if_small
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -178,21 +179,33 @@ def outages(docs: DataFrame, currency: str = config.FX_CURRENCY) -> DataFrame:
     """Maximal runs of consecutive failed attempts, in (requested_at, fetch_id)
     order, with the time of the next success (null when none follows).
 
-    A run is identified by the number of successes before it, a running count
-    over the attempt order.
+    A failure's run is the number of successes before it, and the success
+    that ends run r is the (r+1)-th success; both counts come from a
+    two-level prefix count (per hour bucket, plus one row per bucket), so no
+    single task holds the whole history.
     """
-    a = attempts(docs, currency).withColumn("k", F.lit(currency))
-    order = Window.partitionBy("k").orderBy("requested_at", "fetch_id")
-    a = a.withColumn("run", F.sum(F.col("ok").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    failures = a.where(~F.col("ok")).groupBy("run").agg(
-        F.min(F.struct("requested_at", "fetch_id")).alias("first"),
-        F.max("requested_at").alias("last_failed_at"),
+    a = attempts(docs, currency).select(
+        F.lit(currency).alias("k"), "fetch_id", F.col("requested_at").alias("v"), "ok"
+    )
+    successes = a.where("ok")
+    failures = a.where(~F.col("ok"))
+    run_of_failure = count_points_before(
+        successes, failures.withColumn("qid", F.col("fetch_id")), "k", strict=True, tie="fetch_id"
+    ).withColumnRenamed("n", "run")
+    rank_of_success = count_points_before(
+        successes, successes.withColumn("qid", F.col("fetch_id")), "k", strict=True, tie="fetch_id"
+    ).withColumnRenamed("n", "run")
+    runs = failures.join(run_of_failure.withColumnRenamed("qid", "fetch_id"), "fetch_id").groupBy("run").agg(
+        F.min(F.struct("v", "fetch_id")).alias("first"),
+        F.max("v").alias("last_failed_at"),
         F.count(F.lit(1)).alias("attempts"),
     )
-    recoveries = a.where("ok").select((F.col("run") - 1).alias("run"), F.col("requested_at").alias("recovered_at"))
-    return failures.join(recoveries, "run", "left").select(
+    recoveries = successes.join(rank_of_success.withColumnRenamed("qid", "fetch_id"), "fetch_id").select(
+        "run", F.col("v").alias("recovered_at")
+    )
+    return runs.join(recoveries, "run", "left").select(
         F.col("first.fetch_id").alias("first_fetch_id"),
-        F.col("first.requested_at").alias("first_failed_at"),
+        F.col("first.v").alias("first_failed_at"),
         "last_failed_at",
         "attempts",
         "recovered_at",

@@ -206,21 +206,24 @@ def minute_rollup(compacted: DataFrame) -> DataFrame:
 
 
 def count_points_before(points: DataFrame, queries: DataFrame, key: str, strict: bool,
-                        bucket_seconds: int = 3600) -> DataFrame:
-    """For each query row (qid, key, v) count the point rows (key, v) of the
-    same key with value <= v (or < v when ``strict``).
+                        bucket_seconds: int = 3600, tie: str | None = None) -> DataFrame:
+    """For each query row (qid, key, v[, tie]) count the point rows (key, v[, tie])
+    of the same key that come at or before it (strictly before when
+    ``strict``), ordering by v and then by the optional ``tie`` column.
 
     Two levels keep a hot key out of a single task: a running count within
     (key, time bucket), plus the number of points in all earlier buckets of
     the key from one summary row per bucket.
     """
     bucket = F.floor(F.unix_seconds(F.col("v")) / bucket_seconds)
-    # At equal values points sort before queries for <=, after them for <.
+    # At equal order values points sort before queries for <=, after them for <.
     point_rank, query_rank = (1, 0) if strict else (0, 1)
-    ev = points.select(key, "v", F.lit(None).cast("bigint").alias("qid"), F.lit(point_rank).alias("o")).unionByName(
-        queries.select(key, "v", "qid", F.lit(query_rank).alias("o"))
+    extra = [tie] if tie else []
+    ev = points.select(key, "v", *extra, F.lit(None).cast("bigint").alias("qid"),
+                       F.lit(point_rank).alias("o")).unionByName(
+        queries.select(key, "v", *extra, "qid", F.lit(query_rank).alias("o"))
     ).withColumn("bucket", bucket)
-    within = Window.partitionBy(key, "bucket").orderBy("v", "o").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(key, "bucket").orderBy("v", *extra, "o").rowsBetween(Window.unboundedPreceding, 0)
     running = ev.withColumn("inside", F.sum(F.col("qid").isNull().cast("bigint")).over(within)).where(
         F.col("qid").isNotNull()
     )
