@@ -41,6 +41,25 @@ def raw_token(text: Column, key: str) -> Column:
     return F.when(token != "", token)
 
 
+def key_matches(text: Column, keys: tuple[str, ...]) -> Column:
+    """Every ``"key": value`` match of any of ``keys`` in one left-to-right
+    pass over the text, as an array of the matched text."""
+    for key in keys:
+        if not key.replace("_", "").isalnum():
+            raise ValueError(f"unsupported key {key!r}")
+    pattern = '"(' + "|".join(keys) + r')"\s*:\s*' + _VALUE_TOKEN
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def token_of(matches: Column, key: str) -> Column:
+    """Raw value text of the first match of ``key`` in ``key_matches`` output,
+    or null when the key is absent."""
+    prefix = f'"{key}"'
+    first = F.try_element_at(F.filter(matches, lambda m: m.startswith(prefix)), F.lit(1))
+    token = F.regexp_extract(first, rf'^"{key}"\s*:\s*' + _VALUE_TOKEN, 1)
+    return F.when(token != "", token)
+
+
 def token_is_string(token: Column) -> Column:
     return token.startswith('"')
 

@@ -34,11 +34,15 @@ def decode_values(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     The value is read once into tokens; typing happens in a second stage.
     """
     text = F.col("value").cast("string")
-    read = records.select(
+    scanned = records.select(
         *keep,
         J.parse_once(F.coalesce(F.is_valid_utf8(text), F.lit(False)) & J.is_json_object(text)).alias("is_object"),
         J.parse_once(F.from_json(text, "symbol string")).alias("str"),
-        *[J.parse_once(J.raw_token(text, k)).alias(f"tok_{k}") for k in TRADE_FIELDS],
+        J.parse_once(J.key_matches(text, TRADE_FIELDS)).alias("matches"),
+    )
+    read = scanned.select(
+        *keep, "is_object", "str",
+        *[J.parse_once(J.token_of(F.col("matches"), k)).alias(f"tok_{k}") for k in TRADE_FIELDS],
     )
     tok = {k: F.col(f"tok_{k}") for k in TRADE_FIELDS}
     is_object = F.col("is_object")

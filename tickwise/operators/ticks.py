@@ -42,12 +42,16 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     """
     text = F.col("payload")
     keys = ("s", "p", "q", "E", "t")
-    read = frames.select(
+    scanned = frames.select(
         "landing_offset",
         "received_at",
         J.parse_once(J.is_json_object(text)).alias("is_object"),
         J.parse_once(F.from_json(text, _STRING_FIELDS)).alias("str"),
-        *[J.parse_once(J.raw_token(text, k)).alias(f"tok_{k}") for k in keys],
+        J.parse_once(J.key_matches(text, keys)).alias("matches"),
+    )
+    read = scanned.select(
+        "landing_offset", "received_at", "is_object", "str",
+        *[J.parse_once(J.token_of(F.col("matches"), k)).alias(f"tok_{k}") for k in keys],
     )
     tok = {k: F.col(f"tok_{k}") for k in keys}
     strings = F.col("str")
