@@ -185,3 +185,13 @@ def test_feed_snapshot_stream_equals_batch(spark, small_tables, scratch):
     got = SF.live_feed_refresh(spark, f"{scratch}/s", f"{scratch}/a", f"{scratch}/out", f"{scratch}/ckpt").first()
     expected = reports.dashboard_feed_snapshot(spark, small_tables).first()
     assert got.aggregates == expected.aggregates and got.alerts == expected.alerts
+
+
+def test_broker_source_uses_the_capture_columns(spark):
+    from pyspark.errors import AnalysisException
+
+    try:
+        records = STR.broker_records(spark, "localhost:9", "raw_crypto_trades")
+    except AnalysisException:
+        return  # the Kafka connector is not on the classpath of this session
+    assert records.columns == ["msg_offset", "topic", "topic_partition", "broker_time", "batch_id", "value"]

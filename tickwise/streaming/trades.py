@@ -56,13 +56,35 @@ def topic_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return records
 
 
+def broker_records(spark: SparkSession, bootstrap_servers: str, topic: str = config.TRADE_TOPIC,
+                   starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The trade topic read from a Kafka broker, in the capture's columns.
+
+    Starts from the latest offsets and tolerates offsets lost on the broker;
+    only the record value is used.  ``batch_id`` is null here: the job that
+    consumes the stream numbers batches by its micro-batch id.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", "false"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    raw = reader.load()
+    return raw.select(
+        F.col("offset").alias("msg_offset"), "topic", F.col("partition").alias("topic_partition"),
+        F.col("timestamp").alias("broker_time"), F.lit(None).cast("bigint").alias("batch_id"), "value",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Alerts and per-batch summaries
 
 
-def process_trade_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
+def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str, checkpoint: str,
                          threshold: float = config.ALERT_THRESHOLD, max_files_per_trigger: int | None = 1,
-                         until_caught_up: bool = True):
+                         until_caught_up: bool = True, records: DataFrame | None = None):
     """Per micro-batch: append large-trade alerts, then per-symbol batch
     summaries, to the stored tables.
 
@@ -76,11 +98,16 @@ def process_trade_stream(spark: SparkSession, landing_dir: str, out: str, checkp
     - ``out/rejects/epoch=N``: refused rows with the reason.
 
     An empty micro-batch writes nothing; one with no large trade writes no
-    alert folders.  Returns the alerts when ``until_caught_up``.
+    alert folders.  ``records`` replaces the landing folder with another
+    record stream, such as ``broker_records``; records without a batch id
+    take the micro-batch id.  Returns the alerts when ``until_caught_up``.
     """
-    trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger))
+    if records is None:
+        records = topic_stream(spark, landing_dir, max_files_per_trigger)
+    trades = M.decode(records)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
+        batch = batch.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch).cast("bigint")))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
