@@ -29,18 +29,6 @@ INTEGER_PATTERN = r"^-?(0|[1-9][0-9]*)$"
 DECIMAL_TEXT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def raw_token(text: Column, key: str) -> Column:
-    """Raw text of the value under ``key``, or null when the key is absent.
-
-    The key must be a plain word.  A quoted key cannot occur inside a JSON
-    string value unescaped, so the match is the key itself.
-    """
-    if not key.replace("_", "").isalnum():
-        raise ValueError(f"unsupported key {key!r}")
-    token = F.regexp_extract(text, rf'"{key}"\s*:\s*' + _VALUE_TOKEN, 1)
-    return F.when(token != "", token)
-
-
 def key_matches(text: Column, keys: tuple[str, ...]) -> Column:
     """Every ``"key": value`` match of any of ``keys`` in one left-to-right
     pass over the text, as an array of the matched text."""

@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from tickwise import config
 from tickwise.functions import jsontext as J
-from tickwise.functions.timefmt import seconds_between
 from tickwise.operators.storage import count_points_before
 from tickwise.sources.storage import broadcast_if_small
 
@@ -210,7 +209,3 @@ def outages(docs: DataFrame, currency: str = config.FX_CURRENCY) -> DataFrame:
         "attempts",
         "recovered_at",
     )
-
-
-def rate_age_seconds(event_time: F.Column, valid_from: F.Column) -> F.Column:
-    return seconds_between(event_time, valid_from)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickwise import config
 from tickwise.functions import jsontext as J
-from tickwise.functions.timefmt import ms_to_instant, ms_to_whole_second, utc_date
+from tickwise.functions.timefmt import ms_to_instant, utc_date
 
 # Reasons a frame cannot become a trade, in the order they are tested.
 REJECT_REASONS = ("not_object", "missing_field", "bad_symbol", "bad_number", "bad_time")
@@ -158,14 +158,6 @@ def normalize_at_rate(frames: DataFrame, rate: float = config.FX_FALLBACK_RATE)
     return to_trades(good, F.lit(float(rate)))
 
 
-def with_event_times(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("trade_time", ms_to_whole_second(F.col("timestamp")))
-
-
-def event_instant(ms: Column) -> Column:
-    return ms_to_instant(ms)
-
-
 # ---------------------------------------------------------------------------
 # Exchange trade ids
 
