@@ -98,3 +98,24 @@ def test_india_time_labels(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 18, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
     row = df.select(local_text(F.col("t"), "yyyy-MM-dd HH:mm:ss").alias("a"), local_text(F.col("t"), "HH:mm").alias("b")).first()
     assert (row.a, row.b) == ("2024-01-02 00:00:00", "00:00")
+
+
+def test_block_split_ttl_equals_the_sequential_rule(spark):
+    import random
+
+    rng = random.Random(7)
+    t, rows = 0.0, []
+    for i in range(400):
+        t += rng.choice([30, 200, 900, 1700, 3599, 3600, 3601, 5000, 20000])
+        ok = rng.random() > 0.2
+        status, body = _doc(80 + i % 7 if ok else None)
+        rows.append((i + 1, T0 + dt.timedelta(seconds=t), status, body))
+    docs = spark.createDataFrame(rows, "fetch_id bigint, requested_at timestamp, status_code int, body string")
+    held, expected = None, []
+    for fid, at, status, _ in rows:
+        if status == 200 and (held is None or (at - held).total_seconds() > 3600):
+            expected.append(fid)
+            held = at
+    for block_seconds in (7200, 86400):
+        got = sorted(r.fetch_id for r in fx.timeline(docs, block_seconds=block_seconds).collect())
+        assert got == expected

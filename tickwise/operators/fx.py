@@ -16,7 +16,7 @@ the as-of join safe, and it is still checked at run time.
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,42 +70,94 @@ def all_rates(docs: DataFrame) -> DataFrame:
     )
 
 
-_ACCEPTED_SCHEMA = T.StructType([
+_CHAIN_SCHEMA = T.StructType([
     T.StructField("currency", T.StringType()),
+    T.StructField("block", T.LongType()),
+    T.StructField("start_id", T.LongType()),
     T.StructField("fetch_id", T.LongType()),
     T.StructField("from_us", T.LongType()),
     T.StructField("rate", T.DoubleType()),
 ])
+_CHOICE_SCHEMA = T.StructType([
+    T.StructField("currency", T.StringType()),
+    T.StructField("block", T.LongType()),
+    T.StructField("start_id", T.LongType()),
+])
+
+
+def _block_chains(ttl_us: int, block_us: int):
+    """For one block of successes, the chain of acceptances that follows
+    each possible first acceptance.
 
+    A block is entered holding a rate taken before the block starts, so the
+    first acceptance is either a success in the block's first TTL or the
+    first success after it; from there each next acceptance is the first
+    success more than a TTL later.  Uses only numpy and pandas."""
+    import numpy as np
+    import pandas as pd
 
-def _accept_with_ttl(ttl_us: int):
-    def accept(pdf: pd.DataFrame) -> pd.DataFrame:
+    def chains(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["from_us", "fetch_id"], kind="stable")
-        keep, held = [], None
-        for at in pdf["from_us"].to_numpy():
-            take = held is None or at > held + ttl_us
-            keep.append(take)
-            if take:
-                held = at
-        return pdf[keep][["currency", "fetch_id", "from_us", "rate"]]
+        t = pdf["from_us"].to_numpy(dtype=np.int64)
+        ids = pdf["fetch_id"].to_numpy(dtype=np.int64)
+        rates = pdf["rate"].to_numpy(dtype=float)
+        currency, block = pdf["currency"].iloc[0], int(pdf["block"].iloc[0])
+        first_after = int(np.searchsorted(t, block * block_us + ttl_us, side="right"))
+        out = []
+        for c in range(min(first_after + 1, len(t))):
+            i = c
+            while i < len(t):
+                out.append((currency, block, int(ids[c]), int(ids[i]), int(t[i]), float(rates[i])))
+                i = int(np.searchsorted(t, t[i] + ttl_us, side="right"))
+        return pd.DataFrame(out, columns=["currency", "block", "start_id", "fetch_id", "from_us", "rate"])
+
+    return chains
+
+
+def _choose_starts(ttl_us: int):
+    """Walk the blocks in time order and pick each block's real first
+    acceptance: the first candidate more than a TTL after the last rate
+    taken.  Sees one row per candidate, a TTL's worth of fetches per block."""
+    import pandas as pd
+
+    def choose(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["block", "start_us", "start_id"], kind="stable")
+        held, out = None, []
+        for block, cands in pdf.groupby("block", sort=True):
+            ok = cands if held is None else cands[cands["start_us"] > held + ttl_us]
+            if len(ok):
+                first = ok.iloc[0]
+                out.append((first["currency"], int(block), int(first["start_id"])))
+                held = int(first["last_us"])
+        return pd.DataFrame(out, columns=["currency", "block", "start_id"])
 
-    return accept
+    return choose
 
 
 def timeline(docs: DataFrame, ttl_seconds: int = config.FX_TTL_SECONDS,
-             currency: str = config.FX_CURRENCY) -> DataFrame:
+             currency: str = config.FX_CURRENCY, block_seconds: int = 86400) -> DataFrame:
     """Accepted rates: fetch_id, valid_from, valid_to (null for the last), rate.
 
-    The TTL test is a recurrence (each acceptance depends on the previous
-    one), so it runs per currency over the successful attempts only, three
-    narrow columns each.
+    The TTL test is a recurrence: each acceptance depends on the previous
+    one.  It is split by time blocks of ``block_seconds``: each block builds,
+    in parallel, the acceptance chain that would follow each of its possible
+    first acceptances; one pass over the blocks, seeing only those
+    candidates, then picks the chain each block really follows.
     """
+    ttl_us, block_us = int(ttl_seconds) * 1_000_000, int(block_seconds) * 1_000_000
+    if block_us <= ttl_us:
+        raise ValueError("blocks must be longer than the TTL")
     successes = attempts(docs, currency).where("ok").select(
-        F.lit(currency).alias("currency"), "fetch_id", F.unix_micros("requested_at").alias("from_us"), "rate"
+        F.lit(currency).alias("currency"), "fetch_id", F.unix_micros("requested_at").alias("from_us"), "rate",
+        F.floor(F.unix_micros("requested_at") / F.lit(block_us)).cast("bigint").alias("block"),
     )
-    accepted = successes.groupBy("currency").applyInPandas(
-        _accept_with_ttl(int(ttl_seconds) * 1_000_000), _ACCEPTED_SCHEMA
+    chains = successes.groupBy("currency", "block").applyInPandas(_block_chains(ttl_us, block_us), _CHAIN_SCHEMA)
+    chains = chains.persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = chains.groupBy("currency", "block", "start_id").agg(
+        F.min("from_us").alias("start_us"), F.max("from_us").alias("last_us")
     )
+    starts = candidates.groupBy("currency").applyInPandas(_choose_starts(ttl_us), _CHOICE_SCHEMA)
+    accepted = chains.join(starts, ["currency", "block", "start_id"])
     order = Window.partitionBy("currency").orderBy("from_us", "fetch_id")
     return accepted.select(
         "fetch_id",
