@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import json
 
 from pyspark.sql import functions as F
@@ -185,3 +186,25 @@ def test_snapshot_of_empty_tables_has_empty_arrays(spark):
     assert set(doc) == {"aggregates", "alerts"} and len(doc["aggregates"]) == len(STORED)
     times = [a["window_start"] for a in doc["aggregates"] if a["window_start"]]
     assert times == sorted(times)
+
+
+def test_anomaly_scores_flag_injected_outliers(spark):
+    import random
+
+    rng = random.Random(11)
+    rows, off = [], 0
+    for symbol, typical in (("btcinr", 50000.0), ("dogeinr", 800.0)):
+        for _ in range(400):
+            off += 1
+            rows.append(_trade(0, off, symbol, 1.0, typical * math.exp(rng.gauss(0, 0.5)), 0))
+    outliers = []
+    for symbol, typical in (("btcinr", 50000.0), ("dogeinr", 800.0)):
+        off += 1
+        outliers.append(off)
+        rows.append(_trade(0, off, symbol, 1.0, typical * 500, 0))
+    rows.append(_trade(0, off + 1, "btcinr", 1.0, None, 0))
+    scored = {r.msg_offset: r for r in A.anomaly_scores(_trades(spark, rows)).collect()}
+    assert all(scored[o].is_anomaly for o in outliers)
+    normal = [r for o, r in scored.items() if o not in outliers and r.volume_inr is not None]
+    assert sum(r.is_anomaly for r in normal) <= 0.01 * len(normal)
+    assert scored[off + 1].score is None and not scored[off + 1].is_anomaly
