@@ -124,7 +124,7 @@ def test_watermark_drops_records_at_or_before_it(spark, scratch):
     got = STR.tumbling_summary_stream(spark, land, out, ckpt, "10 minutes")
     windows = {(r.symbol, r.window_start.minute): (r.total_volume_inr, r.trade_count) for r in got.collect()}
     assert windows == {("a", 20): (1.0, 1), ("a", 10): (4.0, 1), ("b", 30): (8.0, 1)}
-    assert STR.dropped_late_records(spark, f"{out}/windows") == 2
+    assert STR.dropped_late_records(spark, out) == 2
 
 
 def test_upsert_table_equals_batch_windows_after_a_replay(spark, small_tables, scratch):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -20,7 +20,7 @@ from tickwise.operators import alerts as A
 from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
-from tickwise.sources.storage import list_children, write_epoch
+from tickwise.sources.storage import committed_epochs, list_children, write_epoch
 from tickwise.streaming.common import read_epochs, read_landed, run
 
 ALERT_SCHEMA = T.StructType([
@@ -159,127 +159,138 @@ def fixed_trigger_summaries(spark: SparkSession, landing_dir: str, out: str, che
 # Event-time windows
 
 
-_WINDOW_STATE = T.StructType([
-    T.StructField("sum_v", T.DoubleType()), T.StructField("n_v", T.LongType()), T.StructField("nan_v", T.BooleanType()),
-    T.StructField("sum_p", T.DoubleType()), T.StructField("n_p", T.LongType()), T.StructField("nan_p", T.BooleanType()),
-    T.StructField("cnt", T.LongType()),
-])
+_INTERVAL_UNITS = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
 
-_WINDOW_OUT = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("ws_ms", T.LongType()),
-    T.StructField("total_volume_inr", T.DoubleType()),
-    T.StructField("avg_price_inr", T.DoubleType()),
-    T.StructField("trade_count", T.LongType()),
-    T.StructField("dropped", T.LongType()),
-])
 
+def _interval_seconds(interval: str | int) -> int:
+    if isinstance(interval, int):
+        return interval
+    amount, unit = interval.split()
+    return int(amount) * _INTERVAL_UNITS[unit.lower()]
 
-def _window_fold(size_ms: int):
-    """The per-window fold.  It refers only to numpy and pandas, so Python
-    workers can run it without importing this package."""
 
-    def partial(values, is_null, is_nan):
-        present = ~is_null.to_numpy(dtype=bool)
-        nan = bool((is_nan.to_numpy(dtype=bool) & present).any())
-        finite = present & ~is_nan.to_numpy(dtype=bool)
-        return float(np.sum(values.to_numpy(dtype=float)[finite])), int(present.sum()), nan
+_OPEN_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("ws_us", T.LongType()),
+    T.StructField("sum_v", T.DoubleType()), T.StructField("n_v", T.LongType()),
+    T.StructField("sum_p", T.DoubleType()), T.StructField("n_p", T.LongType()),
+    T.StructField("trade_count", T.LongType()),
+])
+_SEEN_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
 
-    def final(total, n, nan):
-        if n == 0:
-            return None
-        return float("nan") if nan else total
 
-    def fold(key, pdfs, state):
-        symbol, ws_ms = key
-        if state.hasTimedOut:
-            sum_v, n_v, nan_v, sum_p, n_p, nan_p, cnt = state.get
-            state.remove()
-            price_total = final(sum_p, n_p, nan_p)
-            yield pd.DataFrame([{
-                "kind": "window", "symbol": symbol, "ws_ms": ws_ms,
-                "total_volume_inr": final(sum_v, n_v, nan_v),
-                "avg_price_inr": None if price_total is None else price_total / n_p,
-                "trade_count": cnt, "dropped": 0,
-            }])
+def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, lateness: str | int,
+                            size_seconds: int = 60, max_files_per_trigger: int | None = 1,
+                            until_caught_up: bool = True):
+    """Minute event-time summaries with a watermark per capture batch.
+
+    The watermark of capture batch b is the latest trade time of all earlier
+    batches minus ``lateness``, whether those batches came in earlier
+    micro-batches or earlier in the same one.  A record at or before it, or
+    without a trade time, is dropped and counted (``out/late``).  Kept
+    records are added to their open window's running sums; a window is
+    emitted once (``out/windows``), with its final values, when the
+    watermark passes its end, and leaves the state.
+
+    State is two small tables kept under the checkpoint for each micro-batch:
+    the open windows and the latest trade time seen.  Micro-batch N reads the
+    state of the latest earlier micro-batch and writes its own by overwrite,
+    so a replayed micro-batch recomputes the same rows.  Windows still open
+    when the input ends are emitted only after later records move the
+    watermark.  Returns the emitted windows when ``until_caught_up``.
+    """
+    late_us = _interval_seconds(lateness) * 1_000_000
+    size_us = int(size_seconds) * 1_000_000
+    state = f"{checkpoint}/window_state"
+    trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger))
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        ses = batch.sparkSession
+        if batch.isEmpty():
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("msg_offset")
-        watermark = state.getCurrentWatermarkMs()
-        late = (pdf["t_ms"] <= watermark).to_numpy() if watermark > 0 else np.zeros(len(pdf), dtype=bool)
-        kept = pdf[~late]
-        if len(kept):
-            v = partial(kept["volume_inr"], kept["v_null"], kept["v_nan"])
-            p = partial(kept["price_inr"], kept["p_null"], kept["p_nan"])
-            if state.exists:
-                sum_v, n_v, nan_v, sum_p, n_p, nan_p, cnt = state.get
-            else:
-                sum_v, n_v, nan_v, sum_p, n_p, nan_p, cnt = 0.0, 0, False, 0.0, 0, False, 0
-            state.update((sum_v + v[0], n_v + v[1], nan_v or v[2], sum_p + p[0], n_p + p[1], nan_p or p[2],
-                          cnt + len(kept)))
-            state.setTimeoutTimestamp(int(ws_ms) + size_ms)
-        if late.any():
-            yield pd.DataFrame([{
-                "kind": "late", "symbol": symbol, "ws_ms": ws_ms, "total_volume_inr": None,
-                "avg_price_inr": None, "trade_count": 0, "dropped": int(late.sum()),
-            }])
+        earlier = [e for e in committed_epochs(ses, f"{state}/seen") if e < epoch]
+        if earlier:
+            open_before = ses.read.schema(_OPEN_SCHEMA).parquet(f"{state}/open/epoch={earlier[-1]}")
+            seen_before = ses.read.schema(_SEEN_SCHEMA).parquet(f"{state}/seen/epoch={earlier[-1]}").first()[0]
+        else:
+            open_before, seen_before = ses.createDataFrame([], _OPEN_SCHEMA), None
+        rows = batch.dropDuplicates(["msg_offset"]).select(
+            "batch_id", "msg_offset", "symbol", "price_inr", "volume_inr",
+            F.unix_micros("trade_time").alias("t_us"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            seen = F.lit(seen_before).cast("bigint")
+            per_batch = rows.groupBy("batch_id").agg(F.max("t_us").alias("batch_max"))
+            before = F.max("batch_max").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+            marks = per_batch.select("batch_id", (F.greatest(seen, before) - F.lit(late_us)).alias("mark"))
+            judged = rows.join(marks, "batch_id").withColumn(
+                "keep", F.col("t_us").isNotNull() & (F.col("mark").isNull() | (F.col("t_us") > F.col("mark")))
+            )
+            write_epoch(judged.where(~F.col("keep")).select("batch_id", "msg_offset", "symbol"), f"{out}/late", epoch)
+            kept = judged.where("keep")
+            delta = kept.groupBy("symbol", (F.floor(F.col("t_us") / size_us) * size_us).alias("ws_us")).agg(
+                F.sum("volume_inr").alias("sum_v"), F.count("volume_inr").alias("n_v"),
+                F.sum("price_inr").alias("sum_p"), F.count("price_inr").alias("n_p"),
+                F.count(F.lit(1)).alias("trade_count"),
+            )
+            merged = _add_window_sums(open_before, delta)
+            seen_now = rows.agg(F.greatest(seen, F.max("t_us")).alias("max_us")).first()[0]
+            mark_now = None if seen_now is None else seen_now - late_us
+            closed = F.lit(False) if mark_now is None else (F.col("ws_us") + F.lit(size_us) <= F.lit(mark_now))
+            merged = merged.withColumn("closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
+            write_epoch(merged.where("closed").drop("closed"), f"{out}/windows", epoch)
+            write_epoch(merged.where(~F.col("closed")).drop("closed"), f"{state}/open", epoch)
+            write_epoch(ses.createDataFrame([(seen_now,)], _SEEN_SCHEMA), f"{state}/seen", epoch)
+            merged.unpersist()
+        finally:
+            rows.unpersist()
 
-    return fold
+    query = run(trades.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
+    if not until_caught_up:
+        return query
+    return windows_from_sink(spark, f"{out}/windows", size_seconds)
 
 
-def _window_inputs(trades: DataFrame, size_seconds: int) -> DataFrame:
-    v, p = F.col("volume_inr"), F.col("price_inr")
-    return trades.where(F.col("trade_time").isNotNull()).select(
-        "msg_offset", "symbol", "trade_time",
-        F.unix_millis("trade_time").alias("t_ms"),
-        (F.floor(F.unix_seconds("trade_time") / size_seconds) * size_seconds * 1000).alias("ws_ms"),
-        v.alias("volume_inr"), v.isNull().alias("v_null"), F.coalesce(F.isnan(v), F.lit(False)).alias("v_nan"),
-        p.alias("price_inr"), p.isNull().alias("p_null"), F.coalesce(F.isnan(p), F.lit(False)).alias("p_nan"),
-    )
+def _add_window_sums(open_before: DataFrame, delta: DataFrame) -> DataFrame:
+    o, d = open_before.alias("o"), delta.alias("d")
+    j = o.join(d, [F.col("o.symbol").eqNullSafe(F.col("d.symbol")), F.col("o.ws_us") == F.col("d.ws_us")],
+               "full_outer")
 
+    def total(c: str, n: str) -> F.Column:
+        count = F.coalesce(F.col(f"o.{n}"), F.lit(0)) + F.coalesce(F.col(f"d.{n}"), F.lit(0))
+        return F.when(count > 0, F.coalesce(F.col(f"o.{c}"), F.lit(0.0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0.0)))
 
-def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, lateness: str,
-                            size_seconds: int = 60, max_files_per_trigger: int | None = 1,
-                            until_caught_up: bool = True):
-    """One-minute event-time summaries with a watermark.
-
-    The watermark of a micro-batch is the latest trade time of the earlier
-    micro-batches minus ``lateness``.  A record at or before it is dropped
-    (and counted in a ``late`` row of the sink); other records are folded
-    into their window's running sums, kept in checkpointed state.  When the
-    watermark passes a window's end the window is emitted once, with its
-    final values, and its state is removed.  Windows still open when the
-    input ends are emitted only after later records move the watermark.
-
-    The sink (``out/windows``) is the exactly-once file sink.  Returns the
-    emitted windows when ``until_caught_up``.
-    """
-    trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger, redelivery_horizon=None))
-    inputs = _window_inputs(trades, size_seconds).withWatermark("trade_time", lateness)
-    folded = inputs.groupBy("symbol", "ws_ms").applyInPandasWithState(
-        _window_fold(size_seconds * 1000), _WINDOW_OUT, _WINDOW_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    def count(c: str) -> F.Column:
+        return F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))
+
+    return j.select(
+        F.coalesce(F.col("o.symbol"), F.col("d.symbol")).alias("symbol"),
+        F.coalesce(F.col("o.ws_us"), F.col("d.ws_us")).alias("ws_us"),
+        total("sum_v", "n_v").alias("sum_v"), count("n_v").alias("n_v"),
+        total("sum_p", "n_p").alias("sum_p"), count("n_p").alias("n_p"),
+        count("trade_count").alias("trade_count"),
     )
-    writer = folded.writeStream.format("parquet").option("path", f"{out}/windows").outputMode("append")
-    query = run(writer, checkpoint, until_caught_up)
-    if not until_caught_up:
-        return query
-    return windows_from_sink(spark, f"{out}/windows", size_seconds)
 
 
 def windows_from_sink(spark: SparkSession, path: str, size_seconds: int = 60) -> DataFrame:
-    rows = spark.read.schema(_WINDOW_OUT).parquet(path).where(F.col("kind") == "window")
-    start = F.timestamp_millis("ws_ms")
+    if not committed_epochs(spark, path):
+        rows = spark.createDataFrame([], _OPEN_SCHEMA)
+    else:
+        rows = spark.read.parquet(path).drop("epoch")
+    start = F.timestamp_micros("ws_us")
     return rows.select(
         "symbol", start.alias("window_start"),
         (start + F.make_interval(secs=F.lit(size_seconds))).alias("window_end"),
-        "total_volume_inr", "avg_price_inr", "trade_count",
+        F.when(F.col("n_v") > 0, F.col("sum_v")).alias("total_volume_inr"),
+        F.when(F.col("n_p") > 0, F.col("sum_p") / F.col("n_p")).alias("avg_price_inr"),
+        F.col("trade_count").cast("bigint").alias("trade_count"),
     )
 
 
-def dropped_late_records(spark: SparkSession, path: str) -> int:
-    """Records dropped by the watermark so far, from the sink's ``late`` rows."""
-    rows = spark.read.schema(_WINDOW_OUT).parquet(path).where(F.col("kind") == "late")
-    return int(rows.agg(F.coalesce(F.sum("dropped"), F.lit(0))).first()[0])
+def dropped_late_records(spark: SparkSession, out: str) -> int:
+    """Records dropped by the watermark so far."""
+    if not committed_epochs(spark, f"{out}/late"):
+        return 0
+    return spark.read.parquet(f"{out}/late").count()
 
 
 def tumbling_summary_upsert(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
