@@ -125,6 +125,23 @@ def test_watermark_drops_records_at_or_before_it(spark, scratch):
     windows = {(r.symbol, r.window_start.minute): (r.total_volume_inr, r.trade_count) for r in got.collect()}
     assert windows == {("a", 20): (1.0, 1), ("a", 10): (4.0, 1), ("b", 30): (8.0, 1)}
     assert STR.dropped_late_records(spark, out) == 2
+    _forget_last_commit(ckpt)
+    again = STR.tumbling_summary_stream(spark, land, out, ckpt, "10 minutes")
+    assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_watermark_is_per_capture_batch_within_one_micro_batch(spark, scratch):
+    m = 60_000
+    rows = [
+        _message(1, 0, "a", 1.0, MS0 + 20 * m, 0),
+        _message(2, 1, "a", 2.0, MS0 + 10 * m, 1),       # watermark of batch 1 is 10 min: dropped
+        _message(3, 1, "a", 4.0, MS0 + 10 * m + 1000, 1),
+        _message(4, 2, "~closing", 1.0, MS0 + 60 * m, 2),
+    ]
+    land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(_messages(spark, rows), land)  # all batches in one file
+    got = STR.tumbling_summary_stream(spark, land, out, ckpt, "10 minutes")
+    assert {(r.symbol, r.window_start.minute): r.trade_count for r in got.collect()} == {("a", 20): 1, ("a", 10): 1}
 
 
 def test_upsert_table_equals_batch_windows_after_a_replay(spark, small_tables, scratch):
@@ -169,6 +186,7 @@ def test_rate_stream_holds_one_rate_per_currency(spark, scratch):
     docs = spark.createDataFrame(rows, tables.FX_DOCUMENTS_SCHEMA)
     land = f"{scratch}/land"
     _land(docs.where("fetch_id <= 4"), land)
+    SX.fx_rate_timeline_stream(spark, land, f"{scratch}/out", f"{scratch}/ckpt")
     _land(docs.where("fetch_id > 4"), land)
     _land(docs.where("fetch_id = 5"), land)  # a document lands twice
     got = SX.fx_rate_timeline_stream(spark, land, f"{scratch}/out", f"{scratch}/ckpt")
