@@ -208,3 +208,11 @@ def test_anomaly_scores_flag_injected_outliers(spark):
     normal = [r for o, r in scored.items() if o not in outliers and r.volume_inr is not None]
     assert sum(r.is_anomaly for r in normal) <= 0.01 * len(normal)
     assert scored[off + 1].score is None and not scored[off + 1].is_anomaly
+
+
+def test_symbol_thresholds_count_alerts_above_each_symbols_quantile(spark):
+    rows = [_trade(0, i, "a", 1.0, float(i), 0) for i in range(1, 101)] + \
+           [_trade(0, 200 + i, "b", 1.0, 1000.0 * i, 0) for i in range(1, 11)] + [_trade(0, 999, "b", 1.0, None, 0)]
+    got = {r.symbol: (r.records, r.threshold, r.alerts) for r in A.symbol_thresholds(_trades(spark, rows)).collect()}
+    assert got["a"] == (100, 99.0, 1)
+    assert got["b"] == (10, 10000.0, 0)

@@ -92,3 +92,29 @@ def anomaly_scores(trades: DataFrame, z_limit: float = 3.5, accuracy: int = 1000
         score.alias("score"),
         F.coalesce(score > z_limit, F.lit(False)).alias("is_anomaly"),
     )
+
+
+def symbol_thresholds(trades: DataFrame, quantile: float = 0.99, accuracy: int = 10000,
+                      global_threshold: float = config.ALERT_THRESHOLD,
+                      max_broadcast_symbols: int = 1_000_000) -> DataFrame:
+    """Per-symbol alert thresholds: the ``quantile`` of each symbol's finite
+    trade values, and how many alerts it would raise next to the one global
+    threshold.
+
+    Quantiles come from mergeable sketches (rank error 1/accuracy); the
+    per-symbol thresholds are joined back to the trades after a size check.
+    """
+    v = F.col("volume_inr")
+    finite = trades.where(F.abs(v) < F.lit(float("inf")))
+    limits = finite.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("records"), F.percentile_approx("volume_inr", quantile, accuracy).alias("threshold")
+    )
+    limits = broadcast_if_small(limits.withColumnRenamed("symbol", "t_symbol"), max_broadcast_symbols)
+    joined = trades.join(limits, F.col("symbol").eqNullSafe(F.col("t_symbol")), "inner")
+    counts = joined.groupBy("t_symbol").agg(
+        F.count_if(v > F.col("threshold")).alias("alerts"),
+        F.count_if(is_large(v, global_threshold)).alias("global_alerts"),
+    )
+    return limits.join(counts, "t_symbol").select(
+        F.col("t_symbol").alias("symbol"), "records", "threshold", "alerts", "global_alerts"
+    )

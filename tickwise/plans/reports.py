@@ -209,6 +209,12 @@ def volume_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10
     return q.select("symbol", "records", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99", "p999"))])
 
 
+def symbol_alert_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol alert thresholds at the 99th percentile of trade value, with
+    the alerts each would raise and those the global threshold raises."""
+    return A.symbol_thresholds(decoded_trades(spark, folder))
+
+
 def adaptive_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each trade scored against its symbol's usual trade size."""
     return A.anomaly_scores(decoded_trades(spark, folder))
