@@ -15,11 +15,12 @@ from tickwise.operators.ticks import good_frames, subscribed, trade_symbol
 TRADE_COLUMNS = ("landing_offset", "symbol", "price_inr", "quantity", "volume_inr", "timestamp", "trade_time", "fx_rate")
 
 
-def priced_ticks(parsed: DataFrame, rates: DataFrame, fallback: float = config.FX_FALLBACK_RATE) -> DataFrame:
+def priced_ticks(parsed: DataFrame, rates: DataFrame, fallback: float = config.FX_FALLBACK_RATE,
+                 cached: list[DataFrame] | None = None) -> DataFrame:
     """Good distinct frames with event_time and the rate in force at it:
     fx_rate, rate_fetch_id (null on the fallback) and rate_valid_from."""
     good = good_frames(parsed).withColumn("event_time", ms_to_instant(F.col("E")))
-    return fx.asof_rates(good, rates, "event_time", fallback)
+    return fx.asof_rates(good, rates, "event_time", fallback, cached)
 
 
 def trades_from_priced(priced: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def trades_from_priced(priced: DataFrame) -> DataFrame:
 
 
 def subscribed_trades(parsed: DataFrame, rates: DataFrame, pairs: Iterable[str] = config.SUBSCRIBED_PAIRS,
-                      fallback: float = config.FX_FALLBACK_RATE) -> DataFrame:
+                      fallback: float = config.FX_FALLBACK_RATE, cached: list[DataFrame] | None = None) -> DataFrame:
     """Trades of the subscribed pairs at the effective rate, with rate lineage."""
-    return trades_from_priced(priced_ticks(subscribed(parsed, pairs), rates, fallback))
+    return trades_from_priced(priced_ticks(subscribed(parsed, pairs), rates, fallback, cached))
 
 
 def rate_staleness(trades: DataFrame) -> DataFrame:

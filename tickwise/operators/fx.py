@@ -135,14 +135,16 @@ def _choose_starts(ttl_us: int):
 
 
 def timeline(docs: DataFrame, ttl_seconds: int = config.FX_TTL_SECONDS,
-             currency: str = config.FX_CURRENCY, block_seconds: int = 86400) -> DataFrame:
+             currency: str = config.FX_CURRENCY, block_seconds: int = 86400,
+             cached: list[DataFrame] | None = None) -> DataFrame:
     """Accepted rates: fetch_id, valid_from, valid_to (null for the last), rate.
 
     The TTL test is a recurrence: each acceptance depends on the previous
     one.  It is split by time blocks of ``block_seconds``: each block builds,
     in parallel, the acceptance chain that would follow each of its possible
     first acceptances; one pass over the blocks, seeing only those
-    candidates, then picks the chain each block really follows.
+    candidates, then picks the chain each block really follows.  The chains
+    are persisted for the two reads; pass ``cached`` to release them later.
     """
     ttl_us, block_us = int(ttl_seconds) * 1_000_000, int(block_seconds) * 1_000_000
     if block_us <= ttl_us:
@@ -153,6 +155,8 @@ def timeline(docs: DataFrame, ttl_seconds: int = config.FX_TTL_SECONDS,
     )
     chains = successes.groupBy("currency", "block").applyInPandas(_block_chains(ttl_us, block_us), _CHAIN_SCHEMA)
     chains = chains.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(chains)
     candidates = chains.groupBy("currency", "block", "start_id").agg(
         F.min("from_us").alias("start_us"), F.max("from_us").alias("last_us")
     )
@@ -168,7 +172,7 @@ def timeline(docs: DataFrame, ttl_seconds: int = config.FX_TTL_SECONDS,
 
 
 def asof_rates(events: DataFrame, rates: DataFrame, time_col: str = "event_time",
-               fallback: float = config.FX_FALLBACK_RATE) -> DataFrame:
+               fallback: float = config.FX_FALLBACK_RATE, cached: list[DataFrame] | None = None) -> DataFrame:
     """Give each event the rate of the timeline row with
     valid_from <= time < valid_to (or open valid_to); the fallback otherwise.
 
@@ -197,6 +201,7 @@ def asof_rates(events: DataFrame, rates: DataFrame, time_col: str = "event_time"
     buckets = broadcast_if_small(
         buckets.select("last_bucket", *[F.col(c).alias("_r_" + c) for c in ("fetch_id", "rate", "vf", "vt", "bucket")]),
         BROADCAST_MAX_BUCKETS,
+        cached,
     )
     last = buckets.agg(F.max("last_bucket")).first()[0]
     us = F.unix_micros(F.col(time_col))

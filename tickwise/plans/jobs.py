@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise import config
 from tickwise.operators import alerts as A
 from tickwise.operators import conversion as C
+from tickwise.operators import fx
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
 from tickwise.operators import ticks as TK
 from tickwise.plans import reports
 from tickwise.sources import tables
-from tickwise.sources.storage import new_run_folder, publish_version, read_current
+from tickwise.sources.storage import new_run_folder, publish_version, read_current, release
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -37,11 +38,14 @@ def ticks_to_trades(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     out = _out(spark, out, "ticks_to_trades")
     parsed = reports.parsed_ticks(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    cached: list[DataFrame] = []
     try:
-        trades = C.subscribed_trades(parsed, reports.rate_timeline(spark, folder))
+        rates = fx.timeline(tables.fx_documents(spark, folder), cached=cached)
+        trades = C.subscribed_trades(parsed, rates, cached=cached)
         trades.select(*C.TRADE_COLUMNS).write.mode("overwrite").parquet(f"{out}/trades")
         TK.rejected_frames(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
+        release(cached)
         parsed.unpersist()
     return spark.read.parquet(f"{out}/trades")
 

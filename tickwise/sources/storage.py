@@ -101,9 +101,18 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int, cached: list[DataFrame] | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows``
     rows; a larger side is joined by shuffle instead.  ``df`` is cached so the
-    count and the join read it once."""
+    count and the join read it once; pass ``cached`` to collect it for
+    ``release`` once the work that reads it is done."""
     df = df.cache()
+    if cached is not None:
+        cached.append(df)
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def release(cached: list[DataFrame]) -> None:
+    """Unpersist DataFrames collected by ``broadcast_if_small`` and friends."""
+    while cached:
+        cached.pop().unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tickwise.operators import conversion as C
 from tickwise.operators import fx
 from tickwise.operators import ticks as TK
-from tickwise.sources.storage import write_epoch
+from tickwise.sources.storage import release, write_epoch
 from tickwise.sources.tables import FX_DOCUMENTS_SCHEMA
 from tickwise.streaming.common import read_epochs, read_landed, run
 
@@ -53,14 +53,16 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str,
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached: list[DataFrame] = []
         try:
             if batch.isEmpty():
                 return
             docs = batch.sparkSession.read.schema(FX_DOCUMENTS_SCHEMA).parquet(fx_path)
-            trades = C.subscribed_trades(batch, fx.timeline(docs))
+            trades = C.subscribed_trades(batch, fx.timeline(docs, cached=cached), cached=cached)
             write_epoch(trades.select(*C.TRADE_COLUMNS), f"{out}/trades", epoch)
             write_epoch(TK.rejected_frames(batch), f"{out}/quarantine", epoch)
         finally:
+            release(cached)
             batch.unpersist()
 
     query = run(parsed.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
