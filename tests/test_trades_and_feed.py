@@ -216,3 +216,9 @@ def test_symbol_thresholds_count_alerts_above_each_symbols_quantile(spark):
     got = {r.symbol: (r.records, r.threshold, r.alerts) for r in A.symbol_thresholds(_trades(spark, rows)).collect()}
     assert got["a"] == (100, 99.0, 1)
     assert got["b"] == (10, 10000.0, 0)
+
+
+def test_top_k_plans_without_a_full_sort(spark):
+    store = _store(spark, STORED)
+    plan = FD.latest_summaries(store, 15)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
