@@ -103,6 +103,9 @@ def test_trade_stream_stores_each_alert_once_after_a_replay(spark, scratch):
     expected = S.batch_summary(M.decode(M.topic_records(msgs)))
     assert sorted(summaries.collect()) == sorted(expected.select(*summaries.columns).collect())
     assert spark.read.parquet(f"{out}/stored_alerts").count() == 3
+    counts = {r.batch_id: (r.alert_count, r.summary_count, r.trade_count)
+              for r in spark.read.parquet(f"{out}/counts").collect()}
+    assert counts == {0: (1, 2, 2), 1: (1, 2, 2), 2: (1, 1, 1)}
     assert A.large_trades(M.decode(msgs)).count() == 3
 
 

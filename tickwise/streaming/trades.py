@@ -95,7 +95,8 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
     - ``out/stored_alerts/epoch=N`` and ``out/stored_summaries/epoch=N``:
       the rows the stored tables accept, in their column types;
     - ``out/summaries/epoch=N``: the batch summaries as computed;
-    - ``out/rejects/epoch=N``: refused rows with the reason.
+    - ``out/rejects/epoch=N``: refused rows with the reason;
+    - ``out/counts/epoch=N``: alerts, summary rows and records per batch.
 
     An empty micro-batch writes nothing; one with no large trade writes no
     alert folders.  ``records`` replaces the landing folder with another
@@ -123,6 +124,7 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
             stored = ST.conform_summaries(summaries)
             write_epoch(stored.withColumn("id", ST.summary_row_ids(stored)), f"{out}/stored_summaries", epoch)
             write_epoch(ST.refused_rows(alerts, summaries), f"{out}/rejects", epoch)
+            write_epoch(S.batch_counts(batch, threshold), f"{out}/counts", epoch)
         finally:
             batch.unpersist()
 
