@@ -223,6 +223,35 @@ def _feed_fold(n: int):
     return fold
 
 
+_CARRIED_SCHEMA = ("block long, id long, symbol string, window_start timestamp, c_us long, label string, "
+                   "avg double")
+
+
+def _starting_feeds(n: int):
+    """Walk the blocks in order, keeping the n best rows seen in earlier
+    blocks; emit them as the feed each block starts from.  Sees at most n
+    candidate rows per block.  Uses only the standard library and pandas."""
+    import heapq
+
+    import pandas as pd
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        def order(r):
+            ws = r["ws_us"]
+            missing = pd.isna(ws)
+            return (missing, 0 if missing else -int(ws), r["symbol"] is None, r["symbol"] or "", int(r["id"]))
+
+        cols = ["block", "id", "symbol", "window_start", "c_us", "label", "avg"]
+        state, out = [], []
+        for block, rows in pdf.groupby("block", sort=True):
+            out.extend((int(block), *r[1:]) for _, r in state)
+            fresh = [(order(r), tuple(r[c] for c in cols)) for r in rows.to_dict("records")]
+            state = heapq.nsmallest(n, state + fresh, key=lambda x: x[0])
+        return pd.DataFrame(out, columns=cols)
+
+    return walk
+
+
 def change_points(store: DataFrame, symbol: str = config.CHART_SYMBOL, n: int = config.LIVE_SUMMARIES,
                   block_seconds: int = 86400) -> DataFrame:
     """Replay the feed over the insert history and keep the moments its
@@ -230,12 +259,11 @@ def change_points(store: DataFrame, symbol: str = config.CHART_SYMBOL, n: int =
 
     For each distinct insert time c the feed is the n newest rows inserted up
     to c; its point is the newest row of ``symbol`` in it.  Inserts are cut
-    into blocks of ``block_seconds``.  The feed at the start of block j is the
-    best n of the candidates of earlier blocks (each block contributes at
-    most n); a candidate stays in the starting feed of later blocks until n
-    better candidates from earlier blocks exist, so the starting feeds total
-    n rows per block.  Each block is then replayed on its own, and changes
-    across block boundaries are settled with one summary row per block.
+    into blocks of ``block_seconds``.  Each block's n best rows are its only
+    candidates for later feeds, so one walk over the blocks, keeping n rows,
+    gives the feed each block starts from; each block is then replayed on
+    its own, and changes across block boundaries are settled with one
+    summary row per block.
     """
     rows = store.select(
         "id", "symbol", "window_start",
@@ -247,18 +275,10 @@ def change_points(store: DataFrame, symbol: str = config.CHART_SYMBOL, n: int =
     order = summary_order()
     local = rows.withColumn("_r", F.row_number().over(Window.partitionBy("block").orderBy(*order))).where(
         F.col("_r") <= n).drop("_r")
-    # Block of the n-th better candidate: until then a candidate stays in the starting feed.
-    better = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = local.withColumn("_blocks", F.sort_array(F.collect_list("block").over(better)))
-    ranked = ranked.withColumn("_until", F.when(F.size("_blocks") >= n, F.element_at("_blocks", n)))
-    blocks = rows.select("block").distinct()
-    last = F.max("block").over(Window.partitionBy())
-    spans = ranked.withColumn("_last", last).select(
-        "*", F.explode(F.sequence(F.col("block") + 1, F.coalesce(F.col("_until"), F.col("_last")))).alias("into")
-    ).where(F.col("into") > F.col("block"))
-    carried = spans.join(blocks.withColumnRenamed("block", "into"), "into").select(
-        F.col("into").alias("block"), "id", "symbol", "window_start", "c_us", "label", "avg", F.lit(True).alias("carry")
-    )
+    carried = local.select(
+        F.lit(0).alias("_all"), "block", "id", "symbol", "window_start", "c_us", "label", "avg",
+        F.unix_micros("window_start").alias("ws_us"),
+    ).groupBy("_all").applyInPandas(_starting_feeds(n), _CARRIED_SCHEMA).withColumn("carry", F.lit(True))
     inputs = rows.withColumn("carry", F.lit(False)).unionByName(carried).select(
         "block", "carry", "c_us", "id",
         F.col("window_start").isNull().alias("ws_null"),
