@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from collections import Counter
 
 import duckdb
 import pytest
@@ -30,14 +29,37 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     return v
 
 
+def _sort_key(v):
+    """Orders mixed values; floats by six significant digits, so rows whose
+    sums differ only in the last bits still line up."""
+    if v is None:
+        return (0, "")
+    if isinstance(v, bool):
+        return (1, str(v))
+    if isinstance(v, (int, float)):
+        return (2, float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return (3, tuple(_sort_key(x) for x in v))
+    return (4, str(v))
+
+
+def _close(a, b):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def _rows(rows, columns):
-    return Counter(tuple(_norm(r[c]) for c in columns) for r in rows)
+    normed = [tuple(_norm(r[c]) for c in columns) for r in rows]
+    return sorted(normed, key=lambda t: tuple(_sort_key(x) for x in t))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -56,4 +78,6 @@ def test_query_matches_reference_sql(spark, folder, name):
     df = QUERIES[name](spark, folder)
     got = [r.asDict() for r in df.collect()]
     assert sorted(df.columns) == sorted(cols)
-    assert _rows(got, cols) == _rows(expected, cols)
+    a, b = _rows(got, cols), _rows(expected, cols)
+    assert len(a) == len(b)
+    assert all(_close(x, y) for x, y in zip(a, b)), next((x, y) for x, y in zip(a, b) if not _close(x, y))
