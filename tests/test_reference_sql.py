@@ -29,12 +29,17 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, decimal.Decimal):
-        return float(v)
+        return Cents(v)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
     return v
 
 
+class Cents(float):
+    """A stored decimal amount; a computed mean stored to cents may land one
+    cent apart when the engines add in a different order."""
+
+
 def _sort_key(v):
     """Orders mixed values; floats by six significant digits, so rows whose
     sums differ only in the last bits still line up."""
@@ -50,6 +55,8 @@ def _sort_key(v):
 
 
 def _close(a, b):
+    if isinstance(a, Cents) or isinstance(b, Cents):
+        return abs(float(a) - float(b)) <= 0.0100001
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
