@@ -216,3 +216,17 @@ def test_broker_source_uses_the_capture_columns(spark):
     except AnalysisException:
         return  # the Kafka connector is not on the classpath of this session
     assert records.columns == ["msg_offset", "topic", "topic_partition", "broker_time", "batch_id", "value"]
+
+
+def test_ticks_stream_can_price_from_the_rate_stream_table(spark, small_tables, scratch):
+    docs = tables.read_table(spark, small_tables, "fx_documents")
+    _land(docs.orderBy("fetch_id"), f"{scratch}/fx_land")
+    SX.fx_rate_timeline_stream(spark, f"{scratch}/fx_land", f"{scratch}/fx_out", f"{scratch}/fx_ckpt")
+    feed = tables.read_table(spark, small_tables, "tick_feed")
+    _land(feed, f"{scratch}/land")
+    got = STK.ticks_to_trades_stream(spark, f"{scratch}/land", None, f"{scratch}/out", f"{scratch}/ckpt",
+                                     accepted_rates=f"{scratch}/fx_out/accepted")
+    expected = jobs.ticks_to_trades(spark, small_tables, out=f"{scratch}/batch")
+    # the rate stream walks fetches in arrival order, so a few rates may differ; every trade is kept once
+    assert got.count() == expected.count()
+    assert got.select("landing_offset").distinct().count() == got.count()

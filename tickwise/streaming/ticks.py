@@ -12,6 +12,7 @@ from tickwise.operators import ticks as TK
 from tickwise.sources.storage import release, write_epoch
 from tickwise.sources.tables import FX_DOCUMENTS_SCHEMA
 from tickwise.streaming.common import read_epochs, read_landed, run
+from tickwise.streaming.fx import accepted_timeline
 
 TRADES_SCHEMA = T.StructType([
     T.StructField("landing_offset", T.LongType()),
@@ -25,9 +26,9 @@ TRADES_SCHEMA = T.StructType([
 ])
 
 
-def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, out: str, checkpoint: str,
+def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str | None, out: str, checkpoint: str,
                            redelivery_horizon: str = "1 hour", max_files_per_trigger: int | None = 1,
-                           until_caught_up: bool = True):
+                           until_caught_up: bool = True, accepted_rates: str | None = None):
     """Convert landed frames to trades as they arrive.
 
     - Frames are read with a fixed schema in landing order and parsed before
@@ -36,7 +37,10 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str,
       remembers offsets for ``redelivery_horizon`` of arrival time
       (``dropDuplicatesWithinWatermark``), so state stays bounded.
     - The FX documents are re-read for every micro-batch, so rates fetched
-      since the last micro-batch are used.
+      since the last micro-batch are used.  With ``accepted_rates`` (the
+      ``accepted`` table kept by ``fx_rate_timeline_stream``) the rates are
+      read from it instead of being derived again from the whole fetch
+      history; it holds at most one rate per TTL.
     - Each micro-batch writes ``out/trades/epoch=N`` and
       ``out/quarantine/epoch=N`` by overwrite, so a micro-batch replayed
       after a failure stores its rows once.  Empty micro-batches write
@@ -57,8 +61,12 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str,
         try:
             if batch.isEmpty():
                 return
-            docs = batch.sparkSession.read.schema(FX_DOCUMENTS_SCHEMA).parquet(fx_path)
-            trades = C.subscribed_trades(batch, fx.timeline(docs, cached=cached), cached=cached)
+            ses = batch.sparkSession
+            if accepted_rates:
+                rates = accepted_timeline(ses.read.parquet(accepted_rates))
+            else:
+                rates = fx.timeline(ses.read.schema(FX_DOCUMENTS_SCHEMA).parquet(fx_path), cached=cached)
+            trades = C.subscribed_trades(batch, rates, cached=cached)
             write_epoch(trades.select(*C.TRADE_COLUMNS), f"{out}/trades", epoch)
             write_epoch(TK.rejected_frames(batch), f"{out}/quarantine", epoch)
         finally:
