@@ -70,6 +70,27 @@ def write_epoch(df: DataFrame, base: str, epoch: int, fmt: str = "parquet") -> N
     df.write.mode("overwrite").format(fmt).save(f"{base}/epoch={epoch}")
 
 
+class EpochFolders:
+    """Epoch folders one stream run writes under some bases.  Older state
+    folders that this run wrote itself are removed once two newer ones
+    exist, so long-running streams keep their state bounded; folders from
+    other runs are never touched."""
+
+    def __init__(self, keep: int = 2):
+        self.keep = keep
+        self.written: dict[str, list[int]] = {}
+
+    def wrote(self, spark: SparkSession, base: str, epoch: int) -> None:
+        mine = self.written.setdefault(base, [])
+        if epoch not in mine:
+            mine.append(epoch)
+        mine.sort()
+        while len(mine) > self.keep:
+            old = mine.pop(0)
+            fs, jpath = _fs(spark, f"{base}/epoch={old}")
+            fs.delete(jpath, True)
+
+
 def committed_epochs(spark: SparkSession, base: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in list_children(spark, base) if n.startswith("epoch="))
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tickwise import config
 from tickwise.operators import feed as FD
-from tickwise.sources.storage import committed_epochs, write_epoch
+from tickwise.sources.storage import EpochFolders, committed_epochs, write_epoch
 from tickwise.sources.tables import ALERT_STORE_SCHEMA, SUMMARY_STORE_SCHEMA
 from tickwise.streaming.common import read_landed, run
 
@@ -42,11 +42,13 @@ def live_feed_refresh(spark: SparkSession, summary_dir: str, alert_dir: str, out
     Micro-batch N reads the rows kept by the latest earlier micro-batch and
     writes ``out/top/epoch=N`` (the kept rows) and ``out/snapshot/epoch=N``
     (the one-row document), each by overwrite, so it never reads what it is
-    writing and a replay rewrites the same folders.
+    writing and a replay rewrites the same folders.  Of the folders a run
+    writes, only the latest two epochs are kept.
     """
     summaries = _as_rows(read_landed(spark, "summary_store", summary_dir, max_files_per_trigger), "summary")
     alerts = _as_rows(read_landed(spark, "alert_store", alert_dir, max_files_per_trigger), "alert")
     rows = summaries.unionByName(alerts)
+    state = EpochFolders()
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         ses = batch.sparkSession
@@ -63,6 +65,8 @@ def live_feed_refresh(spark: SparkSession, summary_dir: str, alert_dir: str, out
             FD.latest_alerts(top.where(F.col("kind") == "alert"), n_alerts),
         )
         write_epoch(snapshot, f"{out}/snapshot", epoch)
+        state.wrote(ses, f"{out}/top", epoch)
+        state.wrote(ses, f"{out}/snapshot", epoch)
 
     query = run(rows.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
     if not until_caught_up:

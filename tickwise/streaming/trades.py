@@ -20,7 +20,7 @@ from tickwise.operators import alerts as A
 from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
-from tickwise.sources.storage import committed_epochs, list_children, write_epoch
+from tickwise.sources.storage import EpochFolders, committed_epochs, list_children, write_epoch
 from tickwise.streaming.common import read_epochs, read_landed, run
 
 ALERT_SCHEMA = T.StructType([
@@ -194,7 +194,8 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
     watermark passes its end, and leaves the state.
 
     State is two small tables kept under the checkpoint for each micro-batch:
-    the open windows and the latest trade time seen.  Micro-batch N reads the
+    the open windows and the latest trade time seen (a run keeps the latest
+    two epochs of them).  Micro-batch N reads the
     state of the latest earlier micro-batch and writes its own by overwrite,
     so a replayed micro-batch recomputes the same rows.  Windows still open
     when the input ends are emitted only after later records move the
@@ -203,6 +204,7 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
     late_us = _interval_seconds(lateness) * 1_000_000
     size_us = int(size_seconds) * 1_000_000
     state = f"{checkpoint}/window_state"
+    own = EpochFolders()
     trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger))
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
@@ -242,6 +244,8 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
             write_epoch(merged.where("closed").drop("closed"), f"{out}/windows", epoch)
             write_epoch(merged.where(~F.col("closed")).drop("closed"), f"{state}/open", epoch)
             write_epoch(ses.createDataFrame([(seen_now,)], _SEEN_SCHEMA), f"{state}/seen", epoch)
+            own.wrote(ses, f"{state}/open", epoch)
+            own.wrote(ses, f"{state}/seen", epoch)
             merged.unpersist()
         finally:
             rows.unpersist()
