@@ -91,6 +91,12 @@ class EpochFolders:
             fs.delete(jpath, True)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder the calling job wrote earlier in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def committed_epochs(spark: SparkSession, base: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in list_children(spark, base) if n.startswith("epoch="))
 

@@ -20,7 +20,7 @@ from tickwise.operators import alerts as A
 from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
-from tickwise.sources.storage import EpochFolders, committed_epochs, list_children, write_epoch
+from tickwise.sources.storage import EpochFolders, committed_epochs, list_children, remove_own_folder, write_epoch
 from tickwise.streaming.common import read_epochs, read_landed, run
 
 ALERT_SCHEMA = T.StructType([
@@ -331,9 +331,13 @@ def tumbling_summary_upsert(spark: SparkSession, landing_dir: str, table: str, c
                 return
             exists = any(n.startswith("day=") for n in list_children(ses, table))
             old = ses.read.parquet(table).where(F.col("day").isin(days)) if exists else None
-            merged = _merge_windows(old, delta, epoch).checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # The merged days are written to a staging table first, which cuts
+            # the lineage to the table they replace.
+            staging = f"{table}_staging/epoch={epoch}"
+            _merge_windows(old, delta, epoch).write.mode("overwrite").parquet(staging)
+            (ses.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(table))
+            remove_own_folder(ses, staging)
         finally:
             delta.unpersist()
 
