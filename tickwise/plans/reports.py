@@ -197,8 +197,9 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return M.arrival_lateness(decoded_trades(spark, folder))
 
 
-def volume_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 100000) -> DataFrame:
-    """Per-symbol quantiles of trade value, rank error at most 1/accuracy."""
+def volume_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Per-symbol quantiles of trade value from mergeable sketches; the rank
+    error is at most records/accuracy, ten times inside a 0.001 budget."""
     trades = decoded_trades(spark, folder)
     v = F.col("volume_inr")
     usable = trades.where(F.abs(v) < F.lit(float("inf")))
