@@ -1,6 +1,6 @@
 """Whole-table checks against a plain-Python reading of the same rows.
 
-The reference reading uses Python's json module, so it is independent of the
+The expected values come from Python's json module, independent of the
 column expressions under test."""
 
 from __future__ import annotations
