@@ -119,3 +119,10 @@ def test_block_split_ttl_equals_the_sequential_rule(spark):
     for block_seconds in (7200, 86400):
         got = sorted(r.fetch_id for r in fx.timeline(docs, block_seconds=block_seconds).collect())
         assert got == expected
+
+
+def test_rate_jumps_compare_consecutive_accepted_rates(spark):
+    rows = [(1, T0, 83.0), (2, T0 + dt.timedelta(hours=2), 83.5), (3, T0 + dt.timedelta(hours=4), 90.0)]
+    rates = spark.createDataFrame(rows, "fetch_id bigint, valid_from timestamp, rate double")
+    got = [(r.fetch_id, r.previous_rate) for r in fx.rate_jumps(rates).collect()]
+    assert got == [(3, 83.5)]

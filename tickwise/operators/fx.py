@@ -171,6 +171,19 @@ def timeline(docs: DataFrame, ttl_seconds: int = config.FX_TTL_SECONDS,
     )
 
 
+def rate_jumps(rates: DataFrame, max_change: float = 0.02) -> DataFrame:
+    """Accepted rates that moved more than ``max_change`` (a fraction) from the
+    previous accepted rate: fetch_id, valid_from, rate, previous_rate and
+    change.  The accepted timeline holds at most one rate per TTL, so the
+    ordered window runs over a small table."""
+    order = Window.orderBy("valid_from", "fetch_id")
+    with_prev = rates.select("fetch_id", "valid_from", "rate", F.lag("rate").over(order).alias("previous_rate"))
+    change = (F.col("rate") - F.col("previous_rate")) / F.col("previous_rate")
+    return with_prev.where(F.abs(change) > F.lit(float(max_change))).select(
+        "fetch_id", "valid_from", "rate", "previous_rate", change.alias("change")
+    )
+
+
 def asof_rates(events: DataFrame, rates: DataFrame, time_col: str = "event_time",
                fallback: float = config.FX_FALLBACK_RATE, cached: list[DataFrame] | None = None) -> DataFrame:
     """Give each event the rate of the timeline row with

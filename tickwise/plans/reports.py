@@ -108,6 +108,11 @@ def fx_asof_join(spark: SparkSession, folder: str) -> DataFrame:
     return priced.select("landing_offset", "event_time", "fx_rate", "rate_fetch_id")
 
 
+def fx_rate_jump_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted INR rates that moved more than 2% from the previous one."""
+    return fx.rate_jumps(rate_timeline(spark, folder))
+
+
 def fx_outage_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive failed rate fetches."""
     return fx.outages(tables.fx_documents(spark, folder))
