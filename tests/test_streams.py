@@ -230,3 +230,13 @@ def test_ticks_stream_can_price_from_the_rate_stream_table(spark, small_tables,
     # the rate stream walks fetches in arrival order, so a few rates may differ; every trade is kept once
     assert got.count() == expected.count()
     assert got.select("landing_offset").distinct().count() == got.count()
+
+
+def test_stream_publisher_equals_batch_publisher(spark, small_tables, scratch):
+    feed = tables.read_table(spark, small_tables, "tick_feed")
+    _land(feed, f"{scratch}/land")
+    fx_path = tables.table_path(small_tables, "fx_documents")
+    got = STK.publish_trades_stream(spark, f"{scratch}/land", fx_path, f"{scratch}/out", f"{scratch}/ckpt")
+    expected = jobs.publish_trades(spark, small_tables, out=f"{scratch}/batch")
+    assert sorted((r.landing_offset, bytes(r.value)) for r in got.collect()) == \
+        sorted((r.landing_offset, bytes(r.value)) for r in expected.collect())

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickwise import config
 from tickwise.operators import conversion as C
 from tickwise.operators import fx
 from tickwise.operators import ticks as TK
@@ -77,3 +78,54 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/trades", TRADES_SCHEMA)
+
+
+def publish_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, out: str, checkpoint: str,
+                          bootstrap_servers: str | None = None, topic: str = config.TRADE_TOPIC,
+                          redelivery_horizon: str = "1 hour", max_files_per_trigger: int | None = 1,
+                          until_caught_up: bool = True):
+    """Publish every converted trade as an unkeyed UTF-8 JSON record while
+    frames land.
+
+    Each micro-batch converts its frames at the rates in force and writes the
+    records to the Kafka topic (the producer retries failed sends) when
+    ``bootstrap_servers`` is given, else to ``out/topic=<topic>/epoch=N`` by
+    overwrite, so a replayed micro-batch publishes its records to the folder
+    once.  Kafka delivery on replay is at least once.
+    """
+    from tickwise import config
+
+    frames = read_landed(spark, "tick_feed", landing_dir, max_files_per_trigger).select(
+        "landing_offset", "received_at", "payload"
+    )
+    parsed = TK.parse_frames(frames).withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(
+        ["landing_offset"]
+    )
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        cached: list[DataFrame] = []
+        try:
+            if batch.isEmpty():
+                return
+            docs = batch.sparkSession.read.schema(FX_DOCUMENTS_SCHEMA).parquet(fx_path)
+            records = C.encode_trade_value(C.subscribed_trades(batch, fx.timeline(docs, cached=cached), cached=cached))
+            if bootstrap_servers:
+                (records.select("value").write.format("kafka")
+                 .option("kafka.bootstrap.servers", bootstrap_servers)
+                 .option("kafka.retries", str(config.PUBLISH_RETRIES))
+                 .option("topic", topic).save())
+            else:
+                write_epoch(records, f"{out}/topic={topic}", epoch)
+        finally:
+            release(cached)
+
+    query = run(parsed.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
+    if not until_caught_up:
+        return query
+    return read_epochs(spark, f"{out}/topic={topic}", PUBLISHED_SCHEMA)
+
+
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("landing_offset", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+])
