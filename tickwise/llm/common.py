@@ -79,11 +79,12 @@ def slices(values: list, size: int) -> Iterator[list]:
 BROADCAST_ROWS = 1_000_000
 
 
-def join_counted(large: DataFrame, small: DataFrame, on: list[str], how: str, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Joins with a settled table of narrow rows.  The table is counted: up to ``rows`` it is
-    broadcast, which leaves the wide rows of ``large`` where they are; beyond it both
-    sides are shuffled."""
-    return large.join(F.broadcast(small) if small.count() <= rows else small, on, how)
+def join_counted(large: DataFrame, small: DataFrame, on: list[str], how: str, items: Column | None = None) -> DataFrame:
+    """Joins with a settled table of narrow rows, or of rows with an array of so many
+    ``items``.  The table is counted: up to ``BROADCAST_ROWS`` it is broadcast, which leaves
+    the wide rows of ``large`` where they are; beyond it both sides are shuffled."""
+    size = small.agg(F.sum(F.lit(1) if items is None else items + 1)).first()[0] or 0
+    return large.join(F.broadcast(small) if size <= BROADCAST_ROWS else small, on, how)
 
 
 def components(links: DataFrame) -> DataFrame:
