@@ -146,19 +146,13 @@ def fit(docs: DataFrame, training: Training = Training()) -> Model:
         .persist()
     )
     padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
-    cuts = [
-        F.transform(F.sequence(F.lit(1), F.length(padded) - (size - 1)), lambda i, size=size: F.substring(padded, i, F.lit(size)))
-        for size in range(1, LONGEST_SEQUENCE)
-    ]
-    longest = F.when(
-        F.length(padded) >= LONGEST_SEQUENCE,
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(padded) - (LONGEST_SEQUENCE - 1), F.lit(1))),
-            lambda i: F.substring(padded, i, F.lit(LONGEST_SEQUENCE)),
-        ),
-    ).otherwise(F.array().cast("array<string>"))
+
+    def cuts(size: int) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(padded) - (size - 1), F.lit(1)))
+        return F.transform(places, lambda i: F.substring(padded, i, F.lit(size)))
+
     sequences = (
-        words.select("lang", "n", F.explode(F.concat(*cuts, longest)).alias("letters"))
+        words.select("lang", "n", F.explode(F.concat(*map(cuts, range(1, LONGEST_SEQUENCE + 1)))).alias("letters"))
         .groupBy("lang", "letters")
         .agg(F.sum("n").alias("n"))
     )
