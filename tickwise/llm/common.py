@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,27 +23,27 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def ensure_checkpoint_dir(df: DataFrame) -> None:
-    """Checkpoints go to the folder in ``spark.checkpoint.dir``, which every
-    executor reaches.  Only a local session without that setting gets a private
-    folder; a cluster without it is an error."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is not None:
-        return
-    folder = context.getConf().get("spark.checkpoint.dir")
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        import tempfile
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for checkpoints and stage results, which every executor reaches.
 
-        folder = tempfile.mkdtemp(prefix="corpus-")
-    context.setCheckpointDir(folder)
+    It comes from ``spark.checkpoint.dir``.  Only a local session without that setting gets a
+    private folder; a cluster without it is an error.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="corpus-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def settle(df: DataFrame) -> DataFrame:
     """The rows of ``df`` written to the shared checkpoint folder, so that later
     steps neither recompute them nor lose them with an executor."""
-    ensure_checkpoint_dir(df)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
