@@ -6,8 +6,9 @@ half as many hash evaluations as one of minima alone.  Documents that agree on a
 band of values become candidates, and candidates are compared on their full sets.
 
 Documents with equal sets form a class and take part once.  Within a band's bucket all
-members are compared with the smallest one; what that leaves in different components is
-compared once more across the components, so no bucket is expanded into all its pairs.
+members are compared with the smallest one, then with the most central ones.  What that
+leaves in different components is compared across the components, so a group of copies
+is never expanded into all its pairs, and no candidate is left out.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import components, join_counted, settle, slices
@@ -32,6 +33,15 @@ BAND_VALUES = 5
 #: Members compared with one document in the same task.
 MEMBERS_PER_TASK = 500
 
+#: Integers that hold four bits of each signature value.  Two sets of similarity 0.75 agree in
+#: 138 of 180 places on average, and in fewer than 109 once in three million times.
+SKETCH = -(-BANDS * BAND_VALUES // 16)
+LEAST_AGREEMENT = 109
+
+#: Times that members still apart are compared with a central one before they are compared
+#: with each other.
+CENTRAL_ROUNDS = 2
+
 TEXT_AT_A_TIME = 1_000_000
 
 _random = np.random.default_rng(20_240_229)
@@ -85,8 +95,9 @@ def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
     return sets
 
 
-def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of band hashes for each non-empty set."""
+def band_hashes(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of band hashes, and one of four bits of each signature value, for each
+    non-empty set."""
     values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
     signature = np.empty((2 * len(HASH_FACTORS), len(sets)), np.uint64)
     for i, (factor, offset) in enumerate(zip(HASH_FACTORS, HASH_OFFSETS, strict=True)):
@@ -95,7 +106,11 @@ def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
         signature[len(HASH_FACTORS) + i] = np.maximum.reduceat(hashed, starts)
     bands = signature.reshape(BANDS, BAND_VALUES, len(sets))
     joined = (bands * BAND_FACTORS[None, :, None]).sum(axis=1, dtype=np.uint64)
-    return mix(joined + np.arange(BANDS, dtype=np.uint64)[:, None]).T.view(np.int64)
+    few = np.zeros((16 * SKETCH, len(sets)), np.uint64)
+    few[: len(signature)] = mix(signature) & np.uint64(15)
+    sketch = (few.reshape(SKETCH, 16, -1) << (4 * np.arange(16, dtype=np.uint64))[None, :, None]).sum(axis=1, dtype=np.uint64)
+    bands = mix(joined + np.arange(BANDS, dtype=np.uint64)[:, None])
+    return np.ascontiguousarray(bands.T).view(np.int64), np.ascontiguousarray(sketch.T).view(np.int64)
 
 
 def sign(texts: pd.Series) -> pd.DataFrame:
@@ -103,12 +118,12 @@ def sign(texts: pd.Series) -> pd.DataFrame:
     for part in slices(texts.tolist(), TEXT_AT_A_TIME):
         sets = shingle_sets(part)
         full = [one for one in sets if len(one)]
-        bands = iter(band_hashes(full)) if full else iter(())
+        signatures = zip(*band_hashes(full), strict=True) if full else iter(())
         rows += [
-            (len(one), hashlib.blake2b(one.tobytes(), digest_size=16).digest(), next(bands)) if len(one) else (0, None, None)
+            (len(one), hashlib.blake2b(one.tobytes(), digest_size=16).digest(), *next(signatures)) if len(one) else (0, None, None, None)
             for one in sets
         ]
-    return pd.DataFrame(rows, columns=["n_shingles", "shingles_hash", "bands"])
+    return pd.DataFrame(rows, columns=["n_shingles", "shingles_hash", "bands", "sketch"])
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,6 +159,41 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def may_be_similar(one: str, other: str) -> Column:
+    """Whether two sets of these sizes can reach the similarity at all."""
+    return 100 * F.least(one, other) >= SIMILAR_PERCENT * F.greatest(one, other)
+
+
+def agreement(one: str, other: str) -> Column:
+    """In how many places two sketches agree."""
+    same = F.lit(BANDS * BAND_VALUES)
+    for i in range(SKETCH):
+        differ = F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
+        for shift in (2, 1):
+            differ = differ.bitwiseOR(F.shiftrightunsigned(differ, shift))
+        same = same - F.bit_count(differ.bitwiseAND(F.lit(0x1111111111111111)))
+    return same
+
+
+def mixed_buckets(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of buckets whose members are in different components, with ``component`` and the
+    bucket's largest one, ``main``."""
+    placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+    )
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("n"), F.sum("n").alias("members"))
+    return settle(placed.join(mixed.filter("n > 1").drop("n"), "bucket"))
+
+
+def central_members(mixed: DataFrame) -> DataFrame:
+    """For each bucket the member that meets most others in all its buckets.  Copies of one text
+    with changes of their own are more like that text than like each other."""
+    scores = mixed.groupBy("doc_id").agg(F.sum("members").alias("score"))
+    best = mixed.join(scores, "doc_id").groupBy("bucket").agg(F.max(F.struct("score", "doc_id", "component", "n_shingles")).alias("x"))
+    return best.select("bucket", F.col("x.doc_id").alias("hub"), F.col("x.component").alias("hub_component"), F.col("x.n_shingles").alias("hub_shingles"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups documents linked, directly or through others, by a similarity of 0.75 or more.
 
@@ -152,10 +202,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     group.  Rows with one ``doc_id`` count as versions of one document; a row without an id
     links to no other unless its set of shingles is equal.
     """
-    signature = F.pandas_udf(sign, "n_shingles long, shingles_hash binary, bands array<long>")(F.col("text").cast("binary"))
+    signature = F.pandas_udf(sign, "n_shingles long, shingles_hash binary, bands array<long>, sketch array<long>")(F.col("text").cast("binary"))
     signed = settle(docs.select(F.col("doc_id").cast("long").alias("doc_id"), signature.alias("s")).select("doc_id", "s.*"))
     classes = signed.filter("n_shingles > 0").groupBy("shingles_hash").agg(F.min("doc_id").alias("class_id"))
-    members = settle(signed.drop("bands").join(classes, "shingles_hash", "left").select("doc_id", "n_shingles", "class_id"))
+    members = settle(signed.drop("bands", "sketch").join(classes, "shingles_hash", "left").select("doc_id", "n_shingles", "class_id"))
     bucket = Window.partitionBy("bucket")
     shared = settle(
         signed.join(classes.select("shingles_hash", F.col("class_id").alias("doc_id")), ["shingles_hash", "doc_id"], "left_semi")
@@ -167,19 +217,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = settle(similar(settle(shared.filter("doc_id > hub").select("hub", "doc_id").distinct()), docs))
     found = components(links)
 
-    placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
-    )
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    mixed = settle(placed.join(mixed, "bucket"))
+    used = None
+    for _ in range(CENTRAL_ROUNDS):
+        mixed = mixed_buckets(shared, found)
+        if mixed.isEmpty():
+            break
+        central = central_members(mixed if used is None else mixed.join(used, "doc_id", "left_anti"))
+        pairs = settle(mixed.join(central, "bucket").filter((F.col("component") != F.col("hub_component")) & may_be_similar("n_shingles", "hub_shingles")).select("hub", "doc_id").distinct())
+        hubs = pairs.select(F.col("hub").alias("doc_id")).distinct()
+        used = settle(hubs if used is None else used.union(hubs))
+        links = settle(links.union(similar(pairs, docs)))
+        found = components(links)
+    mixed = mixed_buckets(shared, found)
+    mixed = settle(mixed.join(signed.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id"))
     one, other = mixed.filter("component != main").alias("one"), mixed.alias("other")
     across = one.join(
         other,
         (F.col("one.bucket") == F.col("other.bucket"))
         & (F.col("one.component") != F.col("other.component"))
         & ((F.col("other.component") == F.col("other.main")) | (F.col("one.doc_id") < F.col("other.doc_id")))
-        & (100 * F.least("one.n_shingles", "other.n_shingles") >= SIMILAR_PERCENT * F.greatest("one.n_shingles", "other.n_shingles")),
+        & may_be_similar("one.n_shingles", "other.n_shingles")
+        & (agreement("one.sketch", "other.sketch") >= LEAST_AGREEMENT),
     ).select(F.least("one.doc_id", "other.doc_id").alias("hub"), F.greatest("one.doc_id", "other.doc_id").alias("doc_id"))
     more = settle(similar(settle(across.distinct()), docs))
     if not more.isEmpty():
