@@ -76,16 +76,17 @@ def slices(values: list, size: int) -> Iterator[list]:
         yield part
 
 
-#: Rows of a few numbers each that may be sent to every executor: some tens of MB.
-BROADCAST_ROWS = 1_000_000
+#: Numbers of eight bytes that may be sent to every executor (64 MB).
+BROADCAST_NUMBERS = 8_000_000
 
 
 def join_counted(large: DataFrame, small: DataFrame, on: list[str], how: str, items: Column | None = None) -> DataFrame:
     """Joins with a settled table of narrow rows, or of rows with an array of so many
-    ``items``.  The table is counted: up to ``BROADCAST_ROWS`` it is broadcast, which leaves
-    the wide rows of ``large`` where they are; beyond it both sides are shuffled."""
-    size = small.agg(F.sum(F.lit(1) if items is None else items + 1)).first()[0] or 0
-    return large.join(F.broadcast(small) if size <= BROADCAST_ROWS else small, on, how)
+    ``items``.  The table is measured: up to ``BROADCAST_NUMBERS`` it is broadcast, which
+    leaves the wide rows of ``large`` where they are; beyond it both sides are shuffled."""
+    width = F.lit(len(small.columns)) + (F.lit(0) if items is None else items)
+    size = small.agg(F.sum(width)).first()[0] or 0
+    return large.join(F.broadcast(small) if size <= BROADCAST_NUMBERS else small, on, how)
 
 
 def components(links: DataFrame) -> DataFrame:
