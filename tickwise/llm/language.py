@@ -54,7 +54,7 @@ class Model:
     def __init__(self, languages: list[str], words: dict[str, np.ndarray], sequences: dict[str, np.ndarray]):
         self.languages, self.words = languages, words
         self.place = {letters: i for i, letters in enumerate(sequences)}
-        self.sequences = np.array(list(sequences.values())).reshape(-1, len(languages))
+        self.sequences = np.array(list(sequences.values())).reshape(len(sequences), len(languages))
 
     def back_off(self, words: list[str]) -> np.ndarray:
         """For each word, the mean score of its longest letter sequences that are known."""
