@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 # object or array, or a bare word (number, true, false, null, NaN, Infinity).
 _VALUE_TOKEN = r'("(?:[^"\\]|\\.)*"|[{\[]|[^\s,}\]]+)'
 
+# An object without objects inside, as the value of a key or in an array.
+_INNER_OBJECT = r'([:,\[])\s*\{(?:[^{}"]|"(?:[^"\\]|\\.)*+")*+\}'
+
+# Levels of objects inside the outer one that are told from its own keys.
+_MAX_DEPTH = 6
+
 # JSON number grammar.
 NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
@@ -36,7 +42,17 @@ def key_matches(text: Column, keys: tuple[str, ...]) -> Column:
         if not key.replace("_", "").isalnum():
             raise ValueError(f"unsupported key {key!r}")
     pattern = '"(' + "|".join(keys) + r')"\s*:\s*' + _VALUE_TOKEN
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.regexp_extract_all(top_level(text), F.lit(pattern), 0)
+
+
+def top_level(text: Column) -> Column:
+    """The text with each object inside the outer one cut down to a bracket, so that only
+    the outer object's keys are left.  Texts without inner objects stay as they are."""
+    body = F.substring(text, F.instr(text, "{") + 1, F.length(text))
+    flat = body
+    for _ in range(_MAX_DEPTH):
+        flat = F.regexp_replace(flat, _INNER_OBJECT, "$1[")
+    return F.when(body.contains("{"), flat).otherwise(text)
 
 
 def token_of(matches: Column, key: str) -> Column:
@@ -87,10 +103,9 @@ def is_json_object(text: Column) -> Column:
     """
     lenient = text.contains("NaN") | text.contains("Infinity")
     probe = F.when(lenient, F.regexp_replace(text, r":\s*-?(NaN|Infinity)(?=\s*[,}\]])", ":0")).otherwise(text)
-    return F.coalesce(
-        F.json_object_keys(probe).isNotNull() & F.rtrim(text).endswith("}"),
-        F.lit(False),
-    )
+    # As the only item of an array, so that anything after the object makes it invalid.
+    alone = F.json_array_length(F.concat(F.lit("["), probe, F.lit("]"))) == 1
+    return F.coalesce(alone & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
 
 
 def number_or_decimal_text(token: Column, content: Column) -> Column:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tickwise import config
 
-# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC; outside
-# that range a value is not a usable instant.
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+# Epoch milliseconds that a timestamp, which counts microseconds in 64 bits, can hold.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
+MIN_EPOCH_MS = -MAX_EPOCH_MS
 
 
 def ms_to_instant(ms: Column) -> Column:
@@ -23,12 +22,19 @@ def ms_to_whole_second(ms: Column) -> Column:
     return F.date_trunc("second", ms_to_instant(ms))
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """An instant as UTC wall-clock time (a timestamp_ntz), counted from the epoch, so a
+    repeated hour in the session's own zone does not matter."""
+    seconds = (F.unix_micros(ts).cast("decimal(19,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def local_wall_clock(ts: Column, zone: str = config.DISPLAY_ZONE) -> Column:
     """An instant as the wall-clock time of ``zone`` (a timestamp_ntz).
 
     Independent of the session time zone.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts))
 
 
 def local_text(ts: Column, pattern: str, zone: str = config.DISPLAY_ZONE) -> Column:
@@ -48,4 +54,4 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+    return F.to_date(utc_wall_clock(ts))

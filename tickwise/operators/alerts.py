@@ -115,6 +115,7 @@ def symbol_thresholds(trades: DataFrame, quantile: float = 0.99, accuracy: int =
         F.count_if(v > F.col("threshold")).alias("alerts"),
         F.count_if(is_large(v, global_threshold)).alias("global_alerts"),
     )
-    return limits.join(counts, "t_symbol").select(
+    counts = counts.withColumnRenamed("t_symbol", "c_symbol")
+    return limits.join(counts, F.col("t_symbol").eqNullSafe(F.col("c_symbol"))).select(
         F.col("t_symbol").alias("symbol"), "records", "threshold", "alerts", "global_alerts"
     )

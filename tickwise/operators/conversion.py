@@ -62,6 +62,10 @@ def rate_staleness(trades: DataFrame) -> DataFrame:
 
 
 def encode_trade_value(trades: DataFrame) -> DataFrame:
-    """Each trade as UTF-8 JSON of its five fields, keyed by landing_offset."""
+    """Each trade as UTF-8 JSON of its five fields, keyed by landing_offset.
+
+    ``to_json`` puts NaN and Infinity in quotes; they are written bare, as the decoder reads them.
+    """
     doc = F.to_json(F.struct("symbol", "price_inr", "quantity", "volume_inr", "timestamp"))
+    doc = F.regexp_replace(doc, r'"(price_inr|quantity|volume_inr)":"(NaN|-?Infinity)"', '"$1":$2')
     return trades.select("landing_offset", F.encode(doc, "UTF-8").alias("value"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwise.sources import tables
 from tickwise.sources.storage import committed_epochs
 
+#: Neighbouring offsets kept in one folder of the ledger of offsets.
+OFFSETS_PER_RANGE = 1 << 24
+
 
 def read_landed(spark: SparkSession, name: str, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files landing in ``landing_dir``, in the
@@ -40,6 +44,29 @@ def run(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
     return query
 
 
+def unseen(batch: DataFrame, epoch: int, ledger: str, key: str) -> DataFrame:
+    """The rows of a micro-batch whose offset no earlier micro-batch had, one per offset.
+
+    However late a record arrives, it is told from a copy by its offset alone.  The
+    offsets of each micro-batch are kept in ``ledger``, in folders by range, so that only the
+    ranges of the new rows are read; an offset takes a few bytes.  A replayed micro-batch
+    replaces its own offsets and looks only at earlier ones.
+    """
+    spark = batch.sparkSession
+    offsets = batch.select(key, F.floor(F.col(key) / OFFSETS_PER_RANGE).alias("offset_range")).where(F.col(key).isNotNull()).distinct().persist()
+    try:
+        ranges = [row[0] for row in offsets.select("offset_range").distinct().collect()]
+        earlier = [e for e in committed_epochs(spark, ledger) if e < epoch]
+        offsets.write.mode("overwrite").partitionBy("offset_range").parquet(f"{ledger}/epoch={epoch}")
+    finally:
+        offsets.unpersist()
+    rows = batch.dropDuplicates([key])
+    if not (earlier and ranges):
+        return rows
+    known = spark.read.schema(f"{key} bigint, epoch bigint, offset_range bigint").parquet(ledger)
+    return rows.join(known.where((F.col("epoch") < epoch) & F.col("offset_range").isin(ranges)).select(key), key, "left_anti").select(*batch.columns)
+
+
 def read_epochs(spark: SparkSession, base: str, schema) -> DataFrame:
     """All micro-batch outputs under ``base`` (``epoch=N`` folders)."""
     if not committed_epochs(spark, base):

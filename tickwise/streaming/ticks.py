@@ -12,7 +12,7 @@ from tickwise.operators import fx
 from tickwise.operators import ticks as TK
 from tickwise.sources.storage import release, write_epoch
 from tickwise.sources.tables import FX_DOCUMENTS_SCHEMA
-from tickwise.streaming.common import read_epochs, read_landed, run
+from tickwise.streaming.common import read_epochs, read_landed, run, unseen
 from tickwise.streaming.fx import accepted_timeline
 
 TRADES_SCHEMA = T.StructType([
@@ -28,15 +28,14 @@ TRADES_SCHEMA = T.StructType([
 
 
 def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str | None, out: str, checkpoint: str,
-                           redelivery_horizon: str = "1 hour", max_files_per_trigger: int | None = 1,
+                           max_files_per_trigger: int | None = 1,
                            until_caught_up: bool = True, accepted_rates: str | None = None):
     """Convert landed frames to trades as they arrive.
 
     - Frames are read with a fixed schema in landing order and parsed before
       any state is touched.
-    - A frame landed twice (same landing_offset) is kept once: the stream
-      remembers offsets for ``redelivery_horizon`` of arrival time
-      (``dropDuplicatesWithinWatermark``), so state stays bounded.
+    - A frame landed twice (same landing_offset) is kept once, however late the
+      copy or the frame itself arrives (see ``unseen``).
     - The FX documents are re-read for every micro-batch, so rates fetched
       since the last micro-batch are used.  With ``accepted_rates`` (the
       ``accepted`` table kept by ``fx_rate_timeline_stream``) the rates are
@@ -52,12 +51,10 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
     frames = read_landed(spark, "tick_feed", landing_dir, max_files_per_trigger).select(
         "landing_offset", "received_at", "payload"
     )
-    parsed = TK.parse_frames(frames).withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(
-        ["landing_offset"]
-    )
+    parsed = TK.parse_frames(frames)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = unseen(batch, epoch, f"{checkpoint}/offsets", "landing_offset").persist(StorageLevel.MEMORY_AND_DISK)
         cached: list[DataFrame] = []
         try:
             if batch.isEmpty():
@@ -82,7 +79,7 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
 
 def publish_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, out: str, checkpoint: str,
                           bootstrap_servers: str | None = None, topic: str = config.TRADE_TOPIC,
-                          redelivery_horizon: str = "1 hour", max_files_per_trigger: int | None = 1,
+                          max_files_per_trigger: int | None = 1,
                           until_caught_up: bool = True):
     """Publish every converted trade as an unkeyed UTF-8 JSON record while
     frames land.
@@ -98,15 +95,14 @@ def publish_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, o
     frames = read_landed(spark, "tick_feed", landing_dir, max_files_per_trigger).select(
         "landing_offset", "received_at", "payload"
     )
-    parsed = TK.parse_frames(frames).withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(
-        ["landing_offset"]
-    )
+    parsed = TK.parse_frames(frames)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         cached: list[DataFrame] = []
         try:
             if batch.isEmpty():
                 return
+            batch = unseen(batch, epoch, f"{checkpoint}/offsets", "landing_offset")
             docs = batch.sparkSession.read.schema(FX_DOCUMENTS_SCHEMA).parquet(fx_path)
             records = C.encode_trade_value(C.subscribed_trades(batch, fx.timeline(docs, cached=cached), cached=cached))
             if bootstrap_servers:

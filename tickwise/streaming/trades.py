@@ -7,13 +7,12 @@ whole batch ids, so the per-batch results of a micro-batch are complete.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickwise import config
 from tickwise.operators import alerts as A
@@ -21,7 +20,7 @@ from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
 from tickwise.sources.storage import EpochFolders, committed_epochs, list_children, remove_own_folder, write_epoch
-from tickwise.streaming.common import read_epochs, read_landed, run
+from tickwise.streaming.common import read_epochs, read_landed, run, unseen
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -44,16 +43,15 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+#: Bits of a record's position that hold its offset within a partition.
+OFFSET_BITS = 48
+
+
 def topic_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1,
-                 redelivery_horizon: str | None = "1 hour", topic: str = config.TRADE_TOPIC) -> DataFrame:
-    """Records of ``topic`` as a stream, a record captured twice (same
-    msg_offset) kept once within ``redelivery_horizon`` of broker time."""
-    records = read_landed(spark, "trade_messages", landing_dir, max_files_per_trigger).where(F.col("topic") == topic)
-    if redelivery_horizon:
-        records = records.withWatermark("broker_time", redelivery_horizon).dropDuplicatesWithinWatermark(
-            ["msg_offset"]
-        )
-    return records
+                 topic: str = config.TRADE_TOPIC) -> DataFrame:
+    """Records of ``topic`` as a stream.  Records captured twice are still in it; each job
+    drops them per micro-batch by their offset (see ``unseen``), so none is dropped for being late."""
+    return read_landed(spark, "trade_messages", landing_dir, max_files_per_trigger).where(F.col("topic") == topic)
 
 
 def broker_records(spark: SparkSession, bootstrap_servers: str, topic: str = config.TRADE_TOPIC,
@@ -61,7 +59,8 @@ def broker_records(spark: SparkSession, bootstrap_servers: str, topic: str = con
     """The trade topic read from a Kafka broker, in the capture's columns.
 
     Starts from the latest offsets and tolerates offsets lost on the broker;
-    only the record value is used.  ``batch_id`` is null here: the job that
+    only the record value is used.  ``msg_offset`` joins partition and offset, so
+    equal offsets of two partitions stay two records.  ``batch_id`` is null here: the job that
     consumes the stream numbers batches by its micro-batch id.
     """
     reader = (spark.readStream.format("kafka")
@@ -72,8 +71,14 @@ def broker_records(spark: SparkSession, bootstrap_servers: str, topic: str = con
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     raw = reader.load()
+    return broker_columns(raw)
+
+
+def broker_columns(raw: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source in the capture's columns."""
+    position = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
     return raw.select(
-        F.col("offset").alias("msg_offset"), "topic", F.col("partition").alias("topic_partition"),
+        position.alias("msg_offset"), "topic", F.col("partition").alias("topic_partition"),
         F.col("timestamp").alias("broker_time"), F.lit(None).cast("bigint").alias("batch_id"), "value",
     )
 
@@ -84,7 +89,8 @@ def broker_records(spark: SparkSession, bootstrap_servers: str, topic: str = con
 
 def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str, checkpoint: str,
                          threshold: float = config.ALERT_THRESHOLD, max_files_per_trigger: int | None = 1,
-                         until_caught_up: bool = True, records: DataFrame | None = None):
+                         until_caught_up: bool = True, records: DataFrame | None = None,
+                         deliver: Callable[[DataFrame, str, int], None] | None = None):
     """Per micro-batch: append large-trade alerts, then per-symbol batch
     summaries, to the stored tables.
 
@@ -99,7 +105,9 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
     - ``out/counts/epoch=N``: alerts, summary rows and records per batch.
 
     An empty micro-batch writes nothing; one with no large trade writes no
-    alert folders.  ``records`` replaces the landing folder with another
+    alert folders.  ``deliver(rows, table, N)`` is called with the accepted alerts
+    (``alerts``), then the accepted summaries (``summaries``), to write them to a database too;
+    on a replay it gets the same N again.  ``records`` replaces the landing folder with another
     record stream, such as ``broker_records``; records without a batch id
     take the micro-batch id.  Returns the alerts when ``until_caught_up``.
     """
@@ -108,6 +116,7 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
     trades = M.decode(records)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
+        batch = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset")
         batch = batch.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch).cast("bigint")))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -118,11 +127,16 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
             if not alerts.isEmpty():
                 write_epoch(alerts, f"{out}/alerts", epoch)
                 conformed = ST.conform_alerts(alerts)
-                write_epoch(conformed.join(ST.with_insert_defaults(conformed), "msg_offset"),
-                            f"{out}/stored_alerts", epoch)
+                accepted = conformed.join(ST.with_insert_defaults(conformed), "msg_offset")
+                write_epoch(accepted, f"{out}/stored_alerts", epoch)
+                if deliver:
+                    deliver(accepted, "alerts", epoch)
             write_epoch(summaries, f"{out}/summaries", epoch)
             stored = ST.conform_summaries(summaries)
-            write_epoch(stored.withColumn("id", ST.summary_row_ids(stored)), f"{out}/stored_summaries", epoch)
+            accepted = stored.withColumn("id", ST.summary_row_ids(stored))
+            write_epoch(accepted, f"{out}/stored_summaries", epoch)
+            if deliver:
+                deliver(accepted, "summaries", epoch)
             write_epoch(ST.refused_rows(alerts, summaries), f"{out}/rejects", epoch)
             write_epoch(S.batch_counts(batch, threshold), f"{out}/counts", epoch)
         finally:
@@ -142,10 +156,10 @@ def fixed_trigger_summaries(spark: SparkSession, landing_dir: str, out: str, che
     Writes ``out/summaries/epoch=N`` by overwrite and returns the summaries
     when ``until_caught_up`` (which processes what is available, then stops).
     """
-    trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger=None, redelivery_horizon=None))
+    trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger=None))
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.dropDuplicates(["msg_offset"])
+        batch = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset")
         if batch.isEmpty():
             return
         write_epoch(S.batch_summary(batch.withColumn("batch_id", F.lit(epoch).cast("bigint"))),
@@ -217,7 +231,7 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
             seen_before = ses.read.schema(_SEEN_SCHEMA).parquet(f"{state}/seen/epoch={earlier[-1]}").first()[0]
         else:
             open_before, seen_before = ses.createDataFrame([], _OPEN_SCHEMA), None
-        rows = batch.dropDuplicates(["msg_offset"]).select(
+        rows = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset").select(
             "batch_id", "msg_offset", "symbol", "price_inr", "volume_inr",
             F.unix_micros("trade_time").alias("t_us"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -316,7 +330,7 @@ def tumbling_summary_upsert(spark: SparkSession, landing_dir: str, table: str, c
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         ses = batch.sparkSession
-        timed = batch.where(F.col("trade_time").isNotNull())
+        timed = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset").where(F.col("trade_time").isNotNull())
         ws = F.timestamp_seconds(F.floor(F.unix_seconds("trade_time") / size_seconds) * size_seconds)
         delta = timed.groupBy("symbol", ws.alias("window_start")).agg(
             F.sum("volume_inr").alias("sum_v"), F.count("volume_inr").alias("n_v"),
@@ -400,29 +414,7 @@ _DEDUP_OUT = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("broker_time", T.TimestampType()),
 ])
-_DEDUP_STATE = T.StructType([T.StructField("last_seen_us", T.LongType())])
-
-
-def _retry_fold(horizon_us: int):
-    def fold(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("msg_offset")
-        pdf = pdf.sort_values(["t_us", "msg_offset"], kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in pdf["t_us"].to_numpy():
-            t = int(t)
-            keep.append(last is None or t - last > horizon_us)
-            last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000 + 1)
-        kept = pdf[np.array(keep, dtype=bool)]
-        if len(kept):
-            yield kept[["msg_offset", "batch_id", "broker_time"]]
-
-    return fold
+_SEEN_VALUES = "value_hash binary, t_us bigint, msg_offset bigint"
 
 
 def stream_trade_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
@@ -431,22 +423,43 @@ def stream_trade_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoi
     """Drop producer retries: a record whose byte-identical value was seen at
     most ``horizon_seconds`` of broker time earlier is a retry.
 
-    State per value is the broker time of its latest record; it expires one
-    horizon after that, so state is bounded by the values of one horizon.  A
-    record captured twice (same msg_offset) is a zero-distance retry of
-    itself, so it is kept once.
-    Kept records go to the exactly-once file sink ``out/kept``.
+    State is one small table per micro-batch under the checkpoint: a digest and the
+    broker time of every record of the last two horizons before the newest one.  A
+    record captured twice (same msg_offset) is a zero-distance retry of itself.  A record
+    that arrives later than the state reaches back is kept, never lost.  Kept records go to
+    ``out/kept/epoch=N`` by overwrite, so a replayed micro-batch gives the same rows.
     """
-    records = topic_stream(spark, landing_dir, max_files_per_trigger, redelivery_horizon=None)
-    inputs = records.select("value", "msg_offset", "batch_id", "broker_time",
-                            F.unix_micros("broker_time").alias("t_us")).withWatermark("broker_time", "0 seconds")
-    folded = inputs.groupBy("value").applyInPandasWithState(
-        _retry_fold(int(horizon_seconds) * 1_000_000), _DEDUP_OUT, _DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
+    horizon_us = int(horizon_seconds) * 1_000_000
+    state, own = f"{checkpoint}/seen_values", EpochFolders()
+    records = topic_stream(spark, landing_dir, max_files_per_trigger).select(
+        F.unhex(F.sha2("value", 256)).alias("value_hash"), F.unix_micros("broker_time").alias("t_us"),
+        "msg_offset", "batch_id", "broker_time",
     )
-    writer = folded.writeStream.format("parquet").option("path", f"{out}/kept").outputMode("append")
-    query = run(writer, checkpoint, until_caught_up)
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        ses = batch.sparkSession
+        if batch.isEmpty():
+            return
+        rows = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset").withColumn("is_new", F.lit(True))
+        earlier = [e for e in committed_epochs(ses, state) if e < epoch]
+        if earlier:
+            before = ses.read.schema(_SEEN_VALUES).parquet(f"{state}/epoch={earlier[-1]}")
+            rows = rows.unionByName(before.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            previous = F.lag("t_us").over(Window.partitionBy("value_hash").orderBy("t_us", "msg_offset"))
+            kept = rows.withColumn("gap", F.col("t_us") - previous).where(
+                F.col("is_new") & (F.col("gap").isNull() | (F.col("gap") > horizon_us)))
+            write_epoch(kept.select(*_DEDUP_OUT.names), f"{out}/kept", epoch)
+            newest = rows.agg(F.max("t_us")).first()[0]
+            if newest is not None:
+                write_epoch(rows.where(F.col("t_us") >= newest - 2 * horizon_us).select("value_hash", "t_us", "msg_offset"),
+                            state, epoch)
+                own.wrote(ses, state, epoch)
+        finally:
+            rows.unpersist()
+
+    query = run(records.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
-    return spark.read.schema(_DEDUP_OUT).parquet(f"{out}/kept")
-
+    return read_epochs(spark, f"{out}/kept", _DEDUP_OUT)
