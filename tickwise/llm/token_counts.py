@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.bpe import SPLIT, read_ranks
-from tickwise.llm.common import once_per_worker
+from tickwise.llm.common import once_per_worker, settle
 
 #: Lengths whose running sums one task computes.
 BLOCK = 4096
@@ -78,6 +78,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 
 def token_report(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """The histogram of encoded lengths of every whole text, with the sums for each limit."""
+    """The histogram of encoded lengths of every whole text, with the sums for each limit.
+
+    The histogram is settled, because the limits read it twice and each reading would encode
+    all texts."""
     count = token_counter(docs.sparkSession, ranks_path)
-    return context_limits(length_histogram(docs.select(count("text").alias("n_tokens"))))
+    return context_limits(settle(length_histogram(docs.select(count("text").alias("n_tokens")))))
