@@ -13,7 +13,7 @@ import pytest
 from tickwise.plans import jobs, reports
 from tickwise.plans.reference_sql import reference_sql
 
-TABLES = ("tick_feed", "fx_documents", "trade_messages", "summary_store", "alert_store")
+TABLES = ("tick_feed", "fx_documents", "trade_messages", "summary_store", "alert_store", "batch_runs")
 QUERIES = {name: getattr(reports, name, None) or getattr(jobs, name) for name in reference_sql()}
 
 

@@ -49,6 +49,18 @@ def rupee_text(amount: Column) -> Column:
     )
 
 
+def chart_rupee_text(amount: Column, places: int) -> Column:
+    """Rupees as the price chart writes them: at most ``places`` decimals, rounded half away
+    from zero, without trailing zeros, and the sign after the ``₹``.
+
+    5223061.50 -> ₹52,23,062 with no places and ₹52,23,061.5 with two; -0.4 -> ₹-0 with none.
+    """
+    digits = F.round(F.abs(amount.cast("decimal(38,2)")), places).cast("string")
+    whole = F.regexp_replace(F.substring_index(digits, ".", 1), _INDIAN_GROUPING, "$1,")
+    decimals = F.regexp_replace(F.regexp_extract(digits, r"\.\d+$", 0), r"\.?0*$", "")
+    return F.concat(F.when(amount < 0, F.lit("₹-")).otherwise(F.lit("₹")), whole, decimals)
+
+
 def multiplier_badge(multiplier: Column) -> Column:
     """``2.5x Vol`` for 2.50: no trailing zeros or point; empty for 0 or null."""
     m = multiplier.cast("decimal(38,2)")

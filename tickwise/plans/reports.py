@@ -13,11 +13,13 @@ from tickwise import config
 from tickwise.operators import alerts as A
 from tickwise.operators import conversion as C
 from tickwise.operators import feed as FD
+from tickwise.operators import batch_runs as BR
 from tickwise.operators import fx
 from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
 from tickwise.operators import ticks as TK
+from tickwise.functions import money
 from tickwise.sources import tables
 
 
@@ -197,6 +199,11 @@ def batch_arrival_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return M.batch_arrivals(M.topic_records(tables.trade_messages(spark, folder)))
 
 
+def batch_processing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """When each micro-batch was processed, for how long, and whether that is over a minute."""
+    return BR.processing_profile(tables.batch_runs(spark, folder))
+
+
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late records reach the broker after their event time, per symbol."""
     return M.arrival_lateness(decoded_trades(spark, folder))
@@ -274,6 +281,14 @@ def summary_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     return FD.summary_report(tables.summary_store(spark, folder))
 
 
+def chart_price_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored average price as the chart's axis and its tooltip write it."""
+    price = F.col("avg_price_inr")
+    return tables.summary_store(spark, folder).select(
+        "id", money.chart_rupee_text(price, 0).alias("axis_text"), money.chart_rupee_text(price, 2).alias("tooltip_text")
+    )
+
+
 def alert_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     return FD.alert_report(tables.alert_store(spark, folder))
 

@@ -60,12 +60,21 @@ ALERT_STORE_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# Runs of the stream job's micro-batches.
+BATCH_RUNS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "tick_feed": TICK_FEED_SCHEMA,
     "fx_documents": FX_DOCUMENTS_SCHEMA,
     "trade_messages": TRADE_MESSAGES_SCHEMA,
     "summary_store": SUMMARY_STORE_SCHEMA,
     "alert_store": ALERT_STORE_SCHEMA,
+    "batch_runs": BATCH_RUNS_SCHEMA,
 }
 
 
@@ -113,3 +122,7 @@ def summary_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_store(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "alert_store")
+
+
+def batch_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "batch_runs")
