@@ -12,6 +12,8 @@ import pytest
 from tickwise.llm import bpe, language, quality, token_counts
 from tickwise.llm.queries import ranks_path
 
+from .conftest import prose
+
 
 def by_id(df) -> dict:
     return {row["doc_id"]: row for row in df.collect()}
@@ -52,6 +54,16 @@ def test_quality_measures_equal_a_count_of_windows(corpus, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+def test_repeated_passages_fail_texts_that_pass_the_base_rules():
+    passage = prose(1, 100)
+    texts = [" ".join([prose(2, 300), passage, prose(3, 300), passage, passage, passage]), prose(4, 950) + " " + " ".join(prose(4, 950).split()[:50]), prose(5, 1000)]
+    found = quality.measure([text.encode() for text in texts], quality.QualityRules())
+    assert not found["base_failed"].any()
+    assert found["kept"].tolist() == [False, True, True]
+    words = texts[0].split()
+    assert found["repeated_fraction"][0] == pytest.approx(4 * len(passage.replace(" ", "")) / sum(map(len, words)))
+
+
 @pytest.mark.parametrize("n", [0, 1, 40])
 def test_longest_repeats_equal_brute_force(n):
     items = np.random.default_rng(n).integers(0, 3, n)

@@ -34,15 +34,16 @@ class QualityRules:
     A text fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` percent of its words in three-word windows found twice or more.
     The repetition rules look at passages of at least ``min_passage`` words found twice or
-    more: together they may cover at most ``max_repeated_fraction`` of the words, and
-    the longest may hold at most ``max_longest_fraction`` of them.
+    more: together they may hold at most ``max_repeated_fraction`` of the characters, and
+    the longest at most ``max_longest_fraction`` of them.  These limits are the ones that Gopher
+    (Rae et al., 2021) sets for repeated runs of 8 and of 10 words.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_passage: int = 8
-    max_repeated_fraction: float = 0.45
-    max_longest_fraction: float = 0.35
+    max_repeated_fraction: float = 0.12
+    max_longest_fraction: float = 0.10
 
 
 def longest_repeats(words: np.ndarray) -> np.ndarray:
@@ -96,8 +97,11 @@ def covered(lengths: np.ndarray) -> np.ndarray:
 
 
 def measure(texts: list[bytes], rules: QualityRules) -> pd.DataFrame:
-    """The measures of each UTF-8 text, in the columns of ``MEASURES``."""
-    rows, numbers, sizes = [], [], []
+    """The measures of each UTF-8 text, in the columns of ``MEASURES``.
+
+    ``repeated_fraction`` is a share of the characters in words; ``longest_repeat`` counts words.
+    """
+    rows, numbers, sizes, chars = [], [], [], []
     for text in texts:
         words = text.split()
         seen: dict[bytes, int] = {}
@@ -105,8 +109,10 @@ def measure(texts: list[bytes], rules: QualityRules) -> pd.DataFrame:
         sizes.append(len(words))
         data = np.frombuffer(b"".join(words), np.uint8)
         lines = [line for line in text.split(b"\n") if line and not line.isspace()]
-        rows.append((len(words), int(((data & 0xC0) != 0x80).sum()), int(SYMBOLS[data].sum()), len(lines) - len(set(lines))))
-    repeated = np.zeros((len(texts), 3), np.int64)
+        before = np.concatenate([[0], ((data & 0xC0) != 0x80).cumsum()])
+        chars.append(np.diff(before[np.cumsum([0, *map(len, words)])]))
+        rows.append((len(words), int(before[-1]), int(SYMBOLS[data].sum()), len(lines) - len(set(lines))))
+    repeated = np.zeros((len(texts), 4), np.int64)
     start = 0
     while start < len(texts):
         end, held = start, 0
@@ -120,18 +126,20 @@ def measure(texts: list[bytes], rules: QualityRules) -> pd.DataFrame:
             longest = longest_repeats(np.concatenate(numbers[start:end]) + base[owner])
             passages = np.where(longest >= rules.min_passage, longest, 0)
             repeated[start:end, 0] = np.bincount(owner, covered(np.where(longest >= 3, 3, 0)), end - start)
-            repeated[start:end, 1] = np.bincount(owner, covered(passages), end - start)
+            before = np.concatenate([[0], np.concatenate(chars[start:end]).cumsum()])
+            repeated[start:end, 1] = np.bincount(owner, covered(passages) * np.diff(before), end - start)
             np.maximum.at(repeated[start:end, 2], owner, longest)
+            np.maximum.at(repeated[start:end, 3], owner, before[np.arange(held) + passages] - before[:-1])
         start = end
     out = pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines"])
     out["n_repeat_words"] = repeated[:, 0]
     out["base_failed"] = (out.n_words < rules.min_words) | (
         100 * out.n_repeat_words > rules.max_repeat_percent * out.n_words
     )
-    size = np.maximum(out.n_words, 1)
+    size = np.maximum(out.word_chars, 1)
     fraction = repeated[:, 1] / size
     out["kept"] = ~out.base_failed & (fraction <= rules.max_repeated_fraction) & (
-        (repeated[:, 2] < rules.min_passage) | (repeated[:, 2] <= rules.max_longest_fraction * size)
+        repeated[:, 3] <= rules.max_longest_fraction * size
     )
     out["repeated_fraction"], out["longest_repeat"] = fraction, repeated[:, 2]
     return out
