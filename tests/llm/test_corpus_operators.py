@@ -86,6 +86,17 @@ def test_personal_data_in_known_formats_and_behind_known_words(spark, corpus, em
     assert personal_data.mask_personal_data(empty).count() == 0
 
 
+def spans_of(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [row["spans"] for row in personal_data.personal_data_report(docs).orderBy("doc_id").collect()]
+
+
+def test_a_known_value_is_found_wherever_it_occurs(spark):
+    # Made-up texts around a well-known test card number.
+    texts = ["card 4111111111111111 and 1234567812345678 4111111111111111.", "1234567812345678 (4111-1111-1111-1111)", "1234567812345678 4111111111111112"]
+    assert spans_of(spark, texts) == ["card:5:21,card:43:59", "card:18:37", ""]
+
+
 def test_url_verdicts(spark):
     urls = {
         "https://www.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),

@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers in their usual formats ar
 seeds.  The word before an identifier, with the identifier's shape, is a pattern; patterns and
 the values they announce form a graph.  In each round a pattern's confidence is the
 share of its values that are known for one kind, and patterns with high confidence make
-their other values known.
+their other values known.  A known value is personal data wherever it occurs, also where no
+word announces it or where digits next to it hide its format.
 """
 
 from __future__ import annotations
@@ -111,35 +112,46 @@ def identifiers(docs: DataFrame) -> DataFrame:
 
 
 def occurrences(found: DataFrame) -> DataFrame:
-    """One row per identifier with its pattern; ``kind`` is null where it isn't known."""
+    """One row per identifier.
+
+    ``kind`` is null where it isn't known, and ``pattern`` where no word stands before it.  ``value`` is a hash
+    that is equal for one number written with different spaces, hyphens, brackets or plus signs.
+    """
     known = found.select("doc_id", "text_hash", F.explode("base").alias("x")).select("doc_id", "text_hash", "x.*")
     free = F.filter("others", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+    # Punctuation around a word is no part of the identifier.
+    inner = F.regexp_extract("x.value", r"(?s)^[^\p{L}\p{N}@+]*+(.*[\p{L}\p{N}@])", 1)
+    start = F.col("x.start") + F.length(F.regexp_extract("x.value", r"^[^\p{L}\p{N}@+]*+", 0))
     unknown = found.select("doc_id", "text_hash", F.explode(free).alias("x")).select(
-        "doc_id", "text_hash", "x.start", F.lit(None).cast("int").alias("kind"), "x.end", "x.value", "x.cue"
+        "doc_id", "text_hash", start.alias("start"), F.lit(None).cast("int").alias("kind"), (start + F.length(inner)).alias("end"), inner.alias("value"), "x.cue"
     )
     word = F.lower(F.regexp_extract("cue", r"([\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1))
-    return known.union(unknown).withColumn("cue", word).filter("cue != ''")
+    plain = known.union(unknown).withColumns({"cue": word, "value": F.translate(F.lower("value"), " ()+-", "")})
+    pattern = F.when(F.col("cue") != "", F.xxhash64("cue"))
+    return plain.select("doc_id", "text_hash", "start", "kind", "end", F.xxhash64("value").alias("value"), pattern.alias("pattern"))
 
 
 def discover(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Spans that trusted patterns announce beyond those in a known format."""
+    """Spans of known values beyond those in a known format."""
     all_rows = settle(occurrences(found))
-    pairs = settle(all_rows.groupBy("cue", "value").agg(F.max("kind").alias("kind")))
+    known = settle(all_rows.filter("kind IS NOT NULL").groupBy("value").agg(F.max("kind").alias("kind")))
+    pairs = settle(join_counted(all_rows.filter("pattern IS NOT NULL").select("pattern", "value").distinct(), known, ["value"], "left"))
     for _ in range(bootstrap.rounds):
-        counts = pairs.groupBy("cue", "kind").agg(F.count("*").alias("n"))
-        sizes = counts.groupBy("cue").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("best"))
+        counts = pairs.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
+        sizes = counts.groupBy("pattern").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("best"))
         trusted = settle(
             sizes.filter((F.col("best.n") >= bootstrap.support) & (F.col("best.n") >= bootstrap.confidence * F.col("all")) & (F.col("best.n") < F.col("all")))
-            .select("cue", F.col("best.kind").alias("new_kind"))
+            .select("pattern", F.col("best.kind").alias("new_kind"))
         )
         learned = settle(
-            pairs.filter("kind IS NULL").join(trusted, "cue").groupBy("value").agg(F.min("new_kind").alias("new_kind"))
+            join_counted(pairs.filter("kind IS NULL"), trusted, ["pattern"], "inner").groupBy("value").agg(F.min("new_kind").alias("new_kind"))
         )
         if learned.isEmpty():
             break
-        pairs = settle(pairs.join(learned, "value", "left").select("cue", "value", F.coalesce("kind", "new_kind").alias("kind")))
-    values = pairs.filter("kind IS NOT NULL").groupBy("cue", "value").agg(F.min("kind").alias("new_kind"))
-    return all_rows.filter("kind IS NULL").join(values, ["cue", "value"]).select("doc_id", "text_hash", "start", F.col("new_kind").alias("kind"), "end")
+        known = known.union(learned)
+        pairs = settle(join_counted(pairs, learned, ["value"], "left").select("value", "pattern", F.coalesce("kind", "new_kind").alias("kind")))
+    unknown = all_rows.filter("kind IS NULL").drop("kind")
+    return join_counted(unknown, known, ["value"], "inner").select("doc_id", "text_hash", "start", "kind", "end")
 
 
 def personal_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -147,7 +159,7 @@ def personal_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataF
 
     Returns one row for each row of ``docs``: ``doc_id``, ``text_hash``, ``base`` and ``spans``.  Both are arrays of
     ``start``, ``kind`` (its place in ``KINDS``) and ``end`` in code points, end exclusive, by start and
-    kind; ``spans`` also has what the patterns found.  A null text counts as empty.
+    kind; ``spans`` also has the known values found elsewhere.  A null text counts as empty.
     """
     found = settle(identifiers(docs))
     more = (
