@@ -97,6 +97,13 @@ def test_a_known_value_is_found_wherever_it_occurs(spark):
     assert spans_of(spark, texts) == ["card:5:21,card:43:59", "card:18:37", ""]
 
 
+def test_ordinary_numbers_do_not_count_against_a_word(spark):
+    # Made-up phone numbers.
+    texts = [f"please call +1 (200) 555-010{i} today" for i in range(5)]
+    texts += ["please call 555-0199 today", "call 3 times", "call 911", "call 24 hours", "call 7 people"]
+    assert spans_of(spark, texts)[5:] == ["phone:12:20", "", "", "", ""]
+
+
 def test_url_verdicts(spark):
     urls = {
         "https://www.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),

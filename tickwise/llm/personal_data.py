@@ -111,6 +111,13 @@ def identifiers(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "text_hash", F.array_sort(base).alias("base"), "others")
 
 
+def shape(value: Column) -> Column:
+    """Runs of letters, of up to four digits and of more digits, with what separates them.  All
+    values with an @ share one shape."""
+    runs = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, r"\p{L}++", "a"), "[0-9]{5,}+", "N"), "[0-9]++", "n")
+    return F.when(value.contains("@"), "@").otherwise(runs)
+
+
 def occurrences(found: DataFrame) -> DataFrame:
     """One row per identifier.
 
@@ -127,7 +134,7 @@ def occurrences(found: DataFrame) -> DataFrame:
     )
     word = F.lower(F.regexp_extract("cue", r"([\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1))
     plain = known.union(unknown).withColumns({"cue": word, "value": F.translate(F.lower("value"), " ()+-", "")})
-    pattern = F.when(F.col("cue") != "", F.xxhash64("cue"))
+    pattern = F.when(F.col("cue") != "", F.xxhash64("cue", shape(F.col("value"))))
     return plain.select("doc_id", "text_hash", "start", "kind", "end", F.xxhash64("value").alias("value"), pattern.alias("pattern"))
 
 
