@@ -104,6 +104,14 @@ def test_ordinary_numbers_do_not_count_against_a_word(spark):
     assert spans_of(spark, texts)[5:] == ["phone:12:20", "", "", "", ""]
 
 
+def test_discovery_follows_a_chain_to_its_end(spark):
+    # Made-up phone numbers.  Each word is trusted only once the word before it has made a number known.
+    texts = ["call 555-0200"] + [f"call +1 (200) 555-010{i}" for i in range(5)]
+    for n, word in enumerate(["dial", "ring", "phone", "text", "fax"]):
+        texts += [f"{word} 555-020{n}", f"{word} 555-020{n + 1}"] + [f"{word} +1 (200) 555-010{i}" for i in range(4)]
+    assert all(spans_of(spark, texts))
+
+
 def test_url_verdicts(spark):
     urls = {
         "https://www.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),

@@ -44,7 +44,6 @@ class Bootstrap:
     """A pattern is trusted with ``support`` known values of one kind, when they are at least
     ``confidence`` of all values it announces."""
 
-    rounds: int = 3
     support: int = 3
     confidence: float = 0.8
 
@@ -139,11 +138,11 @@ def occurrences(found: DataFrame) -> DataFrame:
 
 
 def discover(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Spans of known values beyond those in a known format."""
+    """Spans of known values beyond those in a known format.  Rounds go on until one learns nothing."""
     all_rows = settle(occurrences(found))
     known = settle(all_rows.filter("kind IS NOT NULL").groupBy("value").agg(F.max("kind").alias("kind")))
     pairs = settle(join_counted(all_rows.filter("pattern IS NOT NULL").select("pattern", "value").distinct(), known, ["value"], "left"))
-    for _ in range(bootstrap.rounds):
+    while True:
         counts = pairs.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
         sizes = counts.groupBy("pattern").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("best"))
         trusted = settle(
