@@ -68,6 +68,16 @@ def test_passages_with_changed_words_are_leaks(spark, corpus, empty):
     assert decontamination.without_leaks(empty, benchmark).count() == 0
 
 
+def test_three_changed_words_of_thirteen_hide_no_passage(spark):
+    words = prose(600, 13).split()
+    texts = [" ".join("other" if i in changed else word for i, word in enumerate(words)) for changed in combinations(range(13), 3)]
+    docs = spark.createDataFrame([(i, f"{prose(601, 20)} {text} {prose(602, 20)}") for i, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, f"{prose(603, 15)} {' '.join(words)} {prose(604, 15)}")], "item_id long, text string")
+    found = decontamination.leaks(docs, benchmark).collect()
+    assert len(found) == 2 * len(texts) == 2 * 286
+    assert all(20 <= row["first_word"] < row["last_word"] <= 32 for row in found)
+
+
 def test_personal_data_in_known_formats_and_behind_known_words(spark, corpus, empty):
     # Made-up identifiers.  Five announced numbers teach that "call" stands before phone numbers.
     texts = [f"please call +1 (200) 555-010{i} today" for i in range(5)]

@@ -1,9 +1,9 @@
 """Finds benchmark passages in training documents, also when some of their words differ.
 
-Spaced seeds are fixed masks over nine neighbouring words.  A hash of a window leaves out the
+Spaced seeds are fixed masks over neighbouring words.  A hash of a window leaves out the
 words the mask ignores, so a changed word there does not hide the match.  Documents and
-benchmark meet in a join on these hashes; around every hit the words are then
-compared one by one.
+benchmark meet in a join on these hashes; in every run of 13 words around a hit the words are
+then compared one by one.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.common import join_counted, settle
 
-#: Which of nine neighbouring words each seed looks at.
-SEEDS = ((0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8))
-SPAN = 9
+#: Which neighbouring words each seed looks at.  Wherever three of 13 words are changed, one of the
+#: seeds fits between them.
+SEEDS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 2, 3, 7))
+SHORTEST_SEED = 6
 
-#: Words compared around a hit, from this many before it, and the share that must be equal.
+#: Words compared at a time, the share that must be equal, and the fewest words of a text or item
+#: that ends sooner.
 AROUND = 13
-BEFORE = 2
 EQUAL_PERCENT = 75
+LEAST_WORDS = 9
 
 
 def words(text: Column) -> Column:
@@ -30,24 +32,57 @@ def words(text: Column) -> Column:
 
 def seed_hashes(rows: DataFrame, key: str, at: str) -> DataFrame:
     """One row per seed and window of the column ``words``: ``seed_hash``, ``key`` and the window's first word ``at``."""
-    windows = F.size("words") - (SPAN - 1)
+    windows = F.size("words") - (SHORTEST_SEED - 1)
     start = F.sequence(F.lit(0), windows - 1)
 
     def hashed(n: int) -> Column:
-        return F.transform(start, lambda i: F.xxhash64(F.lit(n), *[F.get("words", i + k) for k in SEEDS[n]]))
+        fits = lambda i: i + SEEDS[n][-1] < F.size("words")
+        return F.transform(start, lambda i: F.when(fits(i), F.xxhash64(F.lit(n), *[F.get("words", i + k) for k in SEEDS[n]])))
 
     hashes = F.concat(*map(hashed, range(len(SEEDS))))
     return (
-        rows.filter(windows > 0)
+        rows.filter(F.size("words") >= LEAST_WORDS)
         .select(key, windows.alias("windows"), F.posexplode(hashes).alias("place", "seed_hash"))
+        .filter("seed_hash IS NOT NULL")
         .select("seed_hash", key, (F.col("place") % F.col("windows")).alias(at))
     )
 
 
+def equal_runs(words: str, item_words: str, at: str, item_at: str) -> Column:
+    """The runs of 13 words around a hit that are equal enough, place by place.
+
+    An array of ``first_word`` and ``last_word``, the outermost equal words in the document, and
+    ``equal_percent``.  Where the text or the item ends sooner, all words they share are one run.
+    """
+    shift = F.col(at) - F.col(item_at)
+    low, high = F.greatest(F.lit(0), -shift), F.least(F.size(item_words), F.size(words) - shift)
+    length = F.least(F.lit(AROUND), high - low)
+    begin = F.greatest(F.col(item_at) - (AROUND - SHORTEST_SEED), low)
+    last = F.least(F.col(item_at), high - length)
+    equal = lambda i: F.when(F.get(words, i + shift) == F.get(item_words, i), 1).otherwise(0)
+    # One bit for each word from the first run's begin to the last run's end.
+    bits = F.aggregate(F.sequence(begin, last + length - 1), F.lit(0).cast("long"), lambda seen, i: seen * 2 + equal(i))
+
+    def run(bits: Column, i: Column) -> Column:
+        own = F.call_function("shiftright", bits, last - i).bitwiseAND(F.call_function("shiftleft", F.lit(1), length) - 1)
+        return F.struct((i + shift).alias("start"), own.alias("own"))
+
+    def measured(x: Column) -> Column:
+        return F.struct(
+            (x["start"] + length - F.length(F.bin(x["own"]))).alias("first_word"),
+            (x["start"] + length - 1 - F.bit_count(x["own"].bitwiseAND(-x["own"]) - 1)).alias("last_word"),
+            (100 * F.bit_count(x["own"]) / length).alias("equal_percent"),
+        )
+
+    runs = F.flatten(F.transform(F.array(bits), lambda bits: F.transform(F.sequence(begin, last), lambda i: run(bits, i))))
+    enough = F.filter(runs, lambda x: (length >= LEAST_WORDS) & (100 * F.bit_count(x["own"]) >= EQUAL_PERCENT * length))
+    return F.transform(enough, measured)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents.
 
-    A hit counts when at least 75 % of the 13 words around it are equal, place by place.
+    A hit counts when at least 75 % of 13 words in a row around it are equal, place by place.
     Returns one row for each ``doc_id`` and ``item_id``: ``first_word`` and ``last_word`` of the passage in the
     document, and ``equal_percent`` of the best match.  Texts and items that are null or
     have fewer than nine words match nothing; repeated rows count once.
@@ -59,8 +94,6 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     item_words = items.select("item_id", F.col("words").alias("item_words"))
     marked = join_counted(hits, item_words, ["item_id"], "inner", F.size("item_words"))
-    begin = F.greatest(F.col("item_at") - BEFORE, F.col("item_at") - F.col("doc_at"), F.lit(0))
-    end = F.least(begin + AROUND, F.size("item_words"), F.size("words") + F.col("item_at") - F.col("doc_at"))
     by_doc = settle(
         marked.groupBy("doc_id", "item_id", "item_words").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
     )
@@ -69,15 +102,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("doc_id", "item_id", "item_words", words(F.col("text")).alias("words"), "places")
         .select("doc_id", "item_id", "item_words", "words", F.explode("places").alias("place"))
         .select("*", "place.*")
-        .withColumns({"begin": begin, "end": end})
-    )
-    shift = F.col("doc_at") - F.col("item_at")
-    equal = F.size(
-        F.filter(F.sequence(F.col("begin"), F.col("end") - 1), lambda i: F.get("words", i + shift) == F.get("item_words", i))
     )
     return (
-        compared.select("doc_id", "item_id", (F.col("begin") + shift).alias("first_word"), (F.col("end") - 1 + shift).alias("last_word"), (100 * equal / (F.col("end") - F.col("begin"))).alias("equal_percent"))
-        .filter(F.col("equal_percent") >= EQUAL_PERCENT)
+        compared.select("doc_id", "item_id", F.explode(equal_runs("words", "item_words", "doc_at", "item_at")).alias("run"))
+        .select("doc_id", "item_id", "run.*")
         .groupBy("doc_id", "item_id")
         .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("equal_percent").alias("equal_percent"))
     )
