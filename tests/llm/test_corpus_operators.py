@@ -78,6 +78,17 @@ def test_three_changed_words_of_thirteen_hide_no_passage(spark):
     assert all(20 <= row["first_word"] < row["last_word"] <= 32 for row in found)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up sentences.
+    texts = ["So: what is two plus two? Four.", "what is two", "前の文。日本で一番高い山は富士山ですか。次の文", "ก่อน ภูเขาที่สูงที่สุดในโลก หลัง", None]
+    items = ["What is two plus two", "日本で一番高い山は富士山ですか", "ภูเขาที่สูงที่สุดในโลก", "", "富士山"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]): (row["first_word"], row["last_word"]) for row in decontamination.leaks(docs, benchmark).collect()}
+    assert found.keys() == {(0, 0), (2, 1), (3, 2), (2, 4)}
+    assert found[0, 0] == (1, 5)
+
+
 def test_personal_data_in_known_formats_and_behind_known_words(spark, corpus, empty):
     # Made-up identifiers.  Five announced numbers teach that "call" stands before phone numbers.
     texts = [f"please call +1 (200) 555-010{i} today" for i in range(5)]

@@ -8,6 +8,8 @@ then compared one by one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,14 @@ AROUND = 13
 EQUAL_PERCENT = 75
 LEAST_WORDS = 9
 
+#: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters, which are written without spaces.
+UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+WORD = rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]++|[\p{{L}}\p{{N}}&&[{UNSPACED}]]\p{{M}}*+"
+
 
 def words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    """Lower-cased runs of letters and digits; in scripts without spaces, each character."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def seed_hashes(rows: DataFrame, key: str, at: str) -> DataFrame:
@@ -79,13 +85,32 @@ def equal_runs(words: str, item_words: str, at: str, item_at: str) -> Column:
     return F.transform(enough, measured)
 
 
+def short_leaks(split: DataFrame, items: DataFrame) -> DataFrame:
+    """Items too short for seeds, where a document has all their words in a row."""
+    short = items.filter(F.size("words").between(1, LEAST_WORDS - 1)).withColumn("length", F.size("words"))
+    lengths = sorted(row["length"] for row in short.select("length").distinct().collect())
+
+    def hashed(length: int) -> Column:
+        at = lambda i: F.struct(F.xxhash64(F.lit(length), *[F.get("words", i + k) for k in range(length)]).alias("all_words"), i.alias("first_word"), (i + length - 1).alias("last_word"))
+        none = F.array().cast("array<struct<all_words:bigint,first_word:int,last_word:int>>")
+        return F.when(F.size("words") >= length, F.transform(F.sequence(F.lit(0), F.size("words") - length), at)).otherwise(none)
+
+    def one(length: int) -> DataFrame:
+        whole = F.xxhash64(F.lit(length), *[F.get("words", F.lit(k)) for k in range(length)])
+        wanted = settle(short.filter(F.col("length") == length).select("item_id", whole.alias("all_words")))
+        runs = split.select("doc_id", F.explode(hashed(length)).alias("run")).select("doc_id", "run.*")
+        return join_counted(runs, wanted, ["all_words"], "inner").select("doc_id", "item_id", "first_word", "last_word", F.lit(100.0).alias("equal_percent"))
+
+    return reduce(DataFrame.union, map(one, lengths)) if lengths else None
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents.
 
     A hit counts when at least 75 % of 13 words in a row around it are equal, place by place.
     Returns one row for each ``doc_id`` and ``item_id``: ``first_word`` and ``last_word`` of the passage in the
-    document, and ``equal_percent`` of the best match.  Texts and items that are null or
-    have fewer than nine words match nothing; repeated rows count once.
+    document, and ``equal_percent`` of the best match.  Items with fewer than nine words match only
+    where all their words are equal.  Null texts and items match nothing; repeated rows count once.
     """
     items = settle(benchmark.select("item_id", words(F.col("text")).alias("words")).distinct())
     seeds = settle(seed_hashes(items, "item_id", "item_at").distinct())
@@ -103,9 +128,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("doc_id", "item_id", "item_words", "words", F.explode("places").alias("place"))
         .select("*", "place.*")
     )
+    found = compared.select("doc_id", "item_id", F.explode(equal_runs("words", "item_words", "doc_at", "item_at")).alias("run")).select("doc_id", "item_id", "run.*")
+    short = short_leaks(split, items)
     return (
-        compared.select("doc_id", "item_id", F.explode(equal_runs("words", "item_words", "doc_at", "item_at")).alias("run"))
-        .select("doc_id", "item_id", "run.*")
+        (found if short is None else found.union(short))
         .groupBy("doc_id", "item_id")
         .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("equal_percent").alias("equal_percent"))
     )
