@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -89,6 +89,18 @@ def join_counted(large: DataFrame, small: DataFrame, on: list[str], how: str, it
     return large.join(F.broadcast(small) if size <= BROADCAST_NUMBERS else small, on, how)
 
 
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``place``, each one's number from 0 within its ``group`` (never null) in the given order, and
+    ``size``, the rows of the group.  Sorted by range, so that a large group spreads over many tasks."""
+    ordered = settle(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)).withColumn("row", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("part", F.shiftright("row", 33))
+    parts = ordered.groupBy(group, "part").agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
+    whole = Window.partitionBy(group)
+    before = F.sum("n").over(whole.orderBy("part")) - F.col("n")
+    starts = settle(parts.select(group, "part", (before - F.col("first_row")).alias("shift"), F.sum("n").over(whole).alias("size")))
+    return join_counted(ordered, starts, [group, "part"], "inner").withColumn("place", F.col("row") + F.col("shift")).drop("row", "part", "shift")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected links (``a``, ``b``).
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, decontamination, language, near_duplicates, personal_data, quality, repeated_text, token_counts, url_filter
-from tickwise.llm.common import read_table
+from tickwise.llm import bpe, decontamination, embedding_duplicates, language, manifest, near_duplicates, personal_data, phrases, quality, repeated_text, token_counts, url_filter
+from tickwise.llm.common import lower_ascii, read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -51,3 +52,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data.personal_data_report(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return embedding_duplicates.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.top_phrases(read_table(spark, folder, "documents"))
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest, checked against a copy in which every third text lost its capitals."""
+    docs = read_table(spark, folder, "documents")
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    return manifest.verify(docs, F.when(chosen, lower_ascii(F.col("text"))).otherwise(F.col("text")))
