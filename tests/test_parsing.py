@@ -37,6 +37,13 @@ FRAMES = [
     (19, '{"E":1,"s":" BTCUSDT ","p":"-1.5","q":"0","note":"' + "x" * 5000 + '"}',
      (" BTCUSDT ", "-1.5", "0", 1), None),
     (20, '{"E":1,"s":"ＢＴＣUSDT","p":"1","q":"1"}', ("ＢＴＣUSDT", "1", "1", 1), None),
+    (21, '{"x":' + '{"E":2,"p":"9","x":' * 9 + "[]" + "}" * 9 + ',"s":"A","p":1.10,"q":"1","E":1}', ("A", "1.10", "1", 1), None),
+    (22, '{"n":"a:{","s":"A","p":"1","q":"}]","E":1,"z":"}"}', ("A", "1", "}]", 1), "bad_number"),
+    (23, '{"\\u0073":"A","\\u0070":1.50,"n":{"q":7.0},"q":-2.00,"m":[{"q":1}],"E":1}', ("A", "1.50", "-2.00", 1), None),
+    (24, '{"s":"A","p":"1","q":"1","E":1} {"s":"B"}', (None, None, None, None), "not_object"),
+    (25, '{"s":"A","p":"1","q":"1","E":1}] {"s":"B"}', (None, None, None, None), "not_object"),
+    (26, "{'s':'A','p':'1','q':'1','E':1}", (None, None, None, None), "not_object"),
+    (27, '{"s":"A","p":NaN,"q":"q: NaN,","E":12345678901234567890}', ("A", "NaN", "q: NaN,", None), "bad_number"),
 ]
 
 
@@ -60,13 +67,13 @@ def test_reject_reasons_take_the_first_failing_rule(spark):
 def test_whole_row_copies_count_once(spark):
     rows = FRAMES[:3] + FRAMES[:1]
     counts = TK.reject_counts(_frames(spark, FRAMES + FRAMES[3:5])).collect()
-    assert {r.reason: r.frames for r in counts}["not_object"] == 5
+    assert {r.reason: r.frames for r in counts}["not_object"] == 8
     assert TK.tick_fields(_frames(spark, rows)).count() == 3
 
 
 def test_normalized_trade_at_a_fixed_rate(spark):
     trades = {r.landing_offset: r for r in TK.normalize_at_rate(_frames(spark, FRAMES), 80.0).collect()}
-    assert set(trades) == {1, 2, 3, 19, 20}
+    assert set(trades) == {1, 2, 3, 19, 20, 21, 23}
     t = trades[1]
     assert (t.symbol, t.price_inr, t.quantity, t.volume_inr) == ("btcinr", 60000.0 * 80.0, 0.5, (60000.0 * 0.5) * 80.0)
     assert trades[3].symbol == "inrtry"
@@ -93,6 +100,8 @@ RECORDS = [
     (7, None, (None, None, None, None, None)),
     (8, b'{"symbol":"BTC INR","extra":{"a":[1,2]},"price_inr":1e400,"volume_inr":2,"timestamp":1704067201999}',
      ("BTC INR", float("inf"), None, 2.0, 1704067201999)),
+    (9, b'{"note":"{","symbol":"a:{b}","price_inr":1,"quantity":"NaN","x":{"timestamp":7},"volume_inr":2,"timestamp":1e3}',
+     ("a:{b}", 1.0, None, 2.0, None)),
 ]
 
 
@@ -122,7 +131,7 @@ def test_message_reject_reasons(spark):
         "msg_offset bigint, topic string, topic_partition int, broker_time timestamp, batch_id bigint, value binary",
     )
     got = {r.reason: r.records for r in M.reject_counts(df).collect()}
-    assert got == {"not_object": 4, "null_time": 1, "null_symbol": 1, "non_finite": 1}
+    assert got == {"not_object": 4, "null_time": 2, "null_symbol": 1, "non_finite": 1}
 
 
 def test_topic_filter_and_offset_copies(spark):

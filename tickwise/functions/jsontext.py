@@ -1,10 +1,8 @@
 """Reading JSON text with column expressions.
 
-Spark's ``from_json`` is lenient: it renders a number into a string field, and
-re-formats numbers (``1.10`` becomes ``1.1``).  Feeds here need to know the
-JSON type of a value and, for numbers, the text exactly as sent.  So each field
-is read twice: ``from_json`` supplies string contents (with escapes resolved),
-and the raw token after the key tells the JSON type and the literal number text.
+Feeds here need the JSON type of a value, not only its text: a quoted number is not a number.
+``from_json`` with variant fields keeps the type, reads only the wanted keys of the outer object
+and passes over all others, however deep they are.
 """
 
 from __future__ import annotations
@@ -12,77 +10,95 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One JSON value as it appears in text: a string, a bracket that opens an
-# object or array, or a bare word (number, true, false, null, NaN, Infinity).
-_VALUE_TOKEN = r'("(?:[^"\\]|\\.)*"|[{\[]|[^\s,}\]]+)'
+# A decimal number written inside a string, e.g. "62560.99000000" or " 1e-3".
+DECIMAL_TEXT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# An object without objects inside, as the value of a key or in an array.
-_INNER_OBJECT = r'([:,\[])\s*\{(?:[^{}"]|"(?:[^"\\]|\\.)*+")*+\}'
+# A JSON string, a bracket, or a bare word (number, true, false, null, NaN, Infinity).
+_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]]|[^\s"{}\[\]:,]++'
 
-# Levels of objects inside the outer one that are told from its own keys.
-_MAX_DEPTH = 6
+_STRICT = {"allowSingleQuotes": "false"}
 
-# JSON number grammar.
-NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Non-finite literals that lenient JSON readers accept as numbers.
-NON_FINITE_LITERALS = ("NaN", "Infinity", "-Infinity")
+def read_object(text: Column, keys: tuple[str, ...] = ()) -> Column:
+    """The values of ``keys`` as a struct of variants, or null when the text is not one JSON object.
 
-# JSON integer grammar.
-INTEGER_PATTERN = r"^-?(0|[1-9][0-9]*)$"
+    A missing key has no value.  Of a repeated key the last one counts.  Bare NaN and Infinity are numbers.
+    """
+    # Parsers stop at the end of the first value.  The hash behind the text is only found
+    # when nothing but the object stands before it.
+    end = F.xxhash64(text)
+    fields = ", ".join([*(f"`{key}` variant" for key in keys), "`\u0001end` bigint"])
+    whole = F.concat(F.lit("["), text, F.lit(',{"\\u0001end":'), end.cast("string"), F.lit("}]"))
+    return F.aggregate(
+        F.array(F.from_json(whole, f"array<struct<{fields}>>", _STRICT)),
+        F.lit(None).cast(f"struct<{fields}>"),
+        lambda _, items: F.when((F.size(items) == 2) & (F.get(items, F.lit(1))["\u0001end"] == end), F.get(items, F.lit(0))),
+    )
 
-# A decimal number written inside a string, e.g. "62560.99000000" or " 1e-3".
-DECIMAL_TEXT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object."""
+    return read_object(text).isNotNull()
 
 
-def key_matches(text: Column, keys: tuple[str, ...]) -> Column:
-    """Every ``"key": value`` match of any of ``keys`` in one left-to-right
-    pass over the text, as an array of the matched text."""
-    for key in keys:
-        if not key.replace("_", "").isalnum():
-            raise ValueError(f"unsupported key {key!r}")
-    pattern = '"(' + "|".join(keys) + r')"\s*:\s*' + _VALUE_TOKEN
-    return F.regexp_extract_all(top_level(text), F.lit(pattern), 0)
+def kind(value: Column) -> Column:
+    """The type of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID (null), OBJECT<...> or
+    ARRAY<...>; null when there is no value."""
+    return F.schema_of_variant(value)
 
 
-def top_level(text: Column) -> Column:
-    """The text with each object inside the outer one cut down to a bracket, so that only
-    the outer object's keys are left.  Texts without inner objects stay as they are."""
-    body = F.substring(text, F.instr(text, "{") + 1, F.length(text))
-    flat = body
-    for _ in range(_MAX_DEPTH):
-        flat = F.regexp_replace(flat, _INNER_OBJECT, "$1[")
-    return F.when(body.contains("{"), flat).otherwise(text)
+def is_number(kind: Column) -> Column:
+    return F.coalesce(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), F.lit(False))
 
 
-def token_of(matches: Column, key: str) -> Column:
-    """Raw value text of the first match of ``key`` in ``key_matches`` output,
-    or null when the key is absent."""
-    prefix = f'"{key}"'
-    first = F.try_element_at(F.filter(matches, lambda m: m.startswith(prefix)), F.lit(1))
-    token = F.regexp_extract(first, rf'^"{key}"\s*:\s*' + _VALUE_TOKEN, 1)
-    return F.when(token != "", token)
+def is_missing(kind: Column) -> Column:
+    """True when the key is absent or holds JSON null."""
+    return F.coalesce(kind == "VOID", F.lit(True))
 
 
-def token_is_string(token: Column) -> Column:
-    return token.startswith('"')
+def string_value(value: Column, kind: Column) -> Column:
+    """The content of a JSON string, else null."""
+    return F.when(kind == "STRING", value.try_cast("string"))
 
 
-def token_is_null(token: Column) -> Column:
-    """True when the key is absent or holds JSON null."""
-    return token.isNull() | (token == "null")
+def integer_value(value: Column, kind: Column) -> Column:
+    """A JSON integer that fits a bigint, else null."""
+    return F.when(kind == "BIGINT", value.try_cast("bigint"))
 
 
-def token_is_number(token: Column, allow_non_finite: bool = False) -> Column:
-    is_number = token.rlike(NUMBER_PATTERN)
-    if allow_non_finite:
-        is_number = is_number | token.isin(*NON_FINITE_LITERALS)
-    return F.coalesce(is_number, F.lit(False))
+def number_value(value: Column, kind: Column) -> Column:
+    """A JSON number as a double, else null."""
+    return F.when(is_number(kind), value.try_cast("double"))
 
 
-def token_integer(token: Column) -> Column:
-    """The token as a bigint when it is a JSON integer that fits, else null."""
-    return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("bigint"))
+def number_or_decimal_text(value: Column, kind: Column) -> Column:
+    """Double value of a JSON number, or of a string holding a decimal number."""
+    return F.coalesce(number_value(value, kind), decimal_text_value(string_value(value, kind)))
+
+
+def number_as_written(text: Column, key: str) -> Column:
+    """The text of the number that the outer object of a valid JSON text holds under ``key``.
+
+    Parsers drop trailing zeros; this walks over the tokens and keeps them.  It is slow next to a
+    parser, so call it only for the rows that need it.
+    """
+    none = F.lit(None).cast("string")
+
+    def content(token: Column) -> Column:
+        read = F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), F.lit(0))
+        return F.when(token.contains("\\"), read).otherwise(F.substring(token, F.lit(2), F.length(token) - 2))
+
+    def step(seen: Column, token: Column) -> Column:
+        depth = seen["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        outer = (depth == 1) & (seen["depth"] == 1)
+        return F.struct(
+            depth.alias("depth"),
+            F.when(outer & token.startswith('"'), content(token)).otherwise(seen["name"]).alias("name"),
+            F.when(outer & ~token.startswith('"') & (seen["name"] == key), token).otherwise(seen["found"]).alias("found"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), none.alias("name"), none.alias("found"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), start, step)["found"]
 
 
 def finite(x: Column) -> Column:
@@ -95,27 +111,6 @@ def decimal_text_value(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.trim(text).try_cast("double"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object.
-
-    Bare NaN and Infinity values are accepted as numbers; they are swapped for
-    0 only for this structural check.
-    """
-    lenient = text.contains("NaN") | text.contains("Infinity")
-    probe = F.when(lenient, F.regexp_replace(text, r":\s*-?(NaN|Infinity)(?=\s*[,}\]])", ":0")).otherwise(text)
-    # As the only item of an array, so that anything after the object makes it invalid.
-    alone = F.json_array_length(F.concat(F.lit("["), probe, F.lit("]"))) == 1
-    return F.coalesce(alone & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
-
-
-def number_or_decimal_text(token: Column, content: Column) -> Column:
-    """Double value of a JSON number, or of a string holding a decimal number."""
-    return (
-        F.when(token_is_number(token, allow_non_finite=True), token.try_cast("double"))
-        .when(token_is_string(token), decimal_text_value(content))
-    )
-
-
 def parse_once(expr: Column) -> Column:
     """Mark an expensive parse so the optimizer evaluates it once per row.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise import config
-from tickwise.functions.timefmt import ms_to_instant, ms_to_whole_second, seconds_between, utc_date
+from tickwise.functions.timefmt import MAX_EPOCH_MS, MIN_EPOCH_MS, ms_to_instant, ms_to_whole_second, seconds_between, utc_date
 from tickwise.operators import fx
 from tickwise.operators.ticks import good_frames, subscribed, trade_symbol
 
@@ -20,7 +20,9 @@ def priced_ticks(parsed: DataFrame, rates: DataFrame, fallback: float = config.F
     """Good distinct frames with event_time and the rate in force at it:
     fx_rate, rate_fetch_id (null on the fallback) and rate_valid_from."""
     good = good_frames(parsed).withColumn("event_time", ms_to_instant(F.col("E")))
-    return fx.asof_rates(good, rates, "event_time", fallback, cached)
+    # Times that no timestamp can hold are still before or after every rate.
+    time_us = F.least(F.greatest(F.col("E"), F.lit(MIN_EPOCH_MS)), F.lit(MAX_EPOCH_MS)) * 1000
+    return fx.asof_rates(good, rates, "event_time", fallback, cached, time_us)
 
 
 def trades_from_priced(priced: DataFrame) -> DataFrame:

@@ -185,11 +185,13 @@ def rate_jumps(rates: DataFrame, max_change: float = 0.02) -> DataFrame:
 
 
 def asof_rates(events: DataFrame, rates: DataFrame, time_col: str = "event_time",
-               fallback: float = config.FX_FALLBACK_RATE, cached: list[DataFrame] | None = None) -> DataFrame:
+               fallback: float = config.FX_FALLBACK_RATE, cached: list[DataFrame] | None = None,
+               time_us: F.Column | None = None) -> DataFrame:
     """Give each event the rate of the timeline row with
     valid_from <= time < valid_to (or open valid_to); the fallback otherwise.
 
-    Adds fx_rate, rate_fetch_id and rate_valid_from; keeps the row count.
+    Adds fx_rate, rate_fetch_id and rate_valid_from; keeps the row count.  ``time_us`` gives the time in
+    microseconds where ``time_col`` can't hold it.
 
     Plan: each interval is exploded into the hour buckets it covers (an hour
     holds at most two intervals, as accepted rates are more than a TTL apart
@@ -217,7 +219,7 @@ def asof_rates(events: DataFrame, rates: DataFrame, time_col: str = "event_time"
         cached,
     )
     last = buckets.agg(F.max("last_bucket")).first()[0]
-    us = F.unix_micros(F.col(time_col))
+    us = F.unix_micros(F.col(time_col)) if time_us is None else time_us
     if last is None:
         return events.select(
             "*",

@@ -27,37 +27,28 @@ def topic_records(messages: DataFrame, topic: str = config.TRADE_TOPIC) -> DataF
     return messages.where(F.col("topic") == topic).dropDuplicates(["msg_offset"])
 
 
+def topic_trades(messages: DataFrame, wanted: F.Column | None = None, topic: str = config.TRADE_TOPIC) -> DataFrame:
+    """Decoded trades of one topic, one per distinct msg_offset, that meet the condition ``wanted``.
+
+    Records captured twice are equal, so decoding and filtering come first and only the few
+    columns of wanted trades are shuffled.
+    """
+    trades = decode(messages.where(F.col("topic") == topic))
+    return (trades if wanted is None else trades.where(wanted)).dropDuplicates(["msg_offset"])
+
+
 def decode_values(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """The five trade fields decoded from the ``value`` bytes, plus
     ``is_object``, next to the ``keep`` columns.
-
-    The value is read once into tokens; typing happens in a second stage.
     """
     text = F.col("value").cast("string")
-    scanned = records.select(
-        *keep,
-        J.parse_once(F.coalesce(F.is_valid_utf8(text), F.lit(False)) & J.is_json_object(text)).alias("is_object"),
-        J.parse_once(F.from_json(text, "symbol string")).alias("str"),
-        J.parse_once(J.key_matches(text, TRADE_FIELDS)).alias("matches"),
-    )
-    read = scanned.select(
-        *keep, "is_object", "str",
-        *[J.parse_once(J.token_of(F.col("matches"), k)).alias(f"tok_{k}") for k in TRADE_FIELDS],
-    )
-    tok = {k: F.col(f"tok_{k}") for k in TRADE_FIELDS}
-    is_object = F.col("is_object")
-
-    def number(k: str) -> F.Column:
-        return F.when(is_object & J.token_is_number(tok[k], allow_non_finite=True), tok[k].try_cast("double"))
-
+    scanned = records.select(*keep, J.parse_once(F.when(F.is_valid_utf8(text), J.read_object(text, TRADE_FIELDS))).alias("trade"))
+    read = scanned.select(*keep, "trade", *[J.parse_once(J.kind(F.col("trade")[k])).alias(f"kind_{k}") for k in TRADE_FIELDS])
+    readers = {"symbol": J.string_value, "timestamp": J.integer_value}
     return read.select(
         *keep,
-        F.when(is_object & J.token_is_string(tok["symbol"]), F.col("str.symbol")).alias("symbol"),
-        number("price_inr").alias("price_inr"),
-        number("quantity").alias("quantity"),
-        number("volume_inr").alias("volume_inr"),
-        F.when(is_object, J.token_integer(tok["timestamp"])).alias("timestamp"),
-        "is_object",
+        *[readers.get(k, J.number_value)(F.col("trade")[k], F.col(f"kind_{k}")).alias(k) for k in TRADE_FIELDS],
+        F.col("trade").isNotNull().alias("is_object"),
     )
 
 
@@ -84,11 +75,13 @@ def reject_reason(symbol_limit: int = config.SYMBOL_MAX_LENGTH) -> F.Column:
     )
 
 
-def reject_counts(records: DataFrame) -> DataFrame:
-    decoded = decode_with_flag(records, keep=("msg_offset",))
+def reject_counts(messages: DataFrame, topic: str = config.TRADE_TOPIC) -> DataFrame:
+    """Distinct records of one topic per first failing reason."""
+    decoded = decode_with_flag(messages.where(F.col("topic") == topic), keep=("msg_offset",))
     return (
-        decoded.select(reject_reason().alias("reason"))
+        decoded.select("msg_offset", reject_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
+        .dropDuplicates(["msg_offset"])
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("records"))
     )

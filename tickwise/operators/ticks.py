@@ -25,9 +25,6 @@ from tickwise.functions.timefmt import ms_to_instant, utc_date
 # Reasons a frame cannot become a trade, in the order they are tested.
 REJECT_REASONS = ("not_object", "missing_field", "bad_symbol", "bad_number", "bad_time")
 
-_STRING_FIELDS = "s string, p string, q string"
-
-
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Parse every frame; one output row per input row.
 
@@ -35,50 +32,34 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     p_value, q_value (finite doubles or null), E, t (bigints or null) and
     reason (null for a good frame).
 
-    The parse runs in stages: the payload is read once into tokens and string
-    contents, and later stages only look at those.  Catalyst keeps the stages
-    apart because their expensive columns are referenced more than once, and
-    filters are not copied into the first stage (see ``parse_once``).
+    The payload is parsed once; later stages only look at the values read.  Filters are not
+    copied into the parse (see ``parse_once``).
     """
-    text = F.col("payload")
     keys = ("s", "p", "q", "E", "t")
-    scanned = frames.select(
-        "landing_offset",
-        "received_at",
-        J.parse_once(J.is_json_object(text)).alias("is_object"),
-        J.parse_once(F.from_json(text, _STRING_FIELDS)).alias("str"),
-        J.parse_once(J.key_matches(text, keys)).alias("matches"),
-    )
-    read = scanned.select(
-        "landing_offset", "received_at", "is_object", "str",
-        *[J.parse_once(J.token_of(F.col("matches"), k)).alias(f"tok_{k}") for k in keys],
-    )
-    tok = {k: F.col(f"tok_{k}") for k in keys}
-    strings = F.col("str")
-    is_object = F.col("is_object")
+    scanned = frames.select("landing_offset", "received_at", "payload", J.parse_once(J.read_object(F.col("payload"), keys)).alias("tick"))
+    read = scanned.select("*", *[J.parse_once(J.kind(F.col("tick")[k])).alias(f"kind_{k}") for k in keys])
+    value = {k: F.col("tick")[k] for k in keys}
+    kind = {k: F.col(f"kind_{k}") for k in keys}
+    is_object = F.col("tick").isNotNull()
 
     def field_text(k: str) -> Column:
-        return (
-            F.when(J.token_is_string(tok[k]), strings[k])
-            .when(J.token_is_number(tok[k], allow_non_finite=True), tok[k])
-        )
+        return F.when(J.is_number(kind[k]), J.number_as_written(F.col("payload"), k)).otherwise(J.string_value(value[k], kind[k]))
 
     missing = F.lit(False)
     for k in ("s", "p", "q", "E"):
-        missing = missing | J.token_is_null(tok[k])
+        missing = missing | J.is_missing(kind[k])
     typed = read.select(
         "landing_offset",
         "received_at",
-        "is_object",
-        F.when(is_object & J.token_is_string(tok["s"]), strings["s"]).alias("s"),
-        F.when(is_object, field_text("p")).alias("p"),
-        F.when(is_object, field_text("q")).alias("q"),
-        F.when(is_object, J.number_or_decimal_text(tok["p"], strings["p"])).alias("p_number"),
-        F.when(is_object, J.number_or_decimal_text(tok["q"], strings["q"])).alias("q_number"),
-        F.when(is_object, J.token_integer(tok["E"])).alias("E"),
-        F.when(is_object, J.token_integer(tok["t"])).alias("t"),
+        is_object.alias("is_object"),
+        J.string_value(value["s"], kind["s"]).alias("s"),
+        field_text("p").alias("p"),
+        field_text("q").alias("q"),
+        J.number_or_decimal_text(value["p"], kind["p"]).alias("p_number"),
+        J.number_or_decimal_text(value["q"], kind["q"]).alias("q_number"),
+        J.integer_value(value["E"], kind["E"]).alias("E"),
+        J.integer_value(value["t"], kind["t"]).alias("t"),
         (is_object & missing).alias("missing"),
-        (is_object & J.token_is_string(tok["s"])).alias("s_is_string"),
     )
     finite = typed.select(
         "*", J.finite(F.col("p_number")).alias("p_value"), J.finite(F.col("q_number")).alias("q_value")
@@ -86,7 +67,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("is_object"), F.lit("not_object"))
         .when(F.col("missing"), F.lit("missing_field"))
-        .when(~F.col("s_is_string"), F.lit("bad_symbol"))
+        .when(F.col("s").isNull(), F.lit("bad_symbol"))
         .when(F.col("p_value").isNull() | F.col("q_value").isNull(), F.lit("bad_number"))
         .when(F.col("E").isNull(), F.lit("bad_time"))
     )
@@ -154,7 +135,7 @@ def to_trades(good: DataFrame, rate: Column) -> DataFrame:
 
 def normalize_at_rate(frames: DataFrame, rate: float = config.FX_FALLBACK_RATE) -> DataFrame:
     """Rupee trades of every good frame, any pair, at one fixed rate."""
-    good = good_frames(one_per_offset(parse_frames(frames)))
+    good = one_per_offset(good_frames(parse_frames(frames)))
     return to_trades(good, F.lit(float(rate)))
 
 

@@ -6,7 +6,7 @@ Each function reads what it needs from ``folder`` (the folder holding the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import config
@@ -32,18 +32,24 @@ def parsed_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return TK.one_per_offset(TK.parse_frames(tables.tick_feed(spark, folder)))
 
 
+def good_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct landed frames that can become trades.  Copies are equal, so others are dropped before the shuffle."""
+    return TK.one_per_offset(TK.good_frames(TK.parse_frames(tables.tick_feed(spark, folder))))
+
+
 def rate_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return fx.timeline(tables.fx_documents(spark, folder))
 
 
 def subscribed_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Trades of the subscribed pairs at the rate in force, with rate lineage."""
-    return C.subscribed_trades(parsed_ticks(spark, folder), rate_timeline(spark, folder))
+    wanted = TK.good_frames(TK.subscribed(TK.parse_frames(tables.tick_feed(spark, folder))))
+    return C.subscribed_trades(TK.one_per_offset(wanted), rate_timeline(spark, folder))
 
 
-def decoded_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded trades of the trade topic, one per distinct record."""
-    return M.decode(M.topic_records(tables.trade_messages(spark, folder)))
+def decoded_trades(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
+    """Decoded trades of the trade topic that are ``wanted``, one per distinct record."""
+    return M.topic_trades(tables.trade_messages(spark, folder), wanted)
 
 
 # ---------------------------------------------------------------------------
@@ -106,7 +112,7 @@ def fx_rate_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def fx_asof_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every good tick (any pair) with the rate in force at its event time."""
-    priced = C.priced_ticks(parsed_ticks(spark, folder), rate_timeline(spark, folder))
+    priced = C.priced_ticks(good_ticks(spark, folder), rate_timeline(spark, folder))
     return priced.select("landing_offset", "event_time", "fx_rate", "rate_fetch_id")
 
 
@@ -151,7 +157,7 @@ def decode_trade_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def large_trade_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded trades above the alert threshold, with their multiplier."""
-    return A.large_trades(decoded_trades(spark, folder), config.ALERT_THRESHOLD)
+    return A.large_trades(decoded_trades(spark, folder, A.is_large(F.col("volume_inr"))), config.ALERT_THRESHOLD)
 
 
 def batch_symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +192,7 @@ def sliding_window_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """Captured records that decode to unusable trades, by first reason."""
-    return M.reject_counts(M.topic_records(tables.trade_messages(spark, folder)))
+    return M.reject_counts(tables.trade_messages(spark, folder))
 
 
 def trade_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
