@@ -62,10 +62,10 @@ def summary_refusal(limit: int = config.SYMBOL_MAX_LENGTH) -> F.Column:
     )
 
 
-def conform_alerts(alerts: DataFrame) -> DataFrame:
-    """Alerts the stored table accepts, in the stored types."""
+def conform_alerts(alerts: DataFrame, keys: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+    """Alerts the stored table accepts, in the stored types, behind their ``keys``."""
     return alerts.where(alert_refusal().isNull()).select(
-        "msg_offset", "symbol", "alert_timestamp",
+        *keys, "symbol", "alert_timestamp",
         _money("trade_price_inr").alias("trade_price_inr"),
         _money("trade_volume_inr").alias("trade_volume_inr"),
         F.col("volume_multiplier").try_cast(config.MULTIPLIER_TYPE).alias("volume_multiplier"),
@@ -94,19 +94,19 @@ def refused_rows(alerts: DataFrame, summaries: DataFrame) -> DataFrame:
     return a.unionByName(s).where(F.col("reason").isNotNull())
 
 
-def with_insert_defaults(conformed_alerts: DataFrame) -> DataFrame:
-    """Columns the database fills on insert.
+def insert_defaults() -> dict[str, F.Column]:
+    """Columns the database fills when an alert is inserted.
 
     id: the capture offset, unique per alert and the same on every rerun
     whatever the partitioning; created_at: the write time of this job;
     is_acknowledged: false.
     """
-    return conformed_alerts.select(
-        "msg_offset",
-        F.col("msg_offset").alias("id"),
-        F.lit(False).alias("is_acknowledged"),
-        F.current_timestamp().alias("created_at"),
-    )
+    return {"id": F.col("msg_offset"), "is_acknowledged": F.lit(False), "created_at": F.current_timestamp()}
+
+
+def with_insert_defaults(conformed_alerts: DataFrame) -> DataFrame:
+    """Each alert's ``msg_offset`` and the columns that the database fills."""
+    return conformed_alerts.select("msg_offset", *[value.alias(name) for name, value in insert_defaults().items()])
 
 
 def summary_row_ids(conformed_summaries: DataFrame) -> F.Column:

@@ -89,9 +89,7 @@ def process_trade_batches(spark: SparkSession, folder: str, out: str | None = No
         alerts = A.large_trades(trades)
         stored = ST.conform_summaries(summaries)
         stored.withColumn("id", ST.summary_row_ids(stored)).write.mode("overwrite").parquet(f"{out}/summaries")
-        conformed_alerts = ST.conform_alerts(alerts)
-        conformed_alerts.join(ST.with_insert_defaults(conformed_alerts), "msg_offset").write.mode(
-            "overwrite").parquet(f"{out}/alerts")
+        ST.conform_alerts(alerts).withColumns(ST.insert_defaults()).write.mode("overwrite").parquet(f"{out}/alerts")
         ST.refused_rows(alerts, summaries).write.mode("overwrite").parquet(f"{out}/rejects")
     finally:
         trades.unpersist()

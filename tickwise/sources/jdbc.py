@@ -24,21 +24,52 @@ def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str],
      .jdbc(url, table, properties=properties))
 
 
-def delete_then_append(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_id: int) -> None:
-    """Replay-safe append of one micro-batch: rows of ``batch_id`` already in
-    the table are removed first (the table needs a ``batch_id`` column).
-    Readers may briefly see the batch missing."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url, properties.get("user"), properties.get("password"))
+def add_staged(connection, staged: str, table: str, columns: list[str], key: str) -> None:
+    """Moves the staged rows of the micro-batch ``key`` into ``table`` and notes the key in ``deliveries``, in one
+    transaction.  Rows of a key that is noted already are dropped.
+
+    ``deliveries`` needs a primary key over ``table_name`` and ``batch_key``, so that of two runs that deliver
+    the same micro-batch at once one fails.
+    """
+    names = ", ".join(columns)
+    connection.setAutoCommit(False)
     try:
-        stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
-        stmt.setLong(1, int(batch_id))
-        stmt.executeUpdate()
-        stmt.close()
-    finally:
-        conn.close()
-    append_rows(df, url, table, properties)
+        note = connection.prepareStatement(
+            "INSERT INTO deliveries (table_name, batch_key) SELECT ?, ? WHERE NOT EXISTS (SELECT 1 FROM deliveries WHERE table_name = ? AND batch_key = ?)"
+        )
+        for place, value in enumerate((table, key, table, key), 1):
+            note.setString(place, value)
+        if note.executeUpdate():
+            connection.createStatement().executeUpdate(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}")
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+
+
+class JdbcDatabase:
+    """A database that takes each micro-batch once (see ``tickwise.sources.delivery``).
+
+    Spark's tasks write in transactions of their own, so rows go to a staging table first, which
+    every micro-batch overwrites.  ``tables`` maps ``alerts`` and ``summaries`` to the names of the tables.
+    """
+
+    def __init__(self, url: str, properties: dict[str, str], tables: dict[str, str]):
+        self.url, self.properties, self.tables = url, properties, tables
+
+    def deliver(self, rows: DataFrame, table: str, key: str) -> None:
+        name = self.tables[table]
+        columns = [c for c in rows.columns if c not in ("id", "created_at")]  # the database fills these
+        rows.select(columns).write.mode("overwrite").jdbc(self.url, f"{name}_staged", properties=self.properties)
+        connection = rows.sparkSession.sparkContext._jvm.java.sql.DriverManager.getConnection(
+            self.url, self.properties.get("user"), self.properties.get("password"))
+        try:
+            add_staged(connection, f"{name}_staged", name, columns, key)
+        finally:
+            connection.close()
+
+    def rows(self, spark: SparkSession, table: str) -> DataFrame:
+        return read_rows(spark, self.url, self.tables[table], self.properties)
 
 
 def read_rows(spark: SparkSession, url: str, table: str, properties: dict[str, str],

@@ -91,16 +91,66 @@ class EpochFolders:
             fs.delete(jpath, True)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder the calling job wrote earlier in the same run."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
-
 def committed_epochs(spark: SparkSession, base: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in list_children(spark, base) if n.startswith("epoch="))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
+def publish_as(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a finished folder its final name, in one step."""
+    fs, src = _fs(spark, source)
+    if not fs.rename(src, _fs(spark, target)[1]):
+        raise RuntimeError(f"could not publish {source} as {target}")
+
+
+class PartVersions:
+    """A table in parts, such as days, of which a micro-batch replaces some and leaves the others.
+
+    ``data/epoch=N/<part>=P`` holds the version of part P that micro-batch N wrote.  ``current/epoch=N`` lists
+    the version of every part after micro-batch N; it appears with one rename when all of them are written,
+    and readers follow the latest list.  Versions that this run wrote and that no list of the last
+    two micro-batches names are removed.
+    """
+
+    def __init__(self, root: str):
+        self.root, self.written, self.replaced = root, set(), []
+
+    def has(self, spark: SparkSession, epoch: int) -> bool:
+        """Whether a micro-batch has been applied."""
+        return epoch in committed_epochs(spark, f"{self.root}/current")
+
+    def _current(self, spark: SparkSession) -> dict[int, str]:
+        lists = committed_epochs(spark, f"{self.root}/current")
+        rows = spark.read.parquet(f"{self.root}/current/epoch={lists[-1]}").collect() if lists else []
+        return {row["part"]: row["folder"] for row in rows}
+
+    def read(self, spark: SparkSession, parts: list[int] | None = None) -> DataFrame | None:
+        """The current rows of some parts, or of all; None when there are none."""
+        folders = [folder for part, folder in self._current(spark).items() if parts is None or part in parts]
+        return spark.read.parquet(*[f"{self.root}/{folder}" for folder in folders]) if folders else None
+
+    def replace(self, rows: DataFrame, column: str, parts: list[int], epoch: int) -> None:
+        """Makes ``rows`` the current version of ``parts``, which ``column`` tells apart."""
+        spark, before = rows.sparkSession, self._current(rows.sparkSession)
+        data = f"data/epoch={epoch}"
+        rows.withColumn("_part", F.col(column)).write.mode("overwrite").partitionBy("_part").parquet(f"{self.root}/{data}")
+        now = before | {part: f"{data}/_part={part}" for part in parts}
+        listed = f"{self.root}/listed-{uuid.uuid4().hex}"
+        spark.createDataFrame(list(now.items()), "part bigint, folder string").coalesce(1).write.parquet(listed)
+        make_folder(spark, f"{self.root}/current")
+        publish_as(spark, listed, f"{self.root}/current/epoch={epoch}")
+        # Readers may still use the list before this one, so its versions go one micro-batch later.
+        fs, _ = _fs(spark, self.root)
+        for folder in self.replaced:
+            fs.delete(_fs(spark, f"{self.root}/{folder}")[1], True)
+        self.written.update(now[part] for part in parts)
+        self.replaced = [before[part] for part in parts if before.get(part) in self.written]
+
+
 def publish_version(df: DataFrame, table_root: str) -> str:
     """Write ``df`` as a new version of the table at ``table_root`` and make it
     current atomically.  Returns the version folder."""
@@ -109,10 +159,7 @@ def publish_version(df: DataFrame, table_root: str) -> str:
     staging = f"{table_root}/_staging-{token}"
     final = f"{table_root}/{_VERSION_PREFIX}{token}"
     df.write.mode("errorifexists").parquet(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, final)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {staging} as {final}")
+    publish_as(spark, staging, final)
     return final
 
 

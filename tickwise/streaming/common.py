@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwise.sources import tables
-from tickwise.sources.storage import committed_epochs
+from tickwise.sources.storage import EpochFolders, committed_epochs, write_epoch
 
-#: Neighbouring offsets kept in one folder of the ledger of offsets.
-OFFSETS_PER_RANGE = 1 << 24
+#: Neighbouring offsets that are merged together.
+OFFSETS_PER_RANGE = 1 << 20
+
+_INTERVALS = "first bigint, last bigint"
 
 
 def read_landed(spark: SparkSession, name: str, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,27 +46,39 @@ def run(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
     return query
 
 
-def unseen(batch: DataFrame, epoch: int, ledger: str, key: str) -> DataFrame:
-    """The rows of a micro-batch whose offset no earlier micro-batch had, one per offset.
+class SeenOffsets:
+    """The offsets that a stream has processed, as intervals that merge when the gap between them closes.
 
-    However late a record arrives, it is told from a copy by its offset alone.  The
-    offsets of each micro-batch are kept in ``ledger``, in folders by range, so that only the
-    ranges of the new rows are read; an offset takes a few bytes.  A replayed micro-batch
-    replaces its own offsets and looks only at earlier ones.
+    However late a record arrives, it is told from a copy by its offset alone.  Every micro-batch
+    writes all intervals anew to its own folder under ``ledger`` and starts from those of the
+    micro-batch before it, so a replayed one finds the state that it found the first time.  Only the latest two
+    folders that this run wrote are kept.  The state grows with the gaps that stay open, not with the
+    records, so offsets must come from a source where nearly all of them arrive.
     """
-    spark = batch.sparkSession
-    offsets = batch.select(key, F.floor(F.col(key) / OFFSETS_PER_RANGE).alias("offset_range")).where(F.col(key).isNotNull()).distinct().persist()
-    try:
-        ranges = [row[0] for row in offsets.select("offset_range").distinct().collect()]
-        earlier = [e for e in committed_epochs(spark, ledger) if e < epoch]
-        offsets.write.mode("overwrite").partitionBy("offset_range").parquet(f"{ledger}/epoch={epoch}")
-    finally:
-        offsets.unpersist()
-    rows = batch.dropDuplicates([key])
-    if not (earlier and ranges):
-        return rows
-    known = spark.read.schema(f"{key} bigint, epoch bigint, offset_range bigint").parquet(ledger)
-    return rows.join(known.where((F.col("epoch") < epoch) & F.col("offset_range").isin(ranges)).select(key), key, "left_anti").select(*batch.columns)
+
+    def __init__(self, ledger: str, key: str):
+        self.ledger, self.key, self.own = ledger, key, EpochFolders()
+
+    def new(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """The rows of a micro-batch whose offset no earlier micro-batch had, one per offset."""
+        spark = batch.sparkSession
+        earlier = [e for e in committed_epochs(spark, self.ledger) if e < epoch]
+        offsets = batch.where(F.col(self.key).isNotNull()).select(F.col(self.key).alias("first"), F.col(self.key).alias("last"), F.lit(True).alias("is_new")).distinct()
+        if earlier:
+            offsets = offsets.union(spark.read.schema(_INTERVALS).parquet(f"{self.ledger}/epoch={earlier[-1]}").withColumn("is_new", F.lit(False)))
+        # No interval crosses the border of a range, so every range is merged on its own.
+        order = Window.partitionBy(F.floor(F.col("first") / OFFSETS_PER_RANGE)).orderBy("first", "is_new")
+        reached = offsets.withColumn("before", F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))).persist()
+        try:
+            starts = F.when(F.col("before") >= F.col("first") - 1, 0).otherwise(1)
+            runs = reached.withColumn("run", F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            merged = runs.groupBy(F.floor(F.col("first") / OFFSETS_PER_RANGE).alias("offset_range"), "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            write_epoch(merged.select("first", "last"), self.ledger, epoch)
+            self.own.wrote(spark, self.ledger, epoch)
+            known = reached.where(F.col("is_new") & (F.col("before") >= F.col("first"))).select(F.col("first").alias(self.key))
+            return batch.dropDuplicates([self.key]).join(known, self.key, "left_anti").select(*batch.columns)
+        finally:
+            reached.unpersist()
 
 
 def read_epochs(spark: SparkSession, base: str, schema) -> DataFrame:

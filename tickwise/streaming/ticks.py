@@ -12,7 +12,7 @@ from tickwise.operators import fx
 from tickwise.operators import ticks as TK
 from tickwise.sources.storage import release, write_epoch
 from tickwise.sources.tables import FX_DOCUMENTS_SCHEMA
-from tickwise.streaming.common import read_epochs, read_landed, run, unseen
+from tickwise.streaming.common import SeenOffsets, read_epochs, read_landed, run
 from tickwise.streaming.fx import accepted_timeline
 
 TRADES_SCHEMA = T.StructType([
@@ -35,7 +35,7 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
     - Frames are read with a fixed schema in landing order and parsed before
       any state is touched.
     - A frame landed twice (same landing_offset) is kept once, however late the
-      copy or the frame itself arrives (see ``unseen``).
+      copy or the frame itself arrives (see ``SeenOffsets``).
     - The FX documents are re-read for every micro-batch, so rates fetched
       since the last micro-batch are used.  With ``accepted_rates`` (the
       ``accepted`` table kept by ``fx_rate_timeline_stream``) the rates are
@@ -51,10 +51,10 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
     frames = read_landed(spark, "tick_feed", landing_dir, max_files_per_trigger).select(
         "landing_offset", "received_at", "payload"
     )
-    parsed = TK.parse_frames(frames)
+    parsed, seen = TK.parse_frames(frames), SeenOffsets(f"{checkpoint}/seen_offsets", "landing_offset")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        batch = unseen(batch, epoch, f"{checkpoint}/offsets", "landing_offset").persist(StorageLevel.MEMORY_AND_DISK)
+        batch = seen.new(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
         cached: list[DataFrame] = []
         try:
             if batch.isEmpty():
@@ -95,14 +95,14 @@ def publish_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, o
     frames = read_landed(spark, "tick_feed", landing_dir, max_files_per_trigger).select(
         "landing_offset", "received_at", "payload"
     )
-    parsed = TK.parse_frames(frames)
+    parsed, seen = TK.parse_frames(frames), SeenOffsets(f"{checkpoint}/seen_offsets", "landing_offset")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         cached: list[DataFrame] = []
         try:
             if batch.isEmpty():
                 return
-            batch = unseen(batch, epoch, f"{checkpoint}/offsets", "landing_offset")
+            batch = seen.new(batch, epoch)
             docs = batch.sparkSession.read.schema(FX_DOCUMENTS_SCHEMA).parquet(fx_path)
             records = C.encode_trade_value(C.subscribed_trades(batch, fx.timeline(docs, cached=cached), cached=cached))
             if bootstrap_servers:

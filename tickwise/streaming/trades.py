@@ -8,6 +8,7 @@ whole batch ids, so the per-batch results of a micro-batch are complete.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +20,9 @@ from tickwise.operators import alerts as A
 from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
-from tickwise.sources.storage import EpochFolders, committed_epochs, list_children, remove_own_folder, write_epoch
-from tickwise.streaming.common import read_epochs, read_landed, run, unseen
+from tickwise.sources.delivery import Database, checkpoint_id
+from tickwise.sources.storage import EpochFolders, PartVersions, committed_epochs, write_epoch
+from tickwise.streaming.common import SeenOffsets, read_epochs, read_landed, run
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -47,11 +49,26 @@ SUMMARY_SCHEMA = T.StructType([
 OFFSET_BITS = 48
 
 
-def topic_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1,
-                 topic: str = config.TRADE_TOPIC) -> DataFrame:
-    """Records of ``topic`` as a stream.  Records captured twice are still in it; each job
-    drops them per micro-batch by their offset (see ``unseen``), so none is dropped for being late."""
-    return read_landed(spark, "trade_messages", landing_dir, max_files_per_trigger).where(F.col("topic") == topic)
+def captured_records(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The captured records of all topics as a stream; ``TopicRecords`` picks those of one topic."""
+    return read_landed(spark, "trade_messages", landing_dir, max_files_per_trigger)
+
+
+class TopicRecords:
+    """New records of one topic in each micro-batch.
+
+    Records captured twice are dropped by their offset, so none is dropped for being late.  All
+    topics share the offsets, so those of other topics count as seen too and leave no gaps.
+    """
+
+    def __init__(self, checkpoint: str, topic: str = config.TRADE_TOPIC):
+        self.seen, self.topic = SeenOffsets(f"{checkpoint}/seen_offsets", "msg_offset"), topic
+
+    def new(self, batch: DataFrame, epoch: int) -> DataFrame:
+        return self.seen.new(batch, epoch).where(F.col("topic") == self.topic).drop("topic")
+
+
+_KEEP = ("msg_offset", "batch_id", "broker_time", "topic")
 
 
 def broker_records(spark: SparkSession, bootstrap_servers: str, topic: str = config.TRADE_TOPIC,
@@ -90,7 +107,7 @@ def broker_columns(raw: DataFrame) -> DataFrame:
 def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str, checkpoint: str,
                          threshold: float = config.ALERT_THRESHOLD, max_files_per_trigger: int | None = 1,
                          until_caught_up: bool = True, records: DataFrame | None = None,
-                         deliver: Callable[[DataFrame, str, int], None] | None = None):
+                         deliver: Callable[[DataFrame, str, str], None] | None = None):
     """Per micro-batch: append large-trade alerts, then per-symbol batch
     summaries, to the stored tables.
 
@@ -105,18 +122,19 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
     - ``out/counts/epoch=N``: alerts, summary rows and records per batch.
 
     An empty micro-batch writes nothing; one with no large trade writes no
-    alert folders.  ``deliver(rows, table, N)`` is called with the accepted alerts
+    alert folders.  ``deliver(rows, table, key)`` is called with the accepted alerts
     (``alerts``), then the accepted summaries (``summaries``), to write them to a database too;
-    on a replay it gets the same N again.  ``records`` replaces the landing folder with another
+    ``key`` names the micro-batch of this checkpoint, and a replay gives the same key again.  ``records`` replaces the landing folder with another
     record stream, such as ``broker_records``; records without a batch id
     take the micro-batch id.  Returns the alerts when ``until_caught_up``.
     """
     if records is None:
-        records = topic_stream(spark, landing_dir, max_files_per_trigger)
-    trades = M.decode(records)
+        records = captured_records(spark, landing_dir, max_files_per_trigger)
+    trades, topic = M.decode(records, _KEEP), TopicRecords(checkpoint)
+    delivery = checkpoint_id(spark, checkpoint) if deliver else None
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        batch = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset")
+        batch = topic.new(batch, epoch)
         batch = batch.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch).cast("bigint")))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -126,17 +144,16 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
             summaries = S.batch_summary(batch)
             if not alerts.isEmpty():
                 write_epoch(alerts, f"{out}/alerts", epoch)
-                conformed = ST.conform_alerts(alerts)
-                accepted = conformed.join(ST.with_insert_defaults(conformed), "msg_offset")
+                accepted = ST.conform_alerts(alerts, ("batch_id", "msg_offset")).withColumns(ST.insert_defaults())
                 write_epoch(accepted, f"{out}/stored_alerts", epoch)
                 if deliver:
-                    deliver(accepted, "alerts", epoch)
+                    deliver(accepted, "alerts", f"{delivery}-{epoch}")
             write_epoch(summaries, f"{out}/summaries", epoch)
             stored = ST.conform_summaries(summaries)
             accepted = stored.withColumn("id", ST.summary_row_ids(stored))
             write_epoch(accepted, f"{out}/stored_summaries", epoch)
             if deliver:
-                deliver(accepted, "summaries", epoch)
+                deliver(accepted, "summaries", f"{delivery}-{epoch}")
             write_epoch(ST.refused_rows(alerts, summaries), f"{out}/rejects", epoch)
             write_epoch(S.batch_counts(batch, threshold), f"{out}/counts", epoch)
         finally:
@@ -148,6 +165,28 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
     return read_epochs(spark, f"{out}/alerts", ALERT_SCHEMA)
 
 
+def write_stream_to_database(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, database: Database,
+                             **options) -> DataFrame:
+    """Runs ``process_trade_stream`` with a database behind it and reports what was delivered.
+
+    Per ``batch_id`` and ``table_name`` (alerts or summaries) for which the batch raised a row: ``rows_written``, the
+    rows that the database holds, and ``rows_refused``, those that its column types can't take (see ``out/rejects``).
+    A failed write fails the micro-batch; when it runs again, the database takes only what it lacks.
+    """
+    process_trade_stream(spark, landing_dir, out, checkpoint, deliver=database.deliver, **options)
+    rows = [
+        held.select("batch_id", F.lit(table).alias("table_name"), F.lit(1).alias("written"))
+        for table in ("alerts", "summaries") if (held := database.rows(spark, table)) is not None
+    ]
+    if committed_epochs(spark, f"{out}/rejects"):
+        table = F.when(F.col("kind") == "alert", F.lit("alerts")).otherwise(F.lit("summaries"))
+        rows.append(spark.read.parquet(f"{out}/rejects").select("batch_id", table.alias("table_name"), F.lit(0).alias("written")))
+    everything = reduce(DataFrame.union, rows, spark.createDataFrame([], "batch_id bigint, table_name string, written int"))
+    return everything.groupBy("batch_id", "table_name").agg(
+        F.sum("written").alias("rows_written"), F.count_if(F.col("written") == 0).alias("rows_refused")
+    )
+
+
 def fixed_trigger_summaries(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
                             interval: str = "60 seconds", until_caught_up: bool = True):
     """The per-batch summary job on a stream cut every ``interval`` of
@@ -156,10 +195,10 @@ def fixed_trigger_summaries(spark: SparkSession, landing_dir: str, out: str, che
     Writes ``out/summaries/epoch=N`` by overwrite and returns the summaries
     when ``until_caught_up`` (which processes what is available, then stops).
     """
-    trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger=None))
+    trades, topic = M.decode(captured_records(spark, landing_dir, None), _KEEP), TopicRecords(checkpoint)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        batch = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset")
+        batch = topic.new(batch, epoch)
         if batch.isEmpty():
             return
         write_epoch(S.batch_summary(batch.withColumn("batch_id", F.lit(epoch).cast("bigint"))),
@@ -219,7 +258,7 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
     size_us = int(size_seconds) * 1_000_000
     state = f"{checkpoint}/window_state"
     own = EpochFolders()
-    trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger))
+    trades, topic = M.decode(captured_records(spark, landing_dir, max_files_per_trigger), _KEEP), TopicRecords(checkpoint)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         ses = batch.sparkSession
@@ -231,7 +270,7 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
             seen_before = ses.read.schema(_SEEN_SCHEMA).parquet(f"{state}/seen/epoch={earlier[-1]}").first()[0]
         else:
             open_before, seen_before = ses.createDataFrame([], _OPEN_SCHEMA), None
-        rows = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset").select(
+        rows = topic.new(batch, epoch).select(
             "batch_id", "msg_offset", "symbol", "price_inr", "volume_inr",
             F.unix_micros("trade_time").alias("t_us"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -313,45 +352,44 @@ def dropped_late_records(spark: SparkSession, out: str) -> int:
     return spark.read.parquet(f"{out}/late").count()
 
 
+_SUMS = ("sum_v", "n_v", "sum_p", "n_p", "trade_count")
+
+
 def tumbling_summary_upsert(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
                             size_seconds: int = 60, max_files_per_trigger: int | None = 1,
                             until_caught_up: bool = True):
     """Keep a minute-summary table current, merging late records into their
     window instead of adding rows.
 
-    The table keeps, per (symbol, window_start), the running sums and counts
-    and the last micro-batch that changed the row; it is partitioned by the
-    UTC day of window_start and each micro-batch rewrites only the days it
-    touches.  A replayed micro-batch finds its rows already stamped and
-    leaves them unchanged.  Returns the table in summary form when
-    ``until_caught_up``.
+    The table keeps running sums and counts per (symbol, window_start), in one part per UTC
+    day of window_start (see ``PartVersions``).  Each micro-batch writes new versions of the days it touches
+    and makes all of them current at once, so a stop at any point leaves the table as it
+    was before the micro-batch or after it, and a replayed micro-batch changes nothing.
+    Returns the table in summary form when ``until_caught_up``.
     """
-    trades = M.decode(topic_stream(spark, landing_dir, max_files_per_trigger))
+    trades, topic = M.decode(captured_records(spark, landing_dir, max_files_per_trigger), _KEEP), TopicRecords(checkpoint)
+    versions = PartVersions(table)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         ses = batch.sparkSession
-        timed = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset").where(F.col("trade_time").isNotNull())
+        timed = topic.new(batch, epoch).where(F.col("trade_time").isNotNull())
+        if versions.has(ses, epoch):
+            return
         ws = F.timestamp_seconds(F.floor(F.unix_seconds("trade_time") / size_seconds) * size_seconds)
-        delta = timed.groupBy("symbol", ws.alias("window_start")).agg(
+        day = F.floor(F.unix_seconds("trade_time") / 86400).alias("day")
+        delta = timed.groupBy("symbol", ws.alias("window_start"), day).agg(
             F.sum("volume_inr").alias("sum_v"), F.count("volume_inr").alias("n_v"),
             F.sum("price_inr").alias("sum_p"), F.count("price_inr").alias("n_p"),
             F.count(F.lit(1)).alias("trade_count"),
-        ).withColumn("day", F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                                          F.col("window_start").cast("timestamp_ntz"))))
-        delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = [r[0] for r in delta.select("day").distinct().collect()]
             if not days:
                 return
-            exists = any(n.startswith("day=") for n in list_children(ses, table))
-            old = ses.read.parquet(table).where(F.col("day").isin(days)) if exists else None
-            # The merged days are written to a staging table first, which cuts
-            # the lineage to the table they replace.
-            staging = f"{table}_staging/epoch={epoch}"
-            _merge_windows(old, delta, epoch).write.mode("overwrite").parquet(staging)
-            (ses.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(table))
-            remove_own_folder(ses, staging)
+            old = versions.read(ses, days)
+            rows = delta if old is None else delta.unionByName(old)
+            merged = rows.groupBy("symbol", "window_start", "day").agg(*[F.sum(c).alias(c) for c in _SUMS])
+            versions.replace(merged, "day", days, epoch)
         finally:
             delta.unpersist()
 
@@ -361,47 +399,17 @@ def tumbling_summary_upsert(spark: SparkSession, landing_dir: str, table: str, c
     return upsert_table_summary(spark, table, size_seconds)
 
 
-_KEY = ("symbol", "window_start")
-
-
-def _merge_windows(old: DataFrame | None, delta: DataFrame, epoch: int) -> DataFrame:
-    sums = ("sum_v", "n_v", "sum_p", "n_p", "trade_count")
-    d = delta.select(*_KEY, "day", *[F.col(c).alias("d_" + c) for c in sums])
-    if old is None:
-        return d.select(*_KEY, *[F.col("d_" + c).alias(c) for c in sums],
-                        F.lit(epoch).cast("bigint").alias("last_epoch"), "day")
-    o = old.select(*_KEY, "day", *sums, "last_epoch").alias("o")
-    j = o.join(d.alias("d"), [F.col("o.symbol").eqNullSafe(F.col("d.symbol")),
-                              F.col("o.window_start") == F.col("d.window_start")], "full_outer")
-    applied = F.col("o.last_epoch") >= F.lit(epoch)
-    take_new = F.col("d.d_trade_count").isNotNull() & ~F.coalesce(applied, F.lit(False))
-
-    def add(c: str) -> F.Column:
-        if c in ("sum_v", "sum_p"):
-            n = "n_v" if c == "sum_v" else "n_p"
-            total_n = F.coalesce(F.col(f"o.{n}"), F.lit(0)) + F.coalesce(F.col(f"d.d_{n}"), F.lit(0))
-            both = F.coalesce(F.col(f"o.{c}"), F.lit(0.0)) + F.coalesce(F.col(f"d.d_{c}"), F.lit(0.0))
-            return F.when(total_n > 0, both)
-        return F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.d_{c}"), F.lit(0))
-
-    cols = [F.when(take_new, add(c)).otherwise(F.col(f"o.{c}")).alias(c) for c in sums]
-    return j.select(
-        F.coalesce(F.col("o.symbol"), F.col("d.symbol")).alias("symbol"),
-        F.coalesce(F.col("o.window_start"), F.col("d.window_start")).alias("window_start"),
-        *cols,
-        F.when(take_new, F.lit(epoch).cast("bigint")).otherwise(F.col("o.last_epoch")).alias("last_epoch"),
-        F.coalesce(F.col("o.day"), F.col("d.day")).alias("day"),
-    )
-
-
 def upsert_table_summary(spark: SparkSession, table: str, size_seconds: int = 60) -> DataFrame:
-    rows = spark.read.parquet(table)
+    """The minute summaries that are current in the table."""
+    rows = PartVersions(table).read(spark)
+    if rows is None:
+        rows = spark.createDataFrame([], "symbol string, window_start timestamp, day bigint, sum_v double, n_v bigint, sum_p double, n_p bigint, trade_count bigint")
     return rows.select(
         "symbol", "window_start",
         (F.col("window_start") + F.make_interval(secs=F.lit(size_seconds))).alias("window_end"),
         F.when(F.col("n_v") > 0, F.col("sum_v")).alias("total_volume_inr"),
         F.when(F.col("n_p") > 0, F.col("sum_p") / F.col("n_p")).alias("avg_price_inr"),
-        F.col("trade_count").cast("bigint").alias("trade_count"),
+        "trade_count",
     )
 
 
@@ -431,16 +439,17 @@ def stream_trade_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoi
     """
     horizon_us = int(horizon_seconds) * 1_000_000
     state, own = f"{checkpoint}/seen_values", EpochFolders()
-    records = topic_stream(spark, landing_dir, max_files_per_trigger).select(
+    topic = TopicRecords(checkpoint)
+    records = captured_records(spark, landing_dir, max_files_per_trigger).select(
         F.unhex(F.sha2("value", 256)).alias("value_hash"), F.unix_micros("broker_time").alias("t_us"),
-        "msg_offset", "batch_id", "broker_time",
+        *_KEEP,
     )
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         ses = batch.sparkSession
         if batch.isEmpty():
             return
-        rows = unseen(batch, epoch, f"{checkpoint}/offsets", "msg_offset").withColumn("is_new", F.lit(True))
+        rows = topic.new(batch, epoch).withColumn("is_new", F.lit(True))
         earlier = [e for e in committed_epochs(ses, state) if e < epoch]
         if earlier:
             before = ses.read.schema(_SEEN_VALUES).parquet(f"{state}/epoch={earlier[-1]}")
