@@ -11,6 +11,7 @@ from tickwise import config
 from tickwise.functions.timefmt import MAX_EPOCH_MS, MIN_EPOCH_MS, ms_to_instant, ms_to_whole_second, seconds_between, utc_date
 from tickwise.operators import fx
 from tickwise.operators.ticks import good_frames, subscribed, trade_symbol
+from tickwise.sources.storage import broadcast_if_small
 
 TRADE_COLUMNS = ("landing_offset", "symbol", "price_inr", "quantity", "volume_inr", "timestamp", "trade_time", "fx_rate")
 
@@ -63,6 +64,22 @@ def rate_staleness(trades: DataFrame) -> DataFrame:
     )
 
 
+def quote_currency_values(priced: DataFrame, rates: DataFrame, threshold: float = config.ALERT_THRESHOLD,
+                          max_broadcast_rates: int = 1_000_000) -> DataFrame:
+    """Each tick priced in a currency of the rate documents, valued by that currency's own rate.
+
+    All pairs are converted at the dollar's rupee rate, so a price in lira counts as dollars.  ``rates``
+    holds every currency's units per dollar by ``fetch_id``; the one that belongs to the tick's own rate divides
+    its value.  Ticks on the fallback rate, or quoted in anything else, are left out.
+    """
+    rates = broadcast_if_small(rates.select(F.col("fetch_id").alias("rate_fetch_id"), F.col("currency").alias("quote_currency"), F.col("rate").alias("per_dollar")), max_broadcast_rates)
+    stated = (F.col("p_value") * F.col("q_value")) * F.col("fx_rate")
+    ticks = priced.select("landing_offset", "rate_fetch_id", F.upper(F.expr("right(s, 3)")).alias("quote_currency"), stated.alias("stated_volume_inr"))
+    valued = ticks.join(rates, ["rate_fetch_id", "quote_currency"]).withColumn("volume_inr", F.col("stated_volume_inr") / F.col("per_dollar"))
+    return valued.select("landing_offset", "quote_currency", "stated_volume_inr", "volume_inr",
+                         (F.col("stated_volume_inr") > threshold).alias("stated_alert"), (F.col("volume_inr") > threshold).alias("real_alert"))
+
+
 def encode_trade_value(trades: DataFrame) -> DataFrame:
     """Each trade as UTF-8 JSON of its five fields, keyed by landing_offset.
 

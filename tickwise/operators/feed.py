@@ -253,7 +253,7 @@ def _starting_feeds(n: int):
 
 
 def change_points(store: DataFrame, symbol: str = config.CHART_SYMBOL, n: int = config.LIVE_SUMMARIES,
-                  block_seconds: int = 86400) -> DataFrame:
+                  block_seconds: int = 3600) -> DataFrame:
     """Replay the feed over the insert history and keep the moments its
     newest chart point changes minute label.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise import config
 from tickwise.functions.money import finite_or_null
+from tickwise.functions.timefmt import local_wall_clock
 
 # Why a stored table refuses a row, in the order the rules are tested.
 STORAGE_REASONS = ("symbol", "time", "amount", "range")
@@ -284,3 +285,43 @@ def overlapping_windows(store: DataFrame) -> DataFrame:
 
     total = counted.unionByName(extra).groupBy("id", "symbol").agg(F.sum("overlaps").alias("overlaps"))
     return total.where(F.col("overlaps") > 0).select("id", "symbol", F.col("overlaps").cast("bigint"))
+
+
+def alerts_without_summary(alerts: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Alerts whose time lies in no stored summary window of their symbol, both ends included.
+
+    A window covers a time when more windows started up to it than ended before it, so no alert is
+    paired with a window.  Windows that end before they start cover nothing.
+    """
+    known = alerts.where(F.col("symbol").isNotNull() & F.col("alert_timestamp").isNotNull())
+    windows = summaries.where(F.col("symbol").isNotNull() & (F.col("window_start") <= F.col("window_end")))
+    asked = known.select(F.col("id").alias("qid"), "symbol", F.col("alert_timestamp").alias("v"))
+    started = count_points_before(windows.select("symbol", F.col("window_start").alias("v")), asked, "symbol", strict=False)
+    ended = count_points_before(windows.select("symbol", F.col("window_end").alias("v")), asked, "symbol", strict=True)
+    bare = started.join(ended.withColumnRenamed("n", "ended"), "qid").where(F.col("n") == F.col("ended")).select(F.col("qid").alias("id"))
+    return known.join(bare, "id", "left_semi").select("id", "symbol", "alert_timestamp", "trade_volume_inr", "created_at")
+
+
+def market_days(summaries: DataFrame, alerts: DataFrame, zone: str = config.DISPLAY_ZONE) -> DataFrame:
+    """Each symbol's day in ``zone``: price range, traded value, trades and large-trade alerts.
+
+    Prices are those of the summaries; the first and last of the day are by window start, then id.
+    """
+    def daily(rows: DataFrame, time: str) -> DataFrame:
+        day = F.to_date(local_wall_clock(F.col(time), zone)).alias("day")
+        return rows.where(F.col("symbol").isNotNull() & F.col(time).isNotNull()).select("*", day).groupBy("symbol", "day")
+
+    price = F.when(F.col("avg_price_inr").isNotNull(), F.struct("window_start", "id", "avg_price_inr"))
+    money = lambda column: F.sum(column).cast("decimal(28,2)")
+    traded = daily(summaries, "window_start").agg(
+        F.min(price)["avg_price_inr"].alias("open_price"), F.max("avg_price_inr").alias("high_price"), F.min("avg_price_inr").alias("low_price"),
+        F.max(price)["avg_price_inr"].alias("close_price"), money("total_volume_inr").alias("total_volume_inr"), F.sum(F.col("trade_count").cast("bigint")).alias("trade_count"),
+    )
+    alerted = daily(alerts, "alert_timestamp").agg(
+        F.count(F.lit(1)).alias("alert_count"), money("trade_volume_inr").alias("alert_volume_inr"), F.max("trade_volume_inr").alias("largest_alert_inr")
+    )
+    empty = {"trade_count": 0, "alert_count": 0}
+    nothing = F.lit(0).cast("decimal(28,2)")
+    return traded.join(alerted, ["symbol", "day"], "full").fillna(empty).withColumns(
+        {column: F.coalesce(column, nothing) for column in ("total_volume_inr", "alert_volume_inr")}
+    )

@@ -8,6 +8,8 @@ written.  Reruns overwrite, never append, so a rerun leaves each row once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from tickwise.operators import summaries as S
 from tickwise.operators import ticks as TK
 from tickwise.plans import reports
 from tickwise.sources import tables
-from tickwise.sources.storage import new_run_folder, publish_version, read_current, release
+from tickwise.sources.storage import current_version, new_run_folder, publish_version, read_current, release
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -98,19 +100,39 @@ def process_trade_batches(spark: SparkSession, folder: str, out: str | None = No
     )
 
 
+def _compact(spark: SparkSession, folder: str, name: str, compact: Callable[[DataFrame], DataFrame], root: str | None) -> DataFrame:
+    """Publishes a stored table without replay copies as the new current version under ``root``.
+
+    Rows of the version before it that are no longer in ``folder`` stay in the table.
+    """
+    root = _out(spark, root, name)
+    stored = tables.read_table(spark, folder, name)
+    if current_version(spark, root):
+        stored = stored.unionByName(read_current(spark, root).select(stored.columns).join(stored, "id", "left_anti"))
+    publish_version(compact(stored), root)
+    return read_current(spark, root)
+
+
 def summary_store_compaction(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Rewrite the stored summary table without replay copies.
 
     The compacted table is published as a new version under ``table_root``
     with one directory rename, so readers switch atomically.
     """
-    root = _out(spark, table_root, "summary_store")
-    publish_version(ST.compact_summaries(tables.summary_store(spark, folder)), root)
-    return read_current(spark, root)
+    return _compact(spark, folder, "summary_store", ST.compact_summaries, table_root)
 
 
 def alert_store_compaction(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Rewrite the stored alert table without replay copies, atomically."""
-    root = _out(spark, table_root, "alert_store")
-    publish_version(ST.compact_alerts(tables.alert_store(spark, folder)), root)
-    return read_current(spark, root)
+    return _compact(spark, folder, "alert_store", ST.compact_alerts, table_root)
+
+
+def daily_market_report(spark: SparkSession, folder: str, summaries_root: str | None = None, alerts_root: str | None = None) -> DataFrame:
+    """Each symbol's day in India time, from the tables that the two compaction jobs published last.
+
+    With the roots of these tables the report only reads them.  Without one, the job that publishes
+    its table runs first.
+    """
+    summaries = read_current(spark, summaries_root) if summaries_root else summary_store_compaction(spark, folder)
+    alerts = read_current(spark, alerts_root) if alerts_root else alert_store_compaction(spark, folder)
+    return ST.market_days(summaries, alerts)

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import config
+from tickwise.operators import activity as AC
 from tickwise.operators import alerts as A
 from tickwise.operators import conversion as C
 from tickwise.operators import feed as FD
 from tickwise.operators import batch_runs as BR
 from tickwise.operators import fx
+from tickwise.operators import impact as IM
 from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
@@ -91,6 +93,11 @@ def approx_distinct_trades(spark: SparkSession, folder: str) -> DataFrame:
     return TK.distinct_trades_per_day(tables.tick_feed(spark, folder))
 
 
+def symbol_activity_gaps(spark: SparkSession, folder: str, min_gap_ms: int = 60_000) -> DataFrame:
+    """Stretches in which a pair had no trades while other pairs kept trading: a sign of a dropped subscription."""
+    return AC.silent_stretches(TK.good_frames(TK.parse_frames(tables.tick_feed(spark, folder))), min_gap_ms)
+
+
 # ---------------------------------------------------------------------------
 # FX rates
 
@@ -146,6 +153,13 @@ def trade_rate_staleness(spark: SparkSession, folder: str) -> DataFrame:
     return C.rate_staleness(subscribed_trades(spark, folder))
 
 
+def quote_currency_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades of pairs priced in lira and other currencies at their real rupee value, to expose alerts that
+    only the dollar rate raises."""
+    priced = C.priced_ticks(good_ticks(spark, folder), rate_timeline(spark, folder))
+    return C.quote_currency_values(priced, fx.all_rates(tables.fx_documents(spark, folder)))
+
+
 # ---------------------------------------------------------------------------
 # Trade topic
 
@@ -160,6 +174,12 @@ def large_trade_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return A.large_trades(decoded_trades(spark, folder, A.is_large(F.col("volume_inr"))), config.ALERT_THRESHOLD)
 
 
+def large_trade_price_impact(spark: SparkSession, folder: str, window_ms: int = IM.FIVE_MINUTES_MS) -> DataFrame:
+    """Mean price and trades of the symbol before and after each large trade, to see whether alerts announce moves."""
+    alerts = decoded_trades(spark, folder, A.is_large(F.col("volume_inr")))
+    return IM.price_impact(alerts, decoded_trades(spark, folder), window_ms)
+
+
 def batch_symbol_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch and symbol summaries over all trades."""
     return S.batch_summary(decoded_trades(spark, folder))
@@ -315,6 +335,11 @@ def stored_table_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ST.audit(tables.summary_store(spark, folder), tables.alert_store(spark, folder))
 
 
+def alerts_without_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored alerts whose batch summary is missing, as left by a stop between the two writes of a micro-batch."""
+    return ST.alerts_without_summary(ST.compact_alerts(tables.alert_store(spark, folder)), tables.summary_store(spark, folder))
+
+
 def stored_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return ST.minute_rollup(ST.compact_summaries(tables.summary_store(spark, folder)))
 
