@@ -25,15 +25,19 @@ def events_up_to(events: DataFrame) -> DataFrame:
     return times.withColumn("inside", inside).join(minutes, "minute").select("E", "here", (F.col("before") + F.col("inside")).alias("reached"))
 
 
-def silent_stretches(good: DataFrame, min_gap_ms: int = _MINUTE_MS) -> DataFrame:
+def pair_events(good: DataFrame) -> DataFrame:
+    """The distinct event times ``E`` of each pair, from good frames."""
+    return good.select(F.lower("s").alias("pair"), "E").distinct()
+
+
+def silent_stretches(events: DataFrame, min_gap_ms: int = _MINUTE_MS) -> DataFrame:
     """Gaps of more than ``min_gap_ms`` between neighbouring events of a pair in which other pairs had events.
 
-    ``good`` holds good frames.  An event is a distinct pair and event time.  The last event of a pair opens a
-    gap without an end when the feed goes on for longer than the gap.  Neighbours are found within hours, then
+    The last event of a pair opens a gap without an end when the feed goes on for longer than the gap.
+    ``events`` (see ``pair_events``) is read several times, so it should be stored.  Neighbours are found within hours, then
     between them with one row an hour, so a busy pair spreads over tasks; only gaps are joined
     with the counts of all events.
     """
-    events = good.select(F.lower("s").alias("pair"), "E").distinct()
     hourly = events.withColumn("hour", _floor_to(F.col("E"), _HOUR_MS))
     inside = hourly.select("pair", F.col("E").alias("last_event"), F.lead("E").over(Window.partitionBy("pair", "hour").orderBy("E")).alias("next_event")).where("next_event IS NOT NULL")
     ends = hourly.groupBy("pair", "hour").agg(F.min("E").alias("first"), F.max("E").alias("last_event"))

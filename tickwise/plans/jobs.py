@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise import config
+from tickwise.operators import activity as AC
 from tickwise.operators import alerts as A
 from tickwise.operators import conversion as C
 from tickwise.operators import fx
@@ -52,6 +53,17 @@ def ticks_to_trades(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/trades")
 
 
+def symbol_activity_gaps(spark: SparkSession, folder: str, out: str | None = None, min_gap_ms: int = 60_000) -> DataFrame:
+    """Stretches in which a pair had no trades while other pairs kept trading: a sign of a dropped subscription.
+
+    Frames are parsed once; the event times of each pair are kept in ``out/events``.
+    """
+    out = _out(spark, out, "symbol_activity_gaps")
+    good = TK.good_frames(TK.parse_frames(tables.tick_feed(spark, folder)))
+    AC.pair_events(good).write.mode("overwrite").parquet(f"{out}/events")
+    return AC.silent_stretches(spark.read.parquet(f"{out}/events"), min_gap_ms)
+
+
 def publish_trades(spark: SparkSession, folder: str, out: str | None = None,
                    bootstrap_servers: str | None = None, topic: str = config.TRADE_TOPIC) -> DataFrame:
     """Encode every converted trade as UTF-8 JSON and publish it unkeyed.

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import config
-from tickwise.operators import activity as AC
 from tickwise.operators import alerts as A
 from tickwise.operators import conversion as C
 from tickwise.operators import feed as FD
@@ -93,11 +92,6 @@ def approx_distinct_trades(spark: SparkSession, folder: str) -> DataFrame:
     return TK.distinct_trades_per_day(tables.tick_feed(spark, folder))
 
 
-def symbol_activity_gaps(spark: SparkSession, folder: str, min_gap_ms: int = 60_000) -> DataFrame:
-    """Stretches in which a pair had no trades while other pairs kept trading: a sign of a dropped subscription."""
-    return AC.silent_stretches(TK.good_frames(TK.parse_frames(tables.tick_feed(spark, folder))), min_gap_ms)
-
-
 # ---------------------------------------------------------------------------
 # FX rates
 
