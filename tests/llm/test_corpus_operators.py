@@ -78,6 +78,14 @@ def test_three_changed_words_of_thirteen_hide_no_passage(spark):
     assert all(20 <= row["first_word"] < row["last_word"] <= 32 for row in found)
 
 
+def test_one_word_repeated_in_text_and_item(spark):
+    docs = spark.createDataFrame([(1, "again " * 2000), (2, prose(605, 40))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "again " * 500), (2, "again " * 9 + "and " * 30)], "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]): (row["first_word"], row["last_word"]) for row in decontamination.leaks(docs, benchmark).collect()}
+    assert found[1, 1] == (0, 1999)
+    assert found.keys() <= {(1, 1), (1, 2)}
+
+
 def test_short_items_and_scripts_without_spaces(spark):
     # Made-up sentences.
     texts = ["So: what is two plus two? Four.", "what is two", "前の文。日本で一番高い山は富士山ですか。次の文", "ก่อน ภูเขาที่สูงที่สุดในโลก หลัง", None]

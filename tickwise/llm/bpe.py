@@ -34,14 +34,14 @@ from tickwise.llm.common import once_per_worker, slices
 SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids a Python worker keeps; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 300_000
 
 #: Pieces that one recursive query contracts at a time.
-PIECES_PER_QUERY = 60_000
+PIECES_PER_QUERY = 15_000
 
 #: Characters that are cut into pieces, or tokens that are decoded, at a time, unless a
 #: single text has more.
-SLICE = 2_000_000
+SLICE = 1_000_000
 
 ENCODE = """
 WITH RECURSIVE steps AS (
@@ -97,10 +97,10 @@ class Codec:
             np.int32,
         ).reshape(-1, 3)
         #: One thread keeps rows in the order of their positions, which the query's windows rely on.
-        self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        #: A worker shares its executor's memory with others, so DuckDB gets little.
+        self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         self._table("merges", first=merges[:, 0], second=merges[:, 1], merged=merges[:, 2])
-        tokens = sorted(ranks.items(), key=lambda item: item[1])
-        self._table("vocabulary", token=np.array([r for _, r in tokens], np.int32), bytes=[t.hex() for t, _ in tokens])
+        self.ranks, self.can_decode = ranks, False
 
     def _table(self, name: str, **columns) -> None:
         self.duck.register("incoming", pa.table(columns))
@@ -146,6 +146,9 @@ class Codec:
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
+        if not self.can_decode:
+            self._table("vocabulary", token=np.fromiter(self.ranks.values(), np.int32), bytes=[token.hex() for token in self.ranks])
+            self.can_decode = True
         out = []
         for part in slices(encoded, 4 * SLICE):
             sizes = np.fromiter(map(len, part), np.int64, len(part)) // 4

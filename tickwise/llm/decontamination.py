@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.jsontext import parse_once
 from tickwise.llm.common import join_counted, settle
 
 #: Which neighbouring words each seed looks at.  Wherever three of 13 words are changed, one of the
@@ -26,6 +27,9 @@ AROUND = 13
 EQUAL_PERCENT = 75
 LEAST_WORDS = 9
 
+#: Neighbouring hits that are compared together.  With the words around them they fit 64 bits.
+HITS_TOGETHER = 32
+
 #: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters, which are written without spaces.
 UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
 WORD = rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]++|[\p{{L}}\p{{N}}&&[{UNSPACED}]]\p{{M}}*+"
@@ -37,7 +41,11 @@ def words(text: Column) -> Column:
 
 
 def seed_hashes(rows: DataFrame, key: str, at: str) -> DataFrame:
-    """One row per seed and window of the column ``words``: ``seed_hash``, ``key`` and the window's first word ``at``."""
+    """One row per seed and window of the column ``words``: ``seed_hash``, ``key`` and the window's first word ``at``.
+
+    Every word is hashed once, and the seeds join these hashes.
+    """
+    rows = rows.select(key, parse_once(F.transform("words", lambda word: F.xxhash64(word))).alias("words"))
     windows = F.size("words") - (SHORTEST_SEED - 1)
     start = F.sequence(F.lit(0), windows - 1)
 
@@ -54,17 +62,17 @@ def seed_hashes(rows: DataFrame, key: str, at: str) -> DataFrame:
     )
 
 
-def equal_runs(words: str, item_words: str, at: str, item_at: str) -> Column:
-    """The runs of 13 words around a hit that are equal enough, place by place.
+def equal_runs(words: str, item_words: str, shift: Column, first_hit: Column, last_hit: Column) -> Column:
+    """The runs of 13 words around some hits that are equal enough, place by place.
 
+    The hits' first words in the item lie from ``first_hit`` to ``last_hit``, and ``shift`` places later in the document.
     An array of ``first_word`` and ``last_word``, the outermost equal words in the document, and
     ``equal_percent``.  Where the text or the item ends sooner, all words they share are one run.
     """
-    shift = F.col(at) - F.col(item_at)
     low, high = F.greatest(F.lit(0), -shift), F.least(F.size(item_words), F.size(words) - shift)
     length = F.least(F.lit(AROUND), high - low)
-    begin = F.greatest(F.col(item_at) - (AROUND - SHORTEST_SEED), low)
-    last = F.least(F.col(item_at), high - length)
+    begin = F.greatest(first_hit - (AROUND - SHORTEST_SEED), low)
+    last = F.least(last_hit, high - length)
     equal = lambda i: F.when(F.get(words, i + shift) == F.get(item_words, i), 1).otherwise(0)
     # One bit for each word from the first run's begin to the last run's end.
     bits = F.aggregate(F.sequence(begin, last + length - 1), F.lit(0).cast("long"), lambda seen, i: seen * 2 + equal(i))
@@ -114,21 +122,30 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = settle(benchmark.select("item_id", words(F.col("text")).alias("words")).distinct())
     seeds = settle(seed_hashes(items, "item_id", "item_at").distinct())
-    split = docs.select("doc_id", words(F.col("text")).alias("words"))
-    hits = settle(join_counted(seed_hashes(split, "doc_id", "doc_at"), seeds, ["seed_hash"], "inner").select("doc_id", "item_id", "doc_at", "item_at").distinct())
+    split = docs.select("doc_id", parse_once(words(F.col("text"))).alias("words"))
+    # Where words repeat, every window of an item meets many of a text; neighbours at one distance count as one.
+    together = F.floor(F.col("item_at") / HITS_TOGETHER)
+    hits = settle(
+        join_counted(seed_hashes(split, "doc_id", "doc_at"), seeds, ["seed_hash"], "inner")
+        .groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"), together.alias("part"))
+        .agg(F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit"))
+    )
 
     item_words = items.select("item_id", F.col("words").alias("item_words"))
     marked = join_counted(hits, item_words, ["item_id"], "inner", F.size("item_words"))
     by_doc = settle(
-        marked.groupBy("doc_id", "item_id", "item_words").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
+        marked.groupBy("doc_id", "item_id", "item_words").agg(F.collect_list(F.struct("shift", "first_hit", "last_hit")).alias("places"))
     )
-    compared = (
-        join_counted(docs.select("doc_id", "text"), by_doc, ["doc_id"], "inner", F.size("places") + F.size("item_words"))
-        .select("doc_id", "item_id", "item_words", words(F.col("text")).alias("words"), "places")
-        .select("doc_id", "item_id", "item_words", "words", F.explode("places").alias("place"))
-        .select("*", "place.*")
+    compared = join_counted(docs.select("doc_id", "text"), by_doc, ["doc_id"], "inner", F.size("places") + F.size("item_words")).select(
+        "doc_id", "item_id", "item_words", parse_once(words(F.col("text"))).alias("words"), "places"
     )
-    found = compared.select("doc_id", "item_id", F.explode(equal_runs("words", "item_words", "doc_at", "item_at")).alias("run")).select("doc_id", "item_id", "run.*")
+
+    def extent(runs: Column) -> Column:
+        return F.struct(F.array_min(runs["first_word"]).alias("first_word"), F.array_max(runs["last_word"]).alias("last_word"), F.array_max(runs["equal_percent"]).alias("equal_percent"))
+
+    # The texts stay in their row, and each place gives one passage at most.
+    passages = F.transform("places", lambda at: F.transform(F.array(equal_runs("words", "item_words", at["shift"], at["first_hit"], at["last_hit"])), extent))
+    found = compared.select("doc_id", "item_id", F.explode(F.flatten(passages)).alias("run")).select("doc_id", "item_id", "run.*").filter("first_word IS NOT NULL")
     short = short_leaks(split, items)
     return (
         (found if short is None else found.union(short))
