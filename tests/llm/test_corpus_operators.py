@@ -31,6 +31,34 @@ def test_near_duplicates_equal_all_pairs(corpus, empty):
     assert near_duplicates.keep_first(empty).count() == 0
 
 
+def test_documents_just_under_and_over_the_similarity(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 9)
+    base = prose(700, 120).split()
+    texts = []
+    for seed in range(60):
+        words = list(base)
+        for k in range(2 + seed % 4):
+            words[(seed * 7 + k * 23) % 120] = f"own{seed}x{k}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(text.split()[i : i + 5]) for i in range(116)} for text in texts]
+    links = [(i, j) for i, j in combinations(range(60), 2) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    group = list(range(60))
+    for _ in range(60):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = {row["doc_id"]: row["component_id"] for row in near_duplicates.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(60)] == group and 1 < len(set(group)) < 60
+
+
+def test_repeated_rows_leave_one(spark):
+    text, other = prose(710, 60), prose(711, 60)
+    rows = [(1, text), (1, text), (None, text), (None, text), (None, other), (None, other), (3, text + " end"), (4, None), (5, ""), (6, "")]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(row) for row in kept if row[0]) == [(1, text), (4, None), (5, ""), (6, "")]
+    assert [row[1] for row in kept if row[0] is None] == [other]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     found = {row["node"]: row["component"] for row in components(links).collect()}

@@ -7,8 +7,8 @@ band of values become candidates, and candidates are compared on their full sets
 
 Documents with equal sets form a class and take part once.  Within a band's bucket all
 members are compared with the smallest one, then with the most central ones.  What that
-leaves in different components is compared across the components, so a group of copies
-is never expanded into all its pairs, and no candidate is left out.
+leaves in different components is compared across the components in blocks, so a group of
+copies is never expanded into all its pairs, and no candidate is left out.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import components, join_counted, settle, slices
+from tickwise.llm.common import components, free_name, join_counted, settle, slices
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -33,6 +33,9 @@ BAND_VALUES = 5
 #: Members compared with one document in the same task.
 MEMBERS_PER_TASK = 500
 
+#: Documents of a bucket that are compared with each other, or with as many others, in the same task.
+BLOCK = 250
+
 #: Integers that hold four bits of each signature value.  Two sets of similarity 0.75 agree in
 #: 138 of 180 places on average, and in fewer than 109 once in three million times.
 SKETCH = -(-BANDS * BAND_VALUES // 16)
@@ -164,17 +167,6 @@ def may_be_similar(one: str, other: str) -> Column:
     return 100 * F.least(one, other) >= SIMILAR_PERCENT * F.greatest(one, other)
 
 
-def agreement(one: str, other: str) -> Column:
-    """In how many places two sketches agree."""
-    same = F.lit(BANDS * BAND_VALUES)
-    for i in range(SKETCH):
-        differ = F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
-        for shift in (2, 1):
-            differ = differ.bitwiseOR(F.shiftrightunsigned(differ, shift))
-        same = same - F.bit_count(differ.bitwiseAND(F.lit(0x1111111111111111)))
-    return same
-
-
 def mixed_buckets(shared: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of buckets whose members are in different components, with ``component`` and the
     bucket's largest one, ``main``."""
@@ -194,6 +186,66 @@ def central_members(mixed: DataFrame) -> DataFrame:
     return best.select("bucket", F.col("x.doc_id").alias("hub"), F.col("x.component").alias("hub_component"), F.col("x.n_shingles").alias("hub_shingles"))
 
 
+def _likely(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which sketches of ``one`` and ``other`` agree in enough places."""
+    agree = np.full((len(one), len(other)), BANDS * BAND_VALUES)
+    for i in range(SKETCH):
+        differ = one[:, i, None] ^ other[None, :, i]
+        differ |= differ >> np.uint64(2)
+        differ |= differ >> np.uint64(1)
+        agree -= np.bitwise_count(differ & np.uint64(0x1111111111111111))
+    return agree >= LEAST_AGREEMENT
+
+
+def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between components that two blocks of a bucket, or one, hold; one link for each two components.
+
+    Documents that share several buckets are compared in the first of them.
+    """
+    second = rows["second"].to_numpy()
+    left = np.flatnonzero(~second)
+    right = np.flatnonzero(second) if second.any() else left
+    component, sizes = rows["component"].to_numpy(), rows["n_shingles"].to_numpy()
+    bands, sketch = np.stack(rows["bands"]), np.stack(rows["sketch"]).view(np.uint64)
+    wanted = component[left][:, None] != component[right]
+    wanted &= 100 * np.minimum(sizes[left][:, None], sizes[right]) >= SIMILAR_PERCENT * np.maximum(sizes[left][:, None], sizes[right])
+    wanted &= _likely(sketch[left], sketch[right])
+    a, b = np.nonzero(np.triu(wanted, 1) if right is left else wanted)
+    a, b = left[a], right[b]
+    first = bands[a, (bands[a] == bands[b]).argmax(axis=1)] == rows["bucket"].iloc[0]
+    texts, sets, linked, found = rows["text"].to_numpy(), {}, set(), []
+    for i, j in zip(a[first].tolist(), b[first].tolist(), strict=True):
+        ends = (min(component[i], component[j]), max(component[i], component[j]))
+        if ends in linked:
+            continue
+        one, other = (sets.get(k) if k in sets else sets.setdefault(k, shingle_sets([texts[k]])[0]) for k in (i, j))
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        if 100 * common >= SIMILAR_PERCENT * (len(one) + len(other) - common):
+            linked.add(ends)
+            found.append((rows["doc_id"].iloc[i], rows["doc_id"].iloc[j]))
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def links_across(mixed: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between the components that meet in the buckets ``mixed``.
+
+    Each bucket is cut into blocks, and a text goes once to every task that compares its block.
+    """
+    blocks = mixed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own, to = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("to")
+    dealt = mixed.join(blocks, "bucket").select("bucket", "doc_id", "n_shingles", "component", own.alias("own"), to)
+    tasks = dealt.select(
+        "bucket", "doc_id", "n_shingles", "component", F.least("own", "to").alias("one"), F.greatest("own", "to").alias("other"), (F.col("own") > F.col("to")).alias("second")
+    )
+    signs = signed.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"])
+    wanted = settle(tasks.join(signs, "doc_id"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return (
+        join_counted(texts, wanted, ["doc_id"], "inner", F.lit(BANDS + SKETCH))
+        .groupBy("bucket", "one", "other").applyInPandas(_compare_blocks, "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups documents linked, directly or through others, by a similarity of 0.75 or more.
 
@@ -228,18 +280,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         used = settle(hubs if used is None else used.union(hubs))
         links = settle(links.union(similar(pairs, docs)))
         found = components(links)
-    mixed = mixed_buckets(shared, found)
-    mixed = settle(mixed.join(signed.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id"))
-    one, other = mixed.filter("component != main").alias("one"), mixed.alias("other")
-    across = one.join(
-        other,
-        (F.col("one.bucket") == F.col("other.bucket"))
-        & (F.col("one.component") != F.col("other.component"))
-        & ((F.col("other.component") == F.col("other.main")) | (F.col("one.doc_id") < F.col("other.doc_id")))
-        & may_be_similar("one.n_shingles", "other.n_shingles")
-        & (agreement("one.sketch", "other.sketch") >= LEAST_AGREEMENT),
-    ).select(F.least("one.doc_id", "other.doc_id").alias("hub"), F.greatest("one.doc_id", "other.doc_id").alias("doc_id"))
-    more = settle(similar(settle(across.distinct()), docs))
+    more = settle(links_across(mixed_buckets(shared, found), signed, docs))
     if not more.isEmpty():
         found = components(links.union(more))
     grouped = members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -248,6 +289,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller id."""
-    dropped = settle(near_duplicates(docs).filter("NOT kept").select("doc_id").distinct())
-    return join_counted(docs, dropped, ["doc_id"], "left_anti")
+    """``docs`` with one row of each group of near duplicates, that of the smallest id.
+
+    Rows equal in id and text count once.  A row without an id goes when another row has its text.
+    """
+    groups = settle(near_duplicates(docs).select("doc_id", "component_id", "kept"))
+    dropped = settle(groups.filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct())
+    repeated = settle(groups.filter("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    kept = join_counted(docs.filter("doc_id IS NOT NULL"), dropped, ["doc_id"], "left_anti")
+    if not repeated.isEmpty():
+        kept = join_counted(kept, repeated, ["doc_id"], "left_anti").unionByName(join_counted(kept, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
+    if groups.filter("doc_id IS NULL").isEmpty():
+        return kept
+    text_hash = free_name(docs, "text_hash")
+    hashed = docs.withColumn(text_hash, F.sha2(F.coalesce("text", F.lit("")), 256))
+    known = settle(hashed.filter("doc_id IS NOT NULL").select(text_hash).distinct())
+    alone = join_counted(hashed.filter("doc_id IS NULL").dropDuplicates([text_hash]), known, [text_hash], "left_anti")
+    return kept.unionByName(alone.select(docs.columns))
