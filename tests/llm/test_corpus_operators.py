@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections import Counter
 from itertools import combinations
 
@@ -208,3 +209,16 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert {key: row["step"] for key, row in found.items()} == {(1, "x"): 0, (1, "y"): 1, (1, "p"): None, (1, "q"): None, (1, "z"): 0, (2, "x"): 0}
     assert found[1, "x"]["message"] == '{"arguments":{"a":1},"id":"x","result":{"b":2,"r":1},"tool":"add"}'
     assert (found[1, "z"]["problem"], found[2, "x"]["problem"], found[1, "y"]["problem"]) == ("missing:a", "unknown_tool", None)
+    assert tool_calls.link_tool_calls(calls.filter("conv_id > 5"), results, schemas).count() == 0
+
+
+def test_odd_arguments_give_canonical_json(spark):
+    # Made-up arguments: half a surrogate pair, numbers that are no JSON, and equal numbers written in two ways.
+    texts = ['{"a":"\\ud800"}', '{"a":NaN}', '{"a":1.0}', '{"a":1}', '{"a":1e999}', '{"a":0.10}']
+    calls = spark.createDataFrame([(1, i, f"c{i}", "t", text) for i, text in enumerate(texts)], "conv_id long, turn long, call_id string, tool string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    found = {row["turn"]: row for row in tool_calls.link_tool_calls(calls, results, {"t": {"properties": {"a": {}}}}).collect()}
+    written = [json.loads(found[i]["message"])["arguments"] for i in range(len(texts))]
+    assert written == [{"a": "\ud800"}, '{"a":NaN}', {"a": 1}, {"a": 1}, '{"a":1e999}', {"a": 0.1}]
+    assert [found[i]["problem"] for i in range(len(texts))] == [None, "not_json", None, None, "not_json", None]
+    assert '"a":1}' in found[2]["message"]

@@ -92,6 +92,10 @@ def test_texts_without_letters_have_no_language(corpus, empty):
     assert language.identify(empty).count() == 0
 
 
+def test_numerals_are_no_letters():
+    assert language.LETTERS.findall("½ ² Ⅷ ٣ x2y été 一") == ["x", "y", "été", "一"]
+
+
 def test_limits_equal_direct_sums(spark):
     lengths = [0, 0, 3, 3, 5, 4096, 9000]
     rows = token_counts.context_limits(token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long"))).collect()

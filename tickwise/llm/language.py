@@ -8,6 +8,8 @@ and one.  The scores of all words of a text add up, and the best language wins.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -27,7 +29,9 @@ REMEMBERED_WORDS = 600_000
 #: Characters whose words are looked up together, unless a single text has more.
 TEXT_AT_A_TIME = 1_000_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of letters.  Python's word characters also hold numerals such as ½ and Ⅷ.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
+LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 @dataclass(frozen=True)

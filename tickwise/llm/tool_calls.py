@@ -23,6 +23,29 @@ REFERENCE = r"\"\$([A-Za-z0-9_-]+)\""
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list}
 
 
+def _number(text: str) -> float:
+    """A number with a fraction or exponent; equal numbers are written alike, so 1.0 counts as 1."""
+    value = float(text)
+    if value in (float("inf"), float("-inf")):
+        raise ValueError(f"{text} is too large")
+    return int(value) if value.is_integer() and abs(value) < 2**53 else value
+
+
+def _no_number(text: str) -> None:
+    raise ValueError(f"{text} is not JSON")
+
+
+def read_json(text: str) -> object:
+    """The value of a JSON text; NaN and Infinity are not JSON."""
+    return json.loads(text, parse_float=_number, parse_constant=_no_number)
+
+
+def write_json(value: object) -> str:
+    """Canonical JSON.  Half of a surrogate pair, which UTF-8 can't hold, stays an escape."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def problem(arguments: str | None, schema: dict | None) -> str | None:
     """The first reason why arguments do not fit a tool's schema, or None.
 
@@ -32,7 +55,7 @@ def problem(arguments: str | None, schema: dict | None) -> str | None:
     if schema is None:
         return "unknown_tool"
     try:
-        values = json.loads(arguments or "")
+        values = read_json(arguments or "")
     except (ValueError, RecursionError):
         return "not_json"
     if not isinstance(values, dict):
@@ -55,7 +78,7 @@ def problem(arguments: str | None, schema: dict | None) -> str | None:
 def canonical(text: str | None) -> object:
     """The JSON value of a text, or the text itself where it isn't JSON."""
     try:
-        return json.loads(text) if text is not None else None
+        return read_json(text) if text is not None else None
     except (ValueError, RecursionError):
         return text
 
@@ -100,7 +123,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         rows = []
         for one, name, given, result in zip(call_id, tool, arguments, content, strict=True):
             message = {"id": one, "tool": name, "arguments": canonical(given), "result": canonical(result)}
-            rows.append((problem(given, schemas.get(name)), json.dumps(message, sort_keys=True, separators=(",", ":"), ensure_ascii=False)))
+            rows.append((problem(given, schemas.get(name)), write_json(message)))
         return pd.DataFrame(rows, columns=["problem", "message"])
 
     text = lambda name: F.col(name).cast("string")
