@@ -43,23 +43,15 @@ def words(text: Column) -> Column:
 def seed_hashes(rows: DataFrame, key: str, at: str) -> DataFrame:
     """One row per seed and window of the column ``words``: ``seed_hash``, ``key`` and the window's first word ``at``.
 
-    Every word is hashed once, and the seeds join these hashes.
+    Every word is hashed once, and the seeds join these hashes.  Each word's row holds the words after it
+    too, so that the seeds are compiled code instead of a function over the array.
     """
-    rows = rows.select(key, parse_once(F.transform("words", lambda word: F.xxhash64(word))).alias("words"))
-    windows = F.size("words") - (SHORTEST_SEED - 1)
-    start = F.sequence(F.lit(0), windows - 1)
-
-    def hashed(n: int) -> Column:
-        fits = lambda i: i + SEEDS[n][-1] < F.size("words")
-        return F.transform(start, lambda i: F.when(fits(i), F.xxhash64(F.lit(n), *[F.get("words", i + k) for k in SEEDS[n]])))
-
-    hashes = F.concat(*map(hashed, range(len(SEEDS))))
-    return (
-        rows.filter(F.size("words") >= LEAST_WORDS)
-        .select(key, windows.alias("windows"), F.posexplode(hashes).alias("place", "seed_hash"))
-        .filter("seed_hash IS NOT NULL")
-        .select("seed_hash", key, (F.col("place") % F.col("windows")).alias(at))
-    )
+    places = sorted({place for seed in SEEDS for place in seed})
+    rows = rows.filter(F.size("words") >= LEAST_WORDS).select(key, parse_once(F.transform("words", lambda word: F.xxhash64(word))).alias("words"))
+    shifted = rows.select(key, *[F.slice("words", place + 1, F.size("words")).alias(f"w{place}") for place in places])
+    windows = shifted.select(key, F.posexplode(F.arrays_zip(*[f"w{place}" for place in places])).alias(at, "w"))
+    hashes = [F.when(F.col(f"w.w{seed[-1]}").isNotNull(), F.xxhash64(F.lit(n), *[F.col(f"w.w{place}") for place in seed])) for n, seed in enumerate(SEEDS)]
+    return windows.select(key, at, F.explode(F.array(*hashes)).alias("seed_hash")).filter("seed_hash IS NOT NULL").select("seed_hash", key, at)
 
 
 def equal_runs(words: str, item_words: str, shift: Column, first_hit: Column, last_hit: Column) -> Column:

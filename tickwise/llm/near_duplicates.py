@@ -33,8 +33,8 @@ BAND_VALUES = 5
 #: Members compared with one document in the same task.
 MEMBERS_PER_TASK = 500
 
-#: Documents of a bucket that are compared with each other, or with as many others, in the same task.
-BLOCK = 250
+#: Documents that are compared with each other, or with as many others, in the same task.
+BLOCK = 500
 
 #: Integers that hold four bits of each signature value.  Two sets of similarity 0.75 agree in
 #: 138 of 180 places on average, and in fewer than 109 once in three million times.
@@ -198,51 +198,51 @@ def _likely(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between components that two blocks of a bucket, or one, hold; one link for each two components.
-
-    Documents that share several buckets are compared in the first of them.
-    """
+    """Links between components within two blocks of a family, or one; one link for each two components."""
     second = rows["second"].to_numpy()
     left = np.flatnonzero(~second)
     right = np.flatnonzero(second) if second.any() else left
     component, sizes = rows["component"].to_numpy(), rows["n_shingles"].to_numpy()
-    bands, sketch = np.stack(rows["bands"]), np.stack(rows["sketch"]).view(np.uint64)
+    sketch = np.stack(rows["sketch"]).view(np.uint64)
     wanted = component[left][:, None] != component[right]
     wanted &= 100 * np.minimum(sizes[left][:, None], sizes[right]) >= SIMILAR_PERCENT * np.maximum(sizes[left][:, None], sizes[right])
     wanted &= _likely(sketch[left], sketch[right])
     a, b = np.nonzero(np.triu(wanted, 1) if right is left else wanted)
-    a, b = left[a], right[b]
-    first = bands[a, (bands[a] == bands[b]).argmax(axis=1)] == rows["bucket"].iloc[0]
-    texts, sets, linked, found = rows["text"].to_numpy(), {}, set(), []
-    for i, j in zip(a[first].tolist(), b[first].tolist(), strict=True):
+    texts, ids, sets, linked, found = rows["text"].to_numpy(), rows["doc_id"].to_numpy(), {}, set(), []
+    for i, j in zip(left[a].tolist(), right[b].tolist(), strict=True):
         ends = (min(component[i], component[j]), max(component[i], component[j]))
         if ends in linked:
             continue
-        one, other = (sets.get(k) if k in sets else sets.setdefault(k, shingle_sets([texts[k]])[0]) for k in (i, j))
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        if 100 * common >= SIMILAR_PERCENT * (len(one) + len(other) - common):
+        for k in (i, j):
+            if k not in sets:
+                sets[k] = shingle_sets([texts[k]])[0]
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if 100 * common >= SIMILAR_PERCENT * (len(sets[i]) + len(sets[j]) - common):
             linked.add(ends)
-            found.append((rows["doc_id"].iloc[i], rows["doc_id"].iloc[j]))
+            found.append((ids[i], ids[j]))
     return pd.DataFrame(found, columns=["a", "b"])
 
 
 def links_across(mixed: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between the components that meet in the buckets ``mixed``.
 
-    Each bucket is cut into blocks, and a text goes once to every task that compares its block.
+    Documents that are connected by buckets form a family.  Each family is cut into blocks, and a
+    text goes once to every task that compares its block.
     """
-    blocks = mixed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own, to = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("to")
-    dealt = mixed.join(blocks, "bucket").select("bucket", "doc_id", "n_shingles", "component", own.alias("own"), to)
-    tasks = dealt.select(
-        "bucket", "doc_id", "n_shingles", "component", F.least("own", "to").alias("one"), F.greatest("own", "to").alias("other"), (F.col("own") > F.col("to")).alias("second")
+    first = mixed.groupBy("bucket").agg(F.min("doc_id").alias("b"))
+    families = components(mixed.join(first, "bucket").select(F.col("doc_id").alias("a"), "b").distinct()).toDF("doc_id", "family")
+    members = settle(
+        mixed.select("doc_id", "n_shingles", "component").distinct().join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
+        .join(signed.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
     )
-    signs = signed.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"])
-    wanted = settle(tasks.join(signs, "doc_id"))
+    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own, to = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("to")
+    dealt = members.join(blocks, "family").select(*members.columns, own.alias("own"), to)
+    wanted = settle(dealt.select(*members.columns, F.least("own", "to").alias("one"), F.greatest("own", "to").alias("other"), (F.col("own") > F.col("to")).alias("second")))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return (
-        join_counted(texts, wanted, ["doc_id"], "inner", F.lit(BANDS + SKETCH))
-        .groupBy("bucket", "one", "other").applyInPandas(_compare_blocks, "a long, b long")
+        join_counted(texts, wanted, ["doc_id"], "inner", F.lit(SKETCH))
+        .groupBy("family", "one", "other").applyInPandas(_compare_blocks, "a long, b long")
     )
 
 
