@@ -84,6 +84,16 @@ def test_repeated_bytes_equal_brute_force(spark, empty):
     assert repeated_text.without_repeats(empty).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none_keep_their_own_spans(spark):
+    shared, lone, tail = prose(720, 60), prose(721, 200), prose(722, 200)
+    rows = [(1, shared + " first"), (1, lone), (2, "second " + shared), (None, tail), (None, shared + " third"), (3, prose(723, 90)), (3, prose(723, 90))]
+    found = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = Counter((row["doc_id"], row["kept_sha256"]) for row in found)
+    # The space after the shared passage is repeated too.
+    expected = [(1, "first"), (1, lone), (2, "second "), (None, tail), (None, "third"), (3, ""), (3, "")]
+    assert kept == Counter((key, hashlib.sha256(text.encode()).hexdigest()) for key, text in expected)
+
+
 def test_passages_with_changed_words_are_leaks(spark, corpus, empty):
     item = prose(500, 30)
     changed = item.split()
@@ -186,6 +196,14 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.filter("page_id < 0")).count() == 0
 
 
+def test_a_table_of_listed_hosts_is_split_when_it_is_long(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "FILTER_KEYS", 50)
+    pages = spark.createDataFrame([(i, f"http://Site{i % 900}.org/a") for i in range(1000)] + [(1000, None)], "page_id long, url string")
+    listed = spark.createDataFrame([(f"SITE{i}.org",) for i in range(0, 1200, 3)] + [("site3.org",), (None,)], "host string")
+    found = {row["page_id"]: row["verdict"] for row in url_filter.judge_urls(pages, listed).collect()}
+    assert found == {i: "block" if i % 900 % 3 == 0 else "allow" for i in range(1000)} | {1000: "allow"}
+
+
 def test_the_cascade_is_exact_for_every_key(spark):
     from pyspark.sql import functions as F
 

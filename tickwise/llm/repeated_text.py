@@ -39,9 +39,15 @@ PLACE = np.uint64((1 << 24) - 1)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xBF58476D1CE4E5B9)
 
+#: Added to every byte for a second, independent family of names.
+SECOND_FAMILY = np.uint64(1 << 32)
+
 REPEATED, OPEN = 1, 2
 
-FOUND = "core long, block long, doc_id long, place long"
+#: What tells texts apart: the id (-1 for none) and a hash of the text.
+KEY = ["id_key", "text_hash"]
+
+FOUND = "core long, block long, id_key long, text_hash long, place long"
 
 
 def pair_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -89,7 +95,7 @@ def unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places >> 18, (places >> 10) & 255, (places >> 2) & 255
 
 
-def gathered(ids: list, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def gathered(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Texts put together in arrays of about ``PIECE`` bytes: the bytes, and for each text or
     piece its row, where it begins in the array and where in its text."""
     parts, held = [], 0
@@ -130,11 +136,12 @@ def blocks(data, row, at, begin):
     return grams[anchor], pair_names(names, offset.astype(np.uint64)), row[part], pack(start - at[part] + begin[part], count, offset)
 
 
-def cells(names, start, count, offset):
+def cells(data, start, count, offset):
     """Second pass: each open block's windows by their distance from the anchor, in cells.
 
     The core of a cell is what all windows of a full cell have in common, so equal windows
     always lie in cells with equal cores."""
+    names = double(data, 1, 128)
     nearest, furthest = (offset - count + 1) // CELL, offset // CELL
     each = furthest - nearest + 1
     block = np.repeat(np.arange(len(start)), each)
@@ -147,22 +154,23 @@ def cells(names, start, count, offset):
     return core, whole, block, first, last - first + 1
 
 
-def windows(names, start, count, offset):
-    """Third pass: the windows of each open cell one by one."""
+def windows(data, start, count, offset):
+    """Third pass: the windows of each open cell one by one, each with two independent names."""
     block = np.repeat(np.arange(len(start)), count)
     first = start[block] + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    name = range_names(names, first, first + LENGTH)
-    return name, name, block, first, np.ones_like(first)
+    core, whole = (range_names(double(data + family, 1, 128), first, first + LENGTH) for family in (np.uint64(0), SECOND_FAMILY))
+    return core, whole, block, first, np.ones_like(first)
 
 
-def _found(ids: pd.Series, parts: list[tuple]) -> pd.DataFrame:
+def _found(texts: pd.DataFrame, parts: list[tuple]) -> pd.DataFrame:
     core, block, row, place = (np.concatenate([part[i] for part in parts]) if parts else np.zeros(0, np.int64) for i in range(4))
-    return pd.DataFrame({"core": core.view(np.int64), "block": block.view(np.int64), "doc_id": ids.to_numpy()[row], "place": place})
+    keys = {name: texts[name].to_numpy()[row] for name in KEY}
+    return pd.DataFrame({"core": core.view(np.int64), "block": block.view(np.int64), **keys, "place": place})
 
 
 def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield _found(batch["doc_id"], [blocks(*part) for part in gathered(batch["doc_id"], batch["text"].tolist())])
+        yield _found(batch, [blocks(*part) for part in gathered(batch["text"].tolist())])
 
 
 def next_pass(cut: Callable) -> Callable:
@@ -171,7 +179,7 @@ def next_pass(cut: Callable) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts, opened = [], batch["open"].tolist()
-            for data, row, at, begin in gathered(batch["doc_id"], batch["text"].tolist()):
+            for data, row, at, begin in gathered(batch["text"].tolist()):
                 places = [opened[r] for r in row]
                 part = np.repeat(np.arange(len(row)), [len(p) for p in places])
                 start, count, offset = unpack(np.concatenate(places).astype(np.int64))
@@ -179,15 +187,15 @@ def next_pass(cut: Callable) -> Callable:
                 part, start, count, offset = part[own], start[own], count[own], offset[own]
                 if len(part):
                     shift = at[part] - begin[part]
-                    core, block, of, first, n = cut(double(data, 1, 128), start + shift, count, offset)
+                    core, block, of, first, n = cut(data, start + shift, count, offset)
                     parts.append((core, block, row[part[of]], pack(first - shift[of], n, np.zeros_like(n))))
-            yield _found(batch["doc_id"], parts)
+            yield _found(batch, parts)
 
     return run
 
 
 def judged(found: DataFrame) -> DataFrame:
-    """Per document, the places whose core is found again, with the verdict in the two lowest bits.
+    """Per text, the places whose core is found again, with the verdict in the two lowest bits.
 
     ``REPEATED`` is set where the whole block is found again.  ``OPEN`` is set where the next pass
     has to look closer: at blocks found nowhere else as a whole, and at one of each
@@ -199,19 +207,19 @@ def judged(found: DataFrame) -> DataFrame:
     block = F.col("block")
     first = ~before.eqNullSafe(block)
     return settle(
-        found.select("core", "doc_id", "place", first.alias("first"), (first & ~after.eqNullSafe(block)).alias("alone"), (before.isNotNull() | after.isNotNull()).alias("shared"))
+        found.select("core", *KEY, "place", first.alias("first"), (first & ~after.eqNullSafe(block)).alias("alone"), (before.isNotNull() | after.isNotNull()).alias("shared"))
         .withColumn("some_alone", F.max("alone").over(same_core))
         .filter("shared")
-        .select("doc_id", (F.col("place") + F.when(F.col("alone"), 0).otherwise(REPEATED) + F.when(F.col("first") & F.col("some_alone"), OPEN).otherwise(0)).alias("place"))
-        .groupBy("doc_id")
+        .select(*KEY, (F.col("place") + F.when(F.col("alone"), 0).otherwise(REPEATED) + F.when(F.col("first") & F.col("some_alone"), OPEN).otherwise(0)).alias("place"))
+        .groupBy(*KEY)
         .agg(F.collect_list("place").alias("places"))
     )
 
 
 def marked(done: DataFrame, verdict: int, name: str) -> DataFrame:
-    """The places of each document that have a verdict."""
+    """The places of each text that have a verdict."""
     own = F.filter("places", lambda place: place.bitwiseAND(F.lit(verdict)) != 0)
-    return done.select("doc_id", own.alias(name)).filter(F.size(name) > 0)
+    return done.select(*KEY, own.alias(name)).filter(F.size(name) > 0)
 
 
 def united(lists: pd.Series) -> pd.Series:
@@ -226,28 +234,32 @@ def united(lists: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the columns of ``KEY`` and ``text`` as bytes."""
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("binary")
+    return docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(-1)).alias("id_key"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """The byte spans of each text that are covered by strings of 200 bytes which also start
     somewhere else in the corpus, the same text included.
 
-    Returns ``doc_id`` and ``spans``, an array of start, end, start, end and so on, for the documents
-    that have any.  Strings never cross texts.  Rows that repeat an id are texts of their
-    own when strings are compared, and share their spans.  Rows without an id have none.
+    Takes rows of ``keyed`` and returns the columns of ``KEY`` and ``spans``, an array of start, end, start, end and
+    so on, for the texts that have any.  Strings never cross texts, and every row is a text of its
+    own, also where rows share an id or have none.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).filter(
-        f"octet_length(text) >= {LENGTH} AND doc_id IS NOT NULL"
-    )
+    texts = docs.select(*KEY, "text").filter(f"octet_length(text) >= {LENGTH}")
     passes = [judged(texts.mapInPandas(first_pass, FOUND))]
     for cut in (cells, windows):
         left = marked(passes[-1], OPEN, "open")
-        passes.append(judged(join_counted(texts, left, ["doc_id"], "inner", F.size("open")).mapInPandas(next_pass(cut), FOUND)))
+        passes.append(judged(join_counted(texts, left, KEY, "inner", F.size("open")).mapInPandas(next_pass(cut), FOUND)))
     unite = F.pandas_udf(united, "array<long>")
     spans = None
     for done in passes:
         own = marked(done, REPEATED, "places")
         spans = own if spans is None else spans.union(own)
     return settle(
-        spans.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")).select("doc_id", unite("places").alias("spans"))
+        spans.groupBy(*KEY).agg(F.flatten(F.collect_list("places")).alias("places")).select(*KEY, unite("places").alias("spans"))
     )
 
 
@@ -276,8 +288,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows.append((len(text), len(text) - len(kept), n, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    spans = repeated_spans(docs)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts = keyed(docs)
+    spans = repeated_spans(texts)
     cut = F.pandas_udf(measure, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    joined = join_counted(texts, spans, ["doc_id"], "left", F.size("spans"))
+    joined = join_counted(texts, spans, KEY, "left", F.size("spans"))
     return joined.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")

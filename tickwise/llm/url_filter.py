@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,13 @@ from tickwise.llm.common import lower_ascii, settle
 BITS_PER_KEY = 8
 HASHES = 5
 
-#: Keys of one filter that are sent to every executor (128 MB); beyond it the list is joined.
+#: About the most keys in one filter that is sent to every executor (128 MB).  A longer list is split by
+#: the keys' hashes, and each part has a cascade of its own.
 FILTER_KEYS = 1 << 27
 
+#: Bytes of a filter that one task puts together at a time.
+PART_BYTES = 1 << 13
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -44,7 +49,7 @@ RULES = (
     Rule("net", "/fr/", "block"),
 )
 
-#: Hosts with one of these words between dots or hyphens are listed.
+#: Words that put a host on the list when no list is given.
 LISTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 
 
@@ -109,28 +114,46 @@ def asks(spark: SparkSession, cascade: Cascade, question: Callable):
     return F.pandas_udf(answer, "boolean")
 
 
-def build_cascade(keys: DataFrame) -> Cascade | None:
-    """From settled rows of ``first``, ``second`` and ``listed``; None when a filter would be too large."""
+def fill_filter(keys: DataFrame, level: int, size: int) -> np.ndarray:
+    """A filter of ``size`` bytes with the bits of all keys.  Spark packs it, and the driver only lines up the parts."""
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(8 * PART_BYTES, np.uint8)
+        bits[rows["place"].to_numpy() % len(bits)] = 1
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "data": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    places = keys.select(F.explode(places_udf(level, 8 * size)("first", "second")).alias("place"))
+    parts = places.withColumn("part", F.floor(F.col("place") / (8 * PART_BYTES))).groupBy("part").applyInPandas(pack, "part long, data binary")
+    data = np.zeros(-(-size // PART_BYTES) * PART_BYTES, np.uint8)
+    for part, packed in parts.toLocalIterator():
+        data[part * PART_BYTES : (part + 1) * PART_BYTES] = np.frombuffer(packed, np.uint8)
+    return data[:size]
+
+
+def build_cascade(keys: DataFrame) -> Cascade:
+    """From settled rows of ``first``, ``second`` and ``listed``."""
     inside, outside, filters = keys.filter("listed"), keys.filter("NOT listed"), []
     while (n := inside.count()) > 0:
-        if n > FILTER_KEYS:
-            return None
-        level, size = len(filters), n * BITS_PER_KEY // 8 + 8
-
-        place = F.explode(places_udf(level, 8 * size)("first", "second")).alias("place")
-        bit = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (F.col("place") % 8 + 1).cast("int"))
-        bits = inside.select(place).groupBy(F.floor(F.col("place") / 8).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-        data = np.zeros(size, np.uint8)
-        data[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.uint8)
-        filters.append(data)
+        level = len(filters)
+        filters.append(fill_filter(inside, level, n * BITS_PER_KEY // 8 + 8))
         mistaken = asks(keys.sparkSession, Cascade(list(filters)), lambda cascade, *hashes, level=level: cascade.passes(level, *hashes))
         inside, outside = settle(outside.filter(mistaken("first", "second"))), inside
     return Cascade(filters)
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, listed_words: tuple[str, ...] = LISTED_WORDS) -> DataFrame:
+def hosts_with_words(pages: DataFrame, words: tuple[str, ...] = LISTED_WORDS) -> DataFrame:
+    """A block list for corpora that come without one: the hosts of ``pages`` that have one of the words between
+    dots or hyphens."""
+    host, _ = host_and_path(F.col("url"))
+    return pages.select(host.alias("host")).filter(F.col("host").rlike(rf"(?:^|[.-])(?:{'|'.join(words)})(?:[.-]|$)"))
+
+
+def judge_urls(pages: DataFrame, listed: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """A verdict for every URL.
 
+    ``listed`` has the blocked hosts in a column ``host``; A-Z count as a-z, repeated and null hosts do no harm, and
+    a subdomain is listed on its own.  Without it, ``hosts_with_words`` makes the list.
+
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, one row for each row of ``pages``.  The longest
     rule decides; without one, hosts on the block list are blocked and all others, the empty
     host included, are allowed.
@@ -138,15 +161,17 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, listed_words:
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     hashes = {"first": F.xxhash64("host"), "second": F.xxhash64("host", F.lit(1))}
-    is_listed = F.col("host").rlike(rf"(?:^|[.-])(?:{'|'.join(listed_words)})(?:[.-]|$)")
-    keys = settle(urls.select("host").distinct().withColumns(hashes | {"listed": is_listed}))
-    cascade = build_cascade(keys)
-    if cascade is None:
-        judged = urls.join(keys.select("host", "listed"), "host")
-    else:
-        listed = asks(pages.sparkSession, cascade, Cascade.listed)
-        judged = urls.withColumn("listed", listed(hashes["first"], hashes["second"]))
+    blocked = (hosts_with_words(pages) if listed is None else listed).select(lower_ascii(F.col("host")).alias("host"))
+    both = urls.select("host", F.lit(True).alias("seen"), F.lit(False).alias("listed")).union(blocked.select("host", F.lit(False), F.lit(True)))
+    keys = settle(both.groupBy("host").agg(F.max("seen").alias("seen"), F.max("listed").alias("listed")).filter("seen").drop("seen").withColumns(hashes))
+    # Later filters hold the unlisted hosts that were mistaken, about one in fifty.
+    largest = keys.agg(F.greatest(F.count_if("listed"), (F.count("*") / 32).cast("long"))).first()[0]
+    parts, judged = largest // FILTER_KEYS + 1, []
+    for part in range(parts):
+        own = F.pmod("first", F.lit(parts)) == part
+        is_listed = asks(pages.sparkSession, build_cascade(keys.filter(own)), Cascade.listed)
+        judged.append(urls.withColumns(hashes).filter(own).withColumn("listed", is_listed("first", "second")))
     decided = longest_rule(F.col("host"), F.col("path"), rules)
-    return judged.withColumn("decided", decided).select(
+    return reduce(DataFrame.union, judged).withColumn("decided", decided).select(
         "page_id", "host", "path", "decided.rule", F.coalesce("decided.verdict", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict")
     )
