@@ -86,6 +86,29 @@ def test_a_stop_while_the_minute_table_is_written_loses_nothing(spark, landed, m
     assert sorted(run().collect()) == sorted(reports.tumbling_summary(spark, landed).collect())
 
 
+def test_a_stop_and_a_lost_checkpoint_leave_each_row_once(spark, landed, monkeypatch):
+    write, calls = stream.write_epoch, []
+
+    def stopping(rows, base, epoch):
+        calls.append(base)
+        if base.endswith("/summaries") and sum(b == base for b in calls) == 3:
+            raise RuntimeError("stopped")
+        write(rows, base, epoch)
+
+    monkeypatch.setattr(stream, "write_epoch", stopping)
+    run = lambda checkpoint: stream.resumable_trade_stream(spark, f"{landed}/landing", f"{landed}/out", f"{landed}/{checkpoint}")
+    with pytest.raises(StreamingQueryException):
+        run("first")
+    assert spark.read.parquet(f"{landed}/out/alerts").select("batch_id").distinct().count() == 3
+    alerts = reports.large_trade_alerts(spark, landed)
+    expected = [(0, 25, 45, 4, alerts.count())]
+    assert [tuple(row) for row in run("second").collect()] == expected
+    assert [tuple(row) for row in run("third").collect()] == expected
+    assert sorted(spark.read.parquet(f"{landed}/out/alerts").select(alerts.columns).collect()) == sorted(alerts.collect())
+    summaries = reports.batch_symbol_summary(spark, landed)
+    assert sorted(spark.read.parquet(f"{landed}/out/summaries").select(summaries.columns).collect()) == sorted(summaries.collect())
+
+
 def test_seen_offsets_merge_when_gaps_close(spark, scratch):
     seen, found = SeenOffsets(f"{scratch}/seen", "offset"), []
     for epoch, offsets in enumerate([[0, 1, 2, 9], [4, 5, 2], [3, 3, 9], [6, 8, None], [7, 0, 5], [7]]):

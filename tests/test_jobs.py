@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.plans import jobs, reports
-from tickwise.sources import tables
+from tickwise.sources import storage, tables
 from tickwise.sources.storage import current_version, list_children
 
 
@@ -69,3 +70,31 @@ def test_quantiles_stay_within_the_rank_error(spark, small_tables):
             below = sum(1 for x in xs if x < v)
             at_most = sum(1 for x in xs if x <= v)
             assert v in xs and below - 0.001 * n <= q * n <= at_most + 0.001 * n and not math.isnan(v)
+
+
+def test_a_stopped_archive_job_leaves_each_row_in_one_place(spark, small_tables, scratch, monkeypatch):
+    """Stops when the archive is written and the live table is not, then runs again, also with rows that landed later."""
+    landed = f"{scratch}/landed"
+    for name in ("summary_store", "alert_store"):
+        rows = tables.read_table(spark, small_tables, name)
+        rows.where("id % 3 > 0").write.parquet(f"{landed}/{name}.parquet")
+    publish = storage.publish_as
+
+    def stop(*arguments):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(storage, "publish_as", stop)
+    with pytest.raises(RuntimeError):
+        jobs.stored_table_archive(spark, landed, f"{scratch}/out", keep_days=1)
+    monkeypatch.setattr(storage, "publish_as", publish)
+    once = sorted(map(str, jobs.stored_table_archive(spark, landed, f"{scratch}/out", keep_days=1).collect()))
+    assert once == sorted(map(str, jobs.stored_table_archive(spark, landed, f"{scratch}/out", keep_days=1).collect()))
+    assert storage.committed_epochs(spark, f"{scratch}/out/alert_store/live") == [1]
+
+    got = jobs.stored_table_archive(spark, small_tables, f"{scratch}/out", keep_days=1)
+    whole = jobs.stored_table_archive(spark, small_tables, f"{scratch}/other", keep_days=1)
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+    for name in ("summary_store", "alert_store"):
+        table = storage.ArchivedTable(spark, f"{scratch}/out/{name}", tables.SCHEMAS[name])
+        assert table.archived().count() > 0 or got.where("archived").isEmpty()
+        assert sorted(map(str, table.live().union(table.archived()).collect())) == sorted(map(str, tables.read_table(spark, small_tables, name).collect()))

@@ -17,6 +17,12 @@ def ms_to_instant(ms: Column) -> Column:
     return F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
+def epoch_us(ms: Column) -> Column:
+    """Epoch milliseconds as microseconds.  Times that no timestamp can hold become the first or last that one can, so
+    they are still before or after all others."""
+    return F.least(F.greatest(ms, F.lit(MIN_EPOCH_MS)), F.lit(MAX_EPOCH_MS)) * 1000
+
+
 def ms_to_whole_second(ms: Column) -> Column:
     """Epoch milliseconds to a timestamp truncated to the whole second."""
     return F.date_trunc("second", ms_to_instant(ms))
@@ -47,6 +53,11 @@ def truncate_to_minute(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)
 
 
+def truncate_to_hour(ts: Column) -> Column:
+    """Start of the UTC hour of an instant, independent of the session zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """later - earlier in seconds, as a double with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -246,6 +246,37 @@ def asof_rates(events: DataFrame, rates: DataFrame, time_col: str = "event_time"
     )
 
 
+def _lead_from(earlier: F.Column, later: F.Column) -> F.Column:
+    """The first microsecond that is nearer to the later of two observations (``at``, ``fetch_id``); the smaller id wins ties."""
+    total = earlier["at"] + later["at"]
+    return F.shiftright(total + F.when(later["fetch_id"] < earlier["fetch_id"], 1).otherwise(2), 1)
+
+
+def nearest_rates(events: DataFrame, observed: DataFrame, time_us: F.Column) -> DataFrame:
+    """Give each event the rate observed nearest to its time (microseconds), before or after it.
+
+    Adds the columns of ``asof_rates``.  An observation rules from halfway to the one before it until halfway to the
+    one after it.  Neighbours are found within each day, and across days from one row per day.
+    """
+    day = F.floor(F.col("at") / F.lit(24 * _MICROS_PER_HOUR))
+    seen = observed.where("rate IS NOT NULL").groupBy(F.unix_micros("observed_at").alias("at")).agg(F.min(F.struct("fetch_id", "rate")).alias("x"))
+    seen = seen.select("at", "x.*", F.struct("at", "x.fetch_id").alias("me"), day.alias("day"))
+    days = seen.groupBy("day").agg(F.min("me").alias("first"), F.max("me").alias("last"))
+    across = Window.orderBy("day")
+    days = days.select("day", F.lag("last").over(across).alias("day_before"), F.lead("first").over(across).alias("day_after"))
+    within = Window.partitionBy("day").orderBy("at")
+    near = seen.withColumns({"before": F.lag("me").over(within), "after": F.lead("me").over(within)}).join(days, "day")
+    before, after = F.coalesce("before", "day_before"), F.coalesce("after", "day_after")
+    rules = near.select(
+        "fetch_id", "rate",
+        F.timestamp_micros(F.coalesce(_lead_from(before, F.col("me")), F.col("at"))).alias("valid_from"),
+        F.timestamp_micros(_lead_from(F.col("me"), after)).alias("valid_to"),
+    )
+    # Events before the first observation take its rate.
+    first = seen.agg(F.min("at")).first()[0]
+    return asof_rates(events, rules, time_us=time_us if first is None else F.greatest(time_us, F.lit(first)))
+
+
 def outages(docs: DataFrame, currency: str = config.FX_CURRENCY) -> DataFrame:
     """Maximal runs of consecutive failed attempts, in (requested_at, fetch_id)
     order, with the time of the next success (null when none follows).

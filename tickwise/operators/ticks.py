@@ -25,12 +25,12 @@ from tickwise.functions.timefmt import ms_to_instant, utc_date
 # Reasons a frame cannot become a trade, in the order they are tested.
 REJECT_REASONS = ("not_object", "missing_field", "bad_symbol", "bad_number", "bad_time")
 
-def parse_frames(frames: DataFrame) -> DataFrame:
+def parse_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every frame; one output row per input row.
 
     Columns: landing_offset, received_at, is_object, s, p, q (text as sent),
-    p_value, q_value (finite doubles or null), E, t (bigints or null) and
-    reason (null for a good frame).
+    p_value, q_value (finite doubles or null), E, t (bigints or null),
+    reason (null for a good frame) and the input columns to ``keep``.
 
     The payload is parsed once; later stages only look at the values read.  Filters are not
     copied into the parse (see ``parse_once``).
@@ -60,6 +60,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         J.integer_value(value["E"], kind["E"]).alias("E"),
         J.integer_value(value["t"], kind["t"]).alias("t"),
         (is_object & missing).alias("missing"),
+        *keep,
     )
     finite = typed.select(
         "*", J.finite(F.col("p_number")).alias("p_value"), J.finite(F.col("q_number")).alias("q_value")
@@ -73,10 +74,19 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     )
     return finite.select(
         "landing_offset", "received_at", "is_object", "s", "p", "q", "p_value", "q_value", "E", "t",
-        reason.alias("reason"),
+        reason.alias("reason"), *keep,
     )
 
 
+def with_trade_details(parsed: DataFrame) -> DataFrame:
+    """Replaces the ``payload`` of parsed frames by two more fields of the event: ``traded_ms`` (``T``, the time of the trade, a bigint)
+    and ``sold`` (``m``, true when the seller took the buyer's offer, false the other way round)."""
+    read = parsed.withColumn("tick", J.parse_once(J.read_object(F.col("payload"), ("T", "m")))).drop("payload")
+    kinds = read.withColumns({f"kind_{k}": J.parse_once(J.kind(F.col("tick")[k])) for k in ("T", "m")})
+    sold = F.when(F.col("kind_m") == "BOOLEAN", F.col("tick")["m"].try_cast("boolean"))
+    return kinds.withColumns({"traded_ms": J.integer_value(F.col("tick")["T"], F.col("kind_T")), "sold": sold}).drop("tick", "kind_T", "kind_m")
+
+
 def one_per_offset(parsed: DataFrame) -> DataFrame:
     """Drop whole-row copies: rows equal in landing_offset are the same frame."""
     return parsed.dropDuplicates(["landing_offset"])
@@ -162,6 +172,13 @@ def trade_deliveries(frames: DataFrame) -> DataFrame:
     ).select("s", "t", "first.landing_offset", "first.received_at", "deliveries")
 
 
+def first_deliveries(parsed: DataFrame) -> DataFrame:
+    """Every exchange trade (s, t) once, as the frame that delivered it first."""
+    rest = [c for c in parsed.columns if c not in ("s", "t")]
+    first = F.min_by(F.struct(*rest), F.struct("received_at", "landing_offset"))
+    return parsed.where(F.col("s").isNotNull() & F.col("t").isNotNull()).groupBy("s", "t").agg(first.alias("first")).select("s", "t", "first.*")
+
+
 def sequence_gaps(frames: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     """Runs of trade ids missing per pair.
 

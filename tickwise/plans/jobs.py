@@ -9,11 +9,14 @@ written.  Reruns overwrite, never append, so a rerun leaves each row once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise import config
+from tickwise.functions.timefmt import local_wall_clock
 from tickwise.operators import activity as AC
 from tickwise.operators import alerts as A
 from tickwise.operators import conversion as C
@@ -23,7 +26,7 @@ from tickwise.operators import summaries as S
 from tickwise.operators import ticks as TK
 from tickwise.plans import reports
 from tickwise.sources import tables
-from tickwise.sources.storage import current_version, new_run_folder, publish_version, read_current, release
+from tickwise.sources.storage import ArchivedTable, current_version, new_run_folder, publish_version, read_current, release
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -148,3 +151,28 @@ def daily_market_report(spark: SparkSession, folder: str, summaries_root: str |
     summaries = read_current(spark, summaries_root) if summaries_root else summary_store_compaction(spark, folder)
     alerts = read_current(spark, alerts_root) if alerts_root else alert_store_compaction(spark, folder)
     return ST.market_days(summaries, alerts)
+
+
+def stored_table_archive(spark: SparkSession, folder: str, out: str | None = None, keep_days: int = 2) -> DataFrame:
+    """Moves old rows of both stored tables into an archive by day, so that the tables which the dashboard polls stay small.
+
+    Days are those of India time.  Rows ``keep_days`` or more days before the latest day go.  Returns the rows
+    and rupee value of every table and day, and whether the day is archived.  ``ArchivedTable`` says how the tables
+    lie under ``out``; run again there, the job takes in rows that have landed since.
+    """
+    out = _out(spark, out, "stored_table_archive")
+    stored = {name: ArchivedTable(spark, f"{out}/{name}", tables.SCHEMAS[name]) for name in ("summary_store", "alert_store")}
+    rows = {name: table.with_new(tables.read_table(spark, folder, name)) for name, table in stored.items()}
+    day = F.to_date(local_wall_clock(F.col("created_at")))
+    last_day = F.lit(max((last for table in rows.values() if (last := table.agg(F.max(day)).first()[0])), default=None)).cast("date")
+    for name, table in stored.items():
+        table.move(rows[name], day, F.coalesce(F.date_diff(last_day, day) >= keep_days, F.lit(False)))
+
+    value = {"summary_store": "total_volume_inr", "alert_store": "trade_volume_inr"}
+    parts = [
+        part.select(F.lit(name).alias("table_name"), day.alias("day"), F.col(value[name]).alias("value"), F.lit(archived).alias("archived"))
+        for name, table in stored.items() for part, archived in ((table.live(), False), (table.archived(), True))
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "day", "archived").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("value").alias("volume_inr")
+    ).select("table_name", "day", "rows", "volume_inr", "archived")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickwise import config
 from tickwise.operators import alerts as A
 from tickwise.operators import conversion as C
+from tickwise.operators import exchange_trades as ET
 from tickwise.operators import feed as FD
 from tickwise.operators import batch_runs as BR
 from tickwise.operators import fx
@@ -154,6 +155,37 @@ def quote_currency_revaluation(spark: SparkSession, folder: str) -> DataFrame:
     return C.quote_currency_values(priced, fx.all_rates(tables.fx_documents(spark, folder)))
 
 
+def stablecoin_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the dollar stablecoin trades from the official dollar, since the rupee conversion takes one for the other."""
+    good = C.stablecoin_ticks(TK.good_frames(TK.parse_frames(tables.tick_feed(spark, folder))))
+    priced = C.priced_ticks(TK.one_per_offset(good), rate_timeline(spark, folder))
+    return C.stablecoin_premium(priced, fx.all_rates(tables.fx_documents(spark, folder)))
+
+
+def trade_rate_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Past trades priced again at the rate observed nearest to them, to correct stale and fallback rates."""
+    wanted = TK.good_frames(TK.subscribed(TK.parse_frames(tables.tick_feed(spark, folder))))
+    trades = C.subscribed_trades(TK.one_per_offset(wanted), rate_timeline(spark, folder), keep=("p_value", "q_value"))
+    return C.restated_trades(trades, fx_rate_extract(spark, folder))
+
+
+def exchange_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades of the subscribed pairs, each once however often it was delivered, with its exchange id, time and side."""
+    frames = TK.subscribed(TK.parse_frames(tables.tick_feed(spark, folder), keep=("payload",)))
+    first = TK.first_deliveries(TK.with_trade_details(frames))
+    return C.subscribed_trades(first, rate_timeline(spark, folder), keep=("t", "traded_ms", "sold"))
+
+
+def price_candles(spark: SparkSession, folder: str, size_seconds: int = 60) -> DataFrame:
+    """Candles without holes for a candlestick chart, with bought and sold value."""
+    return ET.candles(exchange_trades(spark, folder), size_seconds)
+
+
+def split_order_alerts(spark: SparkSession, folder: str, max_gap_ms: int = 1000) -> DataFrame:
+    """Runs of quick trades on one side that are worth an alert together, as a large order filled in parts raises none."""
+    return ET.large_runs(exchange_trades(spark, folder), max_gap_ms)
+
+
 # ---------------------------------------------------------------------------
 # Trade topic
 
@@ -229,6 +261,11 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return M.arrival_lateness(decoded_trades(spark, folder))
 
 
+def trade_visibility_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long trades take from the exchange until the dashboard can show them, per symbol."""
+    return BR.visibility_latency(decoded_trades(spark, folder), tables.batch_runs(spark, folder))
+
+
 def volume_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Per-symbol quantiles of trade value from mergeable sketches; the rank
     error is at most records/accuracy, ten times inside a 0.001 budget."""

@@ -20,8 +20,9 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 _VERSION_PREFIX = "v="
 
@@ -151,6 +152,51 @@ class PartVersions:
         self.replaced = [before[part] for part in parts if before.get(part) in self.written]
 
 
+class ArchivedTable:
+    """A table whose old rows move to an archive.
+
+    ``live/epoch=N`` holds the live table after move N, and ``archive/epoch=N/day=D`` the rows that move N took out of it.
+    A move first writes its part of the archive, then makes the new live table appear with one rename.  Readers
+    take the latest live table and the archive up to its number, so a move that was stopped halfway does not count, and
+    the next one overwrites it.  Every row is in exactly one place at any time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root, schema
+
+    def _last(self) -> int:
+        return max(committed_epochs(self.spark, f"{self.root}/live"), default=0)
+
+    def live(self) -> DataFrame:
+        last = self._last()
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/live/epoch={last}") if last else self.spark.createDataFrame([], self.schema)
+
+    def archived(self) -> DataFrame:
+        last = self._last()
+        if last == 0:
+            return self.spark.createDataFrame([], self.schema)
+        with_parts = StructType([*self.schema, StructField("epoch", LongType()), StructField("day", DateType())])
+        return self.spark.read.schema(with_parts).parquet(f"{self.root}/archive").where(F.col("epoch") <= last).drop("epoch", "day")
+
+    def with_new(self, landed: DataFrame) -> DataFrame:
+        """The live rows and those landed rows whose ``id`` is neither in the live table nor in the archive."""
+        if self._last() == 0:
+            return landed
+        known = self.live().select("id").union(self.archived().select("id")).distinct().withColumnRenamed("id", "known_id")
+        return self.live().unionByName(landed.join(known, F.col("id").eqNullSafe(F.col("known_id")), "left_anti"))
+
+    def move(self, rows: DataFrame, day: Column, old: Column) -> None:
+        """Makes ``rows`` the live table, without those that are ``old``, which go to the archive by their ``day``.
+        With neither new nor old rows, nothing is written."""
+        if self._last() and rows.where(old).isEmpty() and rows.count() == self.live().count():
+            return
+        number, staging = self._last() + 1, f"{self.root}/staging-{uuid.uuid4().hex}"
+        rows.where(old).withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/archive/epoch={number}")
+        rows.where(~old).write.parquet(staging)
+        make_folder(self.spark, f"{self.root}/live")
+        publish_as(self.spark, staging, f"{self.root}/live/epoch={number}")
+
+
 def publish_version(df: DataFrame, table_root: str) -> str:
     """Write ``df`` as a new version of the table at ``table_root`` and make it
     current atomically.  Returns the version folder."""

@@ -7,6 +7,7 @@ whole batch ids, so the per-batch results of a micro-batch are complete.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -21,7 +22,7 @@ from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
 from tickwise.sources.delivery import Database, checkpoint_id
-from tickwise.sources.storage import EpochFolders, PartVersions, committed_epochs, write_epoch
+from tickwise.sources.storage import EpochFolders, PartVersions, committed_epochs, make_folder, publish_as, write_epoch
 from tickwise.streaming.common import SeenOffsets, read_epochs, read_landed, run
 
 ALERT_SCHEMA = T.StructType([
@@ -107,7 +108,7 @@ def broker_columns(raw: DataFrame) -> DataFrame:
 def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str, checkpoint: str,
                          threshold: float = config.ALERT_THRESHOLD, max_files_per_trigger: int | None = 1,
                          until_caught_up: bool = True, records: DataFrame | None = None,
-                         deliver: Callable[[DataFrame, str, str], None] | None = None):
+                         deliver: Callable[[DataFrame, str, str], None] | None = None, progress: str | None = None):
     """Per micro-batch: append large-trade alerts, then per-symbol batch
     summaries, to the stored tables.
 
@@ -126,14 +127,18 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
     (``alerts``), then the accepted summaries (``summaries``), to write them to a database too;
     ``key`` names the micro-batch of this checkpoint, and a replay gives the same key again.  ``records`` replaces the landing folder with another
     record stream, such as ``broker_records``; records without a batch id
-    take the micro-batch id.  Returns the alerts when ``until_caught_up``.
+    take the micro-batch id.  ``progress`` is a folder for what a new checkpoint has to know
+    (see ``resumable_trade_stream``).  Returns the alerts when ``until_caught_up``.
     """
     if records is None:
         records = captured_records(spark, landing_dir, max_files_per_trigger)
-    trades, topic = M.decode(records, _KEEP), TopicRecords(checkpoint)
-    delivery = checkpoint_id(spark, checkpoint) if deliver else None
+    memory = progress or checkpoint
+    trades, topic = M.decode(records, (*_KEEP, "topic_partition") if progress else _KEEP), TopicRecords(memory)
+    delivery = checkpoint_id(spark, memory) if deliver else None
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
+        if progress:  # A new checkpoint counts from 0 again.
+            epoch = max(committed_epochs(spark, f"{progress}/done"), default=-1) + 1
         batch = topic.new(batch, epoch)
         batch = batch.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch).cast("bigint")))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -142,7 +147,7 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
                 return
             alerts = A.large_trades(batch, threshold)
             summaries = S.batch_summary(batch)
-            if not alerts.isEmpty():
+            if not alerts.isEmpty() or epoch in committed_epochs(spark, f"{out}/alerts"):
                 write_epoch(alerts, f"{out}/alerts", epoch)
                 accepted = ST.conform_alerts(alerts, ("batch_id", "msg_offset")).withColumns(ST.insert_defaults())
                 write_epoch(accepted, f"{out}/stored_alerts", epoch)
@@ -156,6 +161,8 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
                 deliver(accepted, "summaries", f"{delivery}-{epoch}")
             write_epoch(ST.refused_rows(alerts, summaries), f"{out}/rejects", epoch)
             write_epoch(S.batch_counts(batch, threshold), f"{out}/counts", epoch)
+            if progress:
+                _record_progress(batch, progress, epoch, threshold)
         finally:
             batch.unpersist()
 
@@ -165,6 +172,40 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
     return read_epochs(spark, f"{out}/alerts", ALERT_SCHEMA)
 
 
+_PROGRESS = "topic_partition int, records bigint, last_offset bigint, last_batch_id bigint, alerts bigint"
+
+
+def _progress(spark: SparkSession, progress: str) -> DataFrame:
+    done = committed_epochs(spark, f"{progress}/done")
+    return spark.read.schema(_PROGRESS).parquet(f"{progress}/done/epoch={done[-1]}") if done else spark.createDataFrame([], _PROGRESS)
+
+
+def _record_progress(batch: DataFrame, progress: str, epoch: int, threshold: float) -> None:
+    """Adds a stored micro-batch to the record of those before it; the new record appears with one rename."""
+    spark, staged = batch.sparkSession, f"{progress}/staged-{uuid.uuid4().hex}"
+    rows = batch.select("topic_partition", F.lit(1).cast("bigint").alias("records"), F.col("msg_offset").alias("last_offset"),
+                        F.col("batch_id").alias("last_batch_id"), A.is_large(F.col("volume_inr"), threshold).cast("bigint").alias("alerts"))
+    rows.union(_progress(spark, progress)).groupBy("topic_partition").agg(
+        F.sum("records").alias("records"), F.max("last_offset").alias("last_offset"), F.max("last_batch_id").alias("last_batch_id"), F.sum("alerts").alias("alerts")
+    ).write.parquet(staged)
+    make_folder(spark, f"{progress}/done")
+    publish_as(spark, staged, f"{progress}/done/epoch={epoch}")
+
+
+def resumable_trade_stream(spark: SparkSession, landing_dir: str | None, out: str, checkpoint: str, **options) -> DataFrame:
+    """Runs ``process_trade_stream`` so that its checkpoint may be deleted, as a change of schema or broker demands.
+
+    ``out/progress`` holds what was stored: the offsets seen, and a record that appears when a micro-batch is stored
+    whole.  With a new checkpoint the stream reads its input from the start, passes over records that were stored,
+    and writes a half-stored micro-batch again in its old place.  Leave ``max_files_per_trigger`` as it was if rows are also
+    delivered to a database.  Returns the record: per ``topic_partition`` the number of records, the last offset and
+    batch id, and the alerts raised.
+    """
+    progress = f"{out}/progress"
+    process_trade_stream(spark, landing_dir, out, checkpoint, progress=progress, **options)
+    return _progress(spark, progress)
+
+
 def write_stream_to_database(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, database: Database,
                              **options) -> DataFrame:
     """Runs ``process_trade_stream`` with a database behind it and reports what was delivered.
