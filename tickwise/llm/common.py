@@ -47,6 +47,15 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Lets executors delete the shuffle files of finished steps now.
+
+    Spark deletes them when the driver collects garbage, which a driver with little to do puts off.  Steps that repeat
+    would fill the disks with files that nothing reads any more.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def lower_ascii(column: Column) -> Column:
     """``column`` with A-Z lower-cased and every other character unchanged."""
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -101,6 +110,10 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     return join_counted(ordered, starts, [group, "part"], "inner").withColumn("place", F.col("row") + F.col("shift")).drop("row", "part", "shift")
 
 
+#: Links that one task reads.  Small tables of links would otherwise make as many tiny files a step as there are partitions.
+LINKS_PER_TASK = 500_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected links (``a``, ``b``).
 
@@ -117,6 +130,8 @@ def components(links: DataFrame) -> DataFrame:
         if state[0] == 0 or state == before:
             return edges.select("node", F.col("low").alias("component"))
         before = state
+        free_shuffles(edges.sparkSession)
+        edges = edges.coalesce(-(-state[0] // LINKS_PER_TASK))
         both = edges.union(edges.select("low", "node")).toDF("node", "near")
         least = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
         larger = both.filter("near > node").join(least, "node").select(F.col("near").alias("node"), F.col("least").alias("low")).distinct()
