@@ -241,3 +241,19 @@ def test_stream_publisher_equals_batch_publisher(spark, small_tables, scratch):
     expected = jobs.publish_trades(spark, small_tables, out=f"{scratch}/batch")
     assert sorted((r.landing_offset, bytes(r.value)) for r in got.collect()) == \
         sorted((r.landing_offset, bytes(r.value)) for r in expected.collect())
+
+
+def test_a_micro_batch_is_read_once(spark, scratch):
+    rows = [_message(n, 0, "btcinr", 200000.0, MS0 + n, 0) for n in range(20)]
+    _land(_messages(spark, rows), f"{scratch}/land")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(offset):
+        read.add(1)
+        return offset
+
+    records = STR.captured_records(spark, f"{scratch}/land").withColumn("msg_offset", counted("msg_offset"))
+    alerts = STR.process_trade_stream(spark, None, f"{scratch}/out", f"{scratch}/ckpt", records=records)
+    assert alerts.count() == 20
+    assert read.value == 20

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +15,9 @@ from tickwise.sources.storage import EpochFolders, committed_epochs, write_epoch
 #: Neighbouring offsets that are merged together.
 OFFSETS_PER_RANGE = 1 << 20
 
+#: New records of a micro-batch that one task handles, unless cores would stand idle.
+RECORDS_PER_TASK = 250_000
+
 _INTERVALS = "first bigint, last bigint"
 
 
@@ -46,6 +52,27 @@ def run(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
     return query
 
 
+def for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands every micro-batch and its id to ``process``.
+
+    A micro-batch is read and parsed anew for each action on it, so it is kept until ``process`` is done.
+    """
+    def kept(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            process(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    return rows.writeStream.foreachBatch(kept)
+
+
+def in_few_tasks(rows: DataFrame, count: int = 0) -> DataFrame:
+    """``rows`` in one task per core, or more if there are ``count`` of them.  What is kept in memory stays cut as it
+    was shuffled, and every later write of it would make as many small files."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, count // RECORDS_PER_TASK))
+
+
 class SeenOffsets:
     """The offsets that a stream has processed, as intervals that merge when the gap between them closes.
 
@@ -68,15 +95,17 @@ class SeenOffsets:
             offsets = offsets.union(spark.read.schema(_INTERVALS).parquet(f"{self.ledger}/epoch={earlier[-1]}").withColumn("is_new", F.lit(False)))
         # No interval crosses the border of a range, so every range is merged on its own.
         order = Window.partitionBy(F.floor(F.col("first") / OFFSETS_PER_RANGE)).orderBy("first", "is_new")
-        reached = offsets.withColumn("before", F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))).persist()
+        reached = in_few_tasks(offsets.withColumn("before", F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)))).persist()
         try:
             starts = F.when(F.col("before") >= F.col("first") - 1, 0).otherwise(1)
             runs = reached.withColumn("run", F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0)))
             merged = runs.groupBy(F.floor(F.col("first") / OFFSETS_PER_RANGE).alias("offset_range"), "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
             write_epoch(merged.select("first", "last"), self.ledger, epoch)
             self.own.wrote(spark, self.ledger, epoch)
-            known = reached.where(F.col("is_new") & (F.col("before") >= F.col("first"))).select(F.col("first").alias(self.key))
-            return batch.dropDuplicates([self.key]).join(known, self.key, "left_anti").select(*batch.columns)
+            is_known = F.coalesce(F.col("before") >= F.col("first"), F.lit(False))
+            known = reached.where(F.col("is_new") & is_known).select(F.col("first").alias(self.key))
+            new = batch.dropDuplicates([self.key]).join(known, self.key, "left_anti").select(*batch.columns)
+            return in_few_tasks(new, reached.where(F.col("is_new") & ~is_known).count())
         finally:
             reached.unpersist()
 

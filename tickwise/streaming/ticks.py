@@ -12,7 +12,7 @@ from tickwise.operators import fx
 from tickwise.operators import ticks as TK
 from tickwise.sources.storage import release, write_epoch
 from tickwise.sources.tables import FX_DOCUMENTS_SCHEMA
-from tickwise.streaming.common import SeenOffsets, read_epochs, read_landed, run
+from tickwise.streaming.common import SeenOffsets, for_each_batch, read_epochs, read_landed, run
 from tickwise.streaming.fx import accepted_timeline
 
 TRADES_SCHEMA = T.StructType([
@@ -71,7 +71,7 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
             release(cached)
             batch.unpersist()
 
-    query = run(parsed.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(parsed, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/trades", TRADES_SCHEMA)
@@ -115,7 +115,7 @@ def publish_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, o
         finally:
             release(cached)
 
-    query = run(parsed.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(parsed, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/topic={topic}", PUBLISHED_SCHEMA)

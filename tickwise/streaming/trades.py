@@ -22,8 +22,8 @@ from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
 from tickwise.operators import summaries as S
 from tickwise.sources.delivery import Database, checkpoint_id
-from tickwise.sources.storage import EpochFolders, PartVersions, committed_epochs, make_folder, publish_as, write_epoch
-from tickwise.streaming.common import SeenOffsets, read_epochs, read_landed, run
+from tickwise.sources.storage import EpochFolders, PartVersions, committed_epochs, make_folder, publish_as, release, write_epoch
+from tickwise.streaming.common import SeenOffsets, for_each_batch, in_few_tasks, read_epochs, read_landed, run
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -142,11 +142,13 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
         batch = topic.new(batch, epoch)
         batch = batch.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch).cast("bigint")))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [batch]
         try:
             if batch.isEmpty():
                 return
             alerts = A.large_trades(batch, threshold)
-            summaries = S.batch_summary(batch)
+            summaries = in_few_tasks(S.batch_summary(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(summaries)
             if not alerts.isEmpty() or epoch in committed_epochs(spark, f"{out}/alerts"):
                 write_epoch(alerts, f"{out}/alerts", epoch)
                 accepted = ST.conform_alerts(alerts, ("batch_id", "msg_offset")).withColumns(ST.insert_defaults())
@@ -164,9 +166,9 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
             if progress:
                 _record_progress(batch, progress, epoch, threshold)
         finally:
-            batch.unpersist()
+            release(cached)
 
-    query = run(trades.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(trades, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/alerts", ALERT_SCHEMA)
@@ -245,7 +247,7 @@ def fixed_trigger_summaries(spark: SparkSession, landing_dir: str, out: str, che
         write_epoch(S.batch_summary(batch.withColumn("batch_id", F.lit(epoch).cast("bigint"))),
                     f"{out}/summaries", epoch)
 
-    query = run(trades.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up, processing_time=interval)
+    query = run(for_each_batch(trades, each_batch), checkpoint, until_caught_up, processing_time=interval)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/summaries", SUMMARY_SCHEMA)
@@ -330,7 +332,7 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
                 F.sum("price_inr").alias("sum_p"), F.count("price_inr").alias("n_p"),
                 F.count(F.lit(1)).alias("trade_count"),
             )
-            merged = _add_window_sums(open_before, delta)
+            merged = in_few_tasks(_add_window_sums(open_before, delta))
             seen_now = rows.agg(F.greatest(seen, F.max("t_us")).alias("max_us")).first()[0]
             mark_now = None if seen_now is None else seen_now - late_us
             closed = F.lit(False) if mark_now is None else (F.col("ws_us") + F.lit(size_us) <= F.lit(mark_now))
@@ -344,7 +346,7 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
         finally:
             rows.unpersist()
 
-    query = run(trades.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(trades, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return windows_from_sink(spark, f"{out}/windows", size_seconds)
@@ -434,7 +436,7 @@ def tumbling_summary_upsert(spark: SparkSession, landing_dir: str, table: str, c
         finally:
             delta.unpersist()
 
-    query = run(trades.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(trades, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return upsert_table_summary(spark, table, size_seconds)
@@ -509,7 +511,7 @@ def stream_trade_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoi
         finally:
             rows.unpersist()
 
-    query = run(records.writeStream.foreachBatch(each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(records, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/kept", _DEDUP_OUT)
