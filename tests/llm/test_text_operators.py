@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter
+from time import perf_counter
 
 import numpy as np
 import pytest
@@ -105,3 +106,15 @@ def test_limits_equal_direct_sums(spark):
         assert row["truncated_tokens"] == sum(min(n, limit) for n in lengths)
         assert row["docs_over"] == sum(n > limit for n in lengths)
         assert row["quantile"] == pytest.approx(sum(n <= limit for n in lengths) / len(lengths))
+
+
+def test_letter_runs_are_found_fast():
+    odd = "x½y Ⅷ ab_c 9été 一٣ 𝒜½"
+    assert language.letter_runs(odd) == language.LETTERS.findall(odd)
+    text, times = "plain words, été and 12 more; " * 5_000, []
+    for find in (language.LETTERS.findall, language.letter_runs):
+        start = perf_counter()
+        words = find(text)
+        times.append(perf_counter() - start)
+        assert len(words) == 25_000
+    assert times[1] < times[0] / 4

@@ -32,6 +32,16 @@ TEXT_AT_A_TIME = 1_000_000
 #: Runs of letters.  Python's word characters also hold numerals such as ½ and Ⅷ.
 _NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
 LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_LETTERS_AND_NUMERALS = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(text: str) -> list[str]:
+    """What ``LETTERS`` finds in a text.  It tries every character against hundreds of numerals, so only runs that
+    hold one are left to it."""
+    runs = _LETTERS_AND_NUMERALS.findall(text)
+    if not runs or "".join(runs).isalpha():
+        return runs
+    return [word for run in runs for word in ([run] if run.isalpha() else LETTERS.findall(run))]
 
 
 @dataclass(frozen=True)
@@ -107,7 +117,7 @@ class Scorer:
             return [(UNDETERMINED, 0.0)] * len(texts)
         if len(self.row) >= len(self.model.words) + REMEMBERED_WORDS:
             self.start()
-        cut = [LETTERS.findall(text.lower()) if text else [] for text in texts]
+        cut = [letter_runs(text.lower()) if text else [] for text in texts]
         row, out = self.row, []
         self.learn([word for word in set().union(*cut) if word not in row])
         for words in cut:
