@@ -119,6 +119,24 @@ def test_seen_offsets_merge_when_gaps_close(spark, scratch):
     assert storage.committed_epochs(spark, f"{scratch}/seen") == [4, 5]
 
 
+def test_new_rows_are_read_once_and_known_intervals_may_be_long(spark, scratch):
+    spark.createDataFrame([(0, 100_000)], "first long, last long").write.parquet(f"{scratch}/seen/epoch=0")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(offset):
+        read.add(1)
+        return offset
+
+    seen = SeenOffsets(f"{scratch}/seen", "offset")
+    batch = spark.range(99_990, 100_020).select(counted("id").alias("offset"))
+    new = seen.new(batch, 1)
+    assert new.count() == 19 and new.agg(F.min("offset")).first()[0] == 100_001
+    assert read.value == 30
+    seen.release()
+    assert seen.new(batch, 2).isEmpty()
+
+
 class Connection:
     """Records what it is told, and fails on request."""
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwise.sources import tables
-from tickwise.sources.storage import EpochFolders, committed_epochs, write_epoch
+from tickwise.sources.storage import EpochFolders, committed_epochs, release, write_epoch
 
-#: Neighbouring offsets that are merged together.
-OFFSETS_PER_RANGE = 1 << 20
+#: Bits of an offset that neighbours may differ in.  Each such range of offsets is merged on its own.
+RANGE_BITS = 14
+
+#: Stands for a missing offset; no source counts that low.
+NO_OFFSET = -(1 << 62)
 
 #: New records of a micro-batch that one task handles, unless cores would stand idle.
 RECORDS_PER_TASK = 250_000
@@ -52,19 +55,19 @@ def run(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True,
     return query
 
 
-def for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands every micro-batch and its id to ``process``.
+def for_each_batch(rows: DataFrame, seen: SeenOffsets, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands every micro-batch and its id to ``process``, which takes its new rows from ``seen``.
 
-    A micro-batch is read and parsed anew for each action on it, so it is kept until ``process`` is done.
+    A micro-batch is read and parsed anew for each action on it, so ``process`` works on those
+    new rows only; they are kept until it is done.
     """
-    def kept(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    def each_batch(batch: DataFrame, epoch: int) -> None:
         try:
             process(batch, epoch)
         finally:
-            batch.unpersist()
+            seen.release()
 
-    return rows.writeStream.foreachBatch(kept)
+    return rows.writeStream.foreachBatch(each_batch)
 
 
 def in_few_tasks(rows: DataFrame, count: int = 0) -> DataFrame:
@@ -80,34 +83,51 @@ class SeenOffsets:
     writes all intervals anew to its own folder under ``ledger`` and starts from those of the
     micro-batch before it, so a replayed one finds the state that it found the first time.  Only the latest two
     folders that this run wrote are kept.  The state grows with the gaps that stay open, not with the
-    records, so offsets must come from a source where nearly all of them arrive.
+    records (but for one interval per range of offsets), so offsets must come from a source where nearly all of them arrive.
     """
 
     def __init__(self, ledger: str, key: str):
-        self.ledger, self.key, self.own = ledger, key, EpochFolders()
+        self.ledger, self.key, self.own, self.kept = ledger, key, EpochFolders(), []
 
     def new(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """The rows of a micro-batch whose offset no earlier micro-batch had, one per offset."""
+        """The rows of a micro-batch whose offset no earlier micro-batch had, one per offset.
+
+        They are kept in memory or on disk until ``release``.  Rows and known intervals are sorted together, once: a row is
+        new when no interval and no row before it reaches its offset.
+        """
         spark = batch.sparkSession
         earlier = [e for e in committed_epochs(spark, self.ledger) if e < epoch]
-        offsets = batch.where(F.col(self.key).isNotNull()).select(F.col(self.key).alias("first"), F.col(self.key).alias("last"), F.lit(True).alias("is_new")).distinct()
+        offset = F.coalesce(F.col(self.key), F.lit(NO_OFFSET))
+        rows = batch.select("*", offset.alias("_first"), offset.alias("_last"), F.lit(True).alias("_is_row"))
         if earlier:
-            offsets = offsets.union(spark.read.schema(_INTERVALS).parquet(f"{self.ledger}/epoch={earlier[-1]}").withColumn("is_new", F.lit(False)))
-        # No interval crosses the border of a range, so every range is merged on its own.
-        order = Window.partitionBy(F.floor(F.col("first") / OFFSETS_PER_RANGE)).orderBy("first", "is_new")
-        reached = in_few_tasks(offsets.withColumn("before", F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)))).persist()
-        try:
-            starts = F.when(F.col("before") >= F.col("first") - 1, 0).otherwise(1)
-            runs = reached.withColumn("run", F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            merged = runs.groupBy(F.floor(F.col("first") / OFFSETS_PER_RANGE).alias("offset_range"), "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            write_epoch(merged.select("first", "last"), self.ledger, epoch)
-            self.own.wrote(spark, self.ledger, epoch)
-            is_known = F.coalesce(F.col("before") >= F.col("first"), F.lit(False))
-            known = reached.where(F.col("is_new") & is_known).select(F.col("first").alias(self.key))
-            new = batch.dropDuplicates([self.key]).join(known, self.key, "left_anti").select(*batch.columns)
-            return in_few_tasks(new, reached.where(F.col("is_new") & ~is_known).count())
-        finally:
-            reached.unpersist()
+            known = _within_ranges(spark.read.schema(_INTERVALS).parquet(f"{self.ledger}/epoch={earlier[-1]}"))
+            rows = rows.unionByName(known.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        in_range = Window.partitionBy(F.shiftright("_first", RANGE_BITS)).orderBy("_first", "_is_row")
+        reached = rows.withColumns({
+            "_before": F.max("_last").over(in_range.rowsBetween(Window.unboundedPreceding, -1)),
+            "_end": F.max("_last").over(in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }).persist(StorageLevel.MEMORY_AND_DISK)
+        self.kept.append(reached)
+        # An interval starts behind a gap and ends where the next gap starts.
+        starts = reached.where((F.col("_first") > NO_OFFSET) & (F.col("_before").isNull() | (F.col("_before") < F.col("_first") - 1)))
+        next_gap = F.lead("_before").over(Window.partitionBy(F.shiftright("_first", RANGE_BITS)).orderBy("_first"))
+        write_epoch(starts.select(F.col("_first").alias("first"), F.coalesce(next_gap, "_end").alias("last")), self.ledger, epoch)
+        self.own.wrote(spark, self.ledger, epoch)
+        new = reached.where(F.col("_is_row") & (F.col("_before").isNull() | (F.col("_before") < F.col("_first")))).select(*batch.columns)
+        return in_few_tasks(new, new.count())
+
+    def release(self) -> None:
+        """Frees the rows that ``new`` gave."""
+        release(self.kept)
+
+
+def _within_ranges(intervals: DataFrame) -> DataFrame:
+    """Intervals cut at the borders of the ranges that are merged on their own."""
+    ranges = F.sequence(F.shiftright("first", RANGE_BITS), F.shiftright("last", RANGE_BITS))
+    start = F.shiftleft("range", RANGE_BITS)
+    return intervals.withColumn("range", F.explode(ranges)).select(
+        F.greatest("first", start).alias("_first"), F.least("last", start + ((1 << RANGE_BITS) - 1)).alias("_last")
+    )
 
 
 def read_epochs(spark: SparkSession, base: str, schema) -> DataFrame:

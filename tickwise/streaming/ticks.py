@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,7 +53,7 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
     parsed, seen = TK.parse_frames(frames), SeenOffsets(f"{checkpoint}/seen_offsets", "landing_offset")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        batch = seen.new(batch, epoch).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = seen.new(batch, epoch)
         cached: list[DataFrame] = []
         try:
             if batch.isEmpty():
@@ -69,9 +68,8 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
             write_epoch(TK.rejected_frames(batch), f"{out}/quarantine", epoch)
         finally:
             release(cached)
-            batch.unpersist()
 
-    query = run(for_each_batch(parsed, each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(parsed, seen, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/trades", TRADES_SCHEMA)
@@ -100,9 +98,9 @@ def publish_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, o
     def each_batch(batch: DataFrame, epoch: int) -> None:
         cached: list[DataFrame] = []
         try:
+            batch = seen.new(batch, epoch)
             if batch.isEmpty():
                 return
-            batch = seen.new(batch, epoch)
             docs = batch.sparkSession.read.schema(FX_DOCUMENTS_SCHEMA).parquet(fx_path)
             records = C.encode_trade_value(C.subscribed_trades(batch, fx.timeline(docs, cached=cached), cached=cached))
             if bootstrap_servers:
@@ -115,7 +113,7 @@ def publish_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, o
         finally:
             release(cached)
 
-    query = run(for_each_batch(parsed, each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(parsed, seen, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/topic={topic}", PUBLISHED_SCHEMA)

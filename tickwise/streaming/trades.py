@@ -68,6 +68,9 @@ class TopicRecords:
     def new(self, batch: DataFrame, epoch: int) -> DataFrame:
         return self.seen.new(batch, epoch).where(F.col("topic") == self.topic).drop("topic")
 
+    def release(self) -> None:
+        self.seen.release()
+
 
 _KEEP = ("msg_offset", "batch_id", "broker_time", "topic")
 
@@ -141,8 +144,7 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
             epoch = max(committed_epochs(spark, f"{progress}/done"), default=-1) + 1
         batch = topic.new(batch, epoch)
         batch = batch.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch).cast("bigint")))
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [batch]
+        cached = []
         try:
             if batch.isEmpty():
                 return
@@ -168,7 +170,7 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
         finally:
             release(cached)
 
-    query = run(for_each_batch(trades, each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(trades, topic, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/alerts", ALERT_SCHEMA)
@@ -247,7 +249,7 @@ def fixed_trigger_summaries(spark: SparkSession, landing_dir: str, out: str, che
         write_epoch(S.batch_summary(batch.withColumn("batch_id", F.lit(epoch).cast("bigint"))),
                     f"{out}/summaries", epoch)
 
-    query = run(for_each_batch(trades, each_batch), checkpoint, until_caught_up, processing_time=interval)
+    query = run(for_each_batch(trades, topic, each_batch), checkpoint, until_caught_up, processing_time=interval)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/summaries", SUMMARY_SCHEMA)
@@ -305,7 +307,8 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         ses = batch.sparkSession
-        if batch.isEmpty():
+        rows = topic.new(batch, epoch).withColumn("t_us", F.unix_micros("trade_time"))
+        if rows.isEmpty():
             return
         earlier = [e for e in committed_epochs(ses, f"{state}/seen") if e < epoch]
         if earlier:
@@ -313,40 +316,33 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
             seen_before = ses.read.schema(_SEEN_SCHEMA).parquet(f"{state}/seen/epoch={earlier[-1]}").first()[0]
         else:
             open_before, seen_before = ses.createDataFrame([], _OPEN_SCHEMA), None
-        rows = topic.new(batch, epoch).select(
-            "batch_id", "msg_offset", "symbol", "price_inr", "volume_inr",
-            F.unix_micros("trade_time").alias("t_us"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            seen = F.lit(seen_before).cast("bigint")
-            per_batch = rows.groupBy("batch_id").agg(F.max("t_us").alias("batch_max"))
-            before = F.max("batch_max").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-            marks = per_batch.select("batch_id", (F.greatest(seen, before) - F.lit(late_us)).alias("mark"))
-            judged = rows.join(marks, "batch_id").withColumn(
-                "keep", F.col("t_us").isNotNull() & (F.col("mark").isNull() | (F.col("t_us") > F.col("mark")))
-            )
-            write_epoch(judged.where(~F.col("keep")).select("batch_id", "msg_offset", "symbol"), f"{out}/late", epoch)
-            kept = judged.where("keep")
-            delta = kept.groupBy("symbol", (F.floor(F.col("t_us") / size_us) * size_us).alias("ws_us")).agg(
-                F.sum("volume_inr").alias("sum_v"), F.count("volume_inr").alias("n_v"),
-                F.sum("price_inr").alias("sum_p"), F.count("price_inr").alias("n_p"),
-                F.count(F.lit(1)).alias("trade_count"),
-            )
-            merged = in_few_tasks(_add_window_sums(open_before, delta))
-            seen_now = rows.agg(F.greatest(seen, F.max("t_us")).alias("max_us")).first()[0]
-            mark_now = None if seen_now is None else seen_now - late_us
-            closed = F.lit(False) if mark_now is None else (F.col("ws_us") + F.lit(size_us) <= F.lit(mark_now))
-            merged = merged.withColumn("closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
-            write_epoch(merged.where("closed").drop("closed"), f"{out}/windows", epoch)
-            write_epoch(merged.where(~F.col("closed")).drop("closed"), f"{state}/open", epoch)
-            write_epoch(ses.createDataFrame([(seen_now,)], _SEEN_SCHEMA), f"{state}/seen", epoch)
-            own.wrote(ses, f"{state}/open", epoch)
-            own.wrote(ses, f"{state}/seen", epoch)
-            merged.unpersist()
-        finally:
-            rows.unpersist()
-
-    query = run(for_each_batch(trades, each_batch), checkpoint, until_caught_up)
+        seen = F.lit(seen_before).cast("bigint")
+        per_batch = rows.groupBy("batch_id").agg(F.max("t_us").alias("batch_max"))
+        before = F.max("batch_max").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+        marks = per_batch.select("batch_id", (F.greatest(seen, before) - F.lit(late_us)).alias("mark"))
+        judged = rows.join(marks, "batch_id").withColumn(
+            "keep", F.col("t_us").isNotNull() & (F.col("mark").isNull() | (F.col("t_us") > F.col("mark")))
+        )
+        write_epoch(judged.where(~F.col("keep")).select("batch_id", "msg_offset", "symbol"), f"{out}/late", epoch)
+        kept = judged.where("keep")
+        delta = kept.groupBy("symbol", (F.floor(F.col("t_us") / size_us) * size_us).alias("ws_us")).agg(
+            F.sum("volume_inr").alias("sum_v"), F.count("volume_inr").alias("n_v"),
+            F.sum("price_inr").alias("sum_p"), F.count("price_inr").alias("n_p"),
+            F.count(F.lit(1)).alias("trade_count"),
+        )
+        merged = in_few_tasks(_add_window_sums(open_before, delta))
+        seen_now = rows.agg(F.greatest(seen, F.max("t_us")).alias("max_us")).first()[0]
+        mark_now = None if seen_now is None else seen_now - late_us
+        closed = F.lit(False) if mark_now is None else (F.col("ws_us") + F.lit(size_us) <= F.lit(mark_now))
+        merged = merged.withColumn("closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
+        write_epoch(merged.where("closed").drop("closed"), f"{out}/windows", epoch)
+        write_epoch(merged.where(~F.col("closed")).drop("closed"), f"{state}/open", epoch)
+        write_epoch(ses.createDataFrame([(seen_now,)], _SEEN_SCHEMA), f"{state}/seen", epoch)
+        own.wrote(ses, f"{state}/open", epoch)
+        own.wrote(ses, f"{state}/seen", epoch)
+        merged.unpersist()
+
+    query = run(for_each_batch(trades, topic, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return windows_from_sink(spark, f"{out}/windows", size_seconds)
@@ -436,7 +432,7 @@ def tumbling_summary_upsert(spark: SparkSession, landing_dir: str, table: str, c
         finally:
             delta.unpersist()
 
-    query = run(for_each_batch(trades, each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(trades, topic, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return upsert_table_summary(spark, table, size_seconds)
@@ -490,9 +486,9 @@ def stream_trade_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoi
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         ses = batch.sparkSession
-        if batch.isEmpty():
-            return
         rows = topic.new(batch, epoch).withColumn("is_new", F.lit(True))
+        if rows.isEmpty():
+            return
         earlier = [e for e in committed_epochs(ses, state) if e < epoch]
         if earlier:
             before = ses.read.schema(_SEEN_VALUES).parquet(f"{state}/epoch={earlier[-1]}")
@@ -511,7 +507,7 @@ def stream_trade_dedup(spark: SparkSession, landing_dir: str, out: str, checkpoi
         finally:
             rows.unpersist()
 
-    query = run(for_each_batch(records, each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(records, topic, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/kept", _DEDUP_OUT)
