@@ -257,3 +257,18 @@ def test_a_micro_batch_is_read_once(spark, scratch):
     alerts = STR.process_trade_stream(spark, None, f"{scratch}/out", f"{scratch}/ckpt", records=records)
     assert alerts.count() == 20
     assert read.value == 20
+
+
+def test_new_frames_are_told_apart_without_fields_that_no_trade_needs(spark, small_tables, scratch, monkeypatch):
+    carried, new = set(), STK.SeenOffsets.new
+
+    def watched(seen, batch, epoch):
+        carried.update(batch.columns)
+        return new(seen, batch, epoch)
+
+    monkeypatch.setattr(STK.SeenOffsets, "new", watched)
+    _land(tables.read_table(spark, small_tables, "tick_feed"), f"{scratch}/land")
+    fx_path = tables.table_path(small_tables, "fx_documents")
+    trades = STK.ticks_to_trades_stream(spark, f"{scratch}/land", fx_path, f"{scratch}/out", f"{scratch}/ckpt")
+    assert trades.count() > 0
+    assert carried == {"landing_offset", "received_at", "s", "p_value", "q_value", "E", "reason"}

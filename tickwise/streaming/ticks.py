@@ -25,6 +25,19 @@ TRADES_SCHEMA = T.StructType([
     T.StructField("fx_rate", T.DoubleType()),
 ])
 
+#: What pricing and the quarantine read of a parsed frame.
+_FRAME_COLUMNS = ("landing_offset", "received_at", "s", "p_value", "q_value", "E", "reason")
+
+
+def landed_frames(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Parsed frames as a stream.
+
+    Each one is shuffled, sorted and kept to tell new frames from copies, so the fields that no later step
+    reads, such as the prices as sent, are neither parsed nor carried along.
+    """
+    frames = read_landed(spark, "tick_feed", landing_dir, max_files_per_trigger)
+    return TK.parse_frames(frames.select("landing_offset", "received_at", "payload")).select(*_FRAME_COLUMNS)
+
 
 def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str | None, out: str, checkpoint: str,
                            max_files_per_trigger: int | None = 1,
@@ -47,10 +60,8 @@ def ticks_to_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str |
 
     Returns the stored trades when ``until_caught_up``, else the running query.
     """
-    frames = read_landed(spark, "tick_feed", landing_dir, max_files_per_trigger).select(
-        "landing_offset", "received_at", "payload"
-    )
-    parsed, seen = TK.parse_frames(frames), SeenOffsets(f"{checkpoint}/seen_offsets", "landing_offset")
+    parsed = landed_frames(spark, landing_dir, max_files_per_trigger)
+    seen = SeenOffsets(f"{checkpoint}/seen_offsets", "landing_offset")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         batch = seen.new(batch, epoch)
@@ -90,10 +101,8 @@ def publish_trades_stream(spark: SparkSession, landing_dir: str, fx_path: str, o
     """
     from tickwise import config
 
-    frames = read_landed(spark, "tick_feed", landing_dir, max_files_per_trigger).select(
-        "landing_offset", "received_at", "payload"
-    )
-    parsed, seen = TK.parse_frames(frames), SeenOffsets(f"{checkpoint}/seen_offsets", "landing_offset")
+    parsed = landed_frames(spark, landing_dir, max_files_per_trigger)
+    seen = SeenOffsets(f"{checkpoint}/seen_offsets", "landing_offset")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         cached: list[DataFrame] = []
