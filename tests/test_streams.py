@@ -128,6 +128,7 @@ def test_watermark_drops_records_at_or_before_it(spark, scratch):
     windows = {(r.symbol, r.window_start.minute): (r.total_volume_inr, r.trade_count) for r in got.collect()}
     assert windows == {("a", 20): (1.0, 1), ("a", 10): (4.0, 1), ("b", 30): (8.0, 1)}
     assert STR.dropped_late_records(spark, out) == 2
+    assert STR.latest_trade_time(spark, ckpt) == (MS0 + 60 * m) * 1000
     before = sorted(got.collect())  # the replay writes the last batch's files anew
     _forget_last_commit(ckpt)
     again = STR.tumbling_summary_stream(spark, land, out, ckpt, "10 minutes")

@@ -276,6 +276,7 @@ _OPEN_SCHEMA = T.StructType([
     T.StructField("trade_count", T.LongType()),
 ])
 _SEEN_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
+_SUMS = ("sum_v", "n_v", "sum_p", "n_p", "trade_count")
 
 
 def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, lateness: str | int,
@@ -303,11 +304,14 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
     size_us = int(size_seconds) * 1_000_000
     state = f"{checkpoint}/window_state"
     own = EpochFolders()
-    trades, topic = M.decode(captured_records(spark, landing_dir, max_files_per_trigger), _KEEP), TopicRecords(checkpoint)
+    topic = TopicRecords(checkpoint)
+    trades = M.decode(captured_records(spark, landing_dir, max_files_per_trigger), _KEEP).select(
+        "msg_offset", "batch_id", "topic", "symbol", "price_inr", "volume_inr", F.unix_micros("trade_time").alias("t_us")
+    )
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         ses = batch.sparkSession
-        rows = topic.new(batch, epoch).withColumn("t_us", F.unix_micros("trade_time"))
+        rows = topic.new(batch, epoch)
         if rows.isEmpty():
             return
         earlier = [e for e in committed_epochs(ses, f"{state}/seen") if e < epoch]
@@ -316,31 +320,37 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
             seen_before = ses.read.schema(_SEEN_SCHEMA).parquet(f"{state}/seen/epoch={earlier[-1]}").first()[0]
         else:
             open_before, seen_before = ses.createDataFrame([], _OPEN_SCHEMA), None
-        seen = F.lit(seen_before).cast("bigint")
-        per_batch = rows.groupBy("batch_id").agg(F.max("t_us").alias("batch_max"))
-        before = F.max("batch_max").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-        marks = per_batch.select("batch_id", (F.greatest(seen, before) - F.lit(late_us)).alias("mark"))
-        judged = rows.join(marks, "batch_id").withColumn(
-            "keep", F.col("t_us").isNotNull() & (F.col("mark").isNull() | (F.col("t_us") > F.col("mark")))
-        )
-        write_epoch(judged.where(~F.col("keep")).select("batch_id", "msg_offset", "symbol"), f"{out}/late", epoch)
-        kept = judged.where("keep")
-        delta = kept.groupBy("symbol", (F.floor(F.col("t_us") / size_us) * size_us).alias("ws_us")).agg(
-            F.sum("volume_inr").alias("sum_v"), F.count("volume_inr").alias("n_v"),
-            F.sum("price_inr").alias("sum_p"), F.count("price_inr").alias("n_p"),
-            F.count(F.lit(1)).alias("trade_count"),
-        )
-        merged = in_few_tasks(_add_window_sums(open_before, delta))
-        seen_now = rows.agg(F.greatest(seen, F.max("t_us")).alias("max_us")).first()[0]
-        mark_now = None if seen_now is None else seen_now - late_us
-        closed = F.lit(False) if mark_now is None else (F.col("ws_us") + F.lit(size_us) <= F.lit(mark_now))
-        merged = merged.withColumn("closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
-        write_epoch(merged.where("closed").drop("closed"), f"{out}/windows", epoch)
-        write_epoch(merged.where(~F.col("closed")).drop("closed"), f"{state}/open", epoch)
-        write_epoch(ses.createDataFrame([(seen_now,)], _SEEN_SCHEMA), f"{state}/seen", epoch)
-        own.wrote(ses, f"{state}/open", epoch)
-        own.wrote(ses, f"{state}/seen", epoch)
-        merged.unpersist()
+        cached = []
+        try:
+            seen = F.lit(seen_before).cast("bigint")
+            per_batch = rows.groupBy("batch_id").agg(F.max("t_us").alias("batch_max"))
+            before = F.max("batch_max").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+            # Kept, so that their size is known and the records are not shuffled to meet a few watermarks.
+            marks = per_batch.withColumn("mark", F.greatest(seen, before) - F.lit(late_us)).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(marks)
+            seen_now = marks.agg(F.greatest(seen, F.max("batch_max"))).first()[0]
+            judged = rows.join(marks.select("batch_id", "mark"), "batch_id").withColumn(
+                "keep", F.col("t_us").isNotNull() & (F.col("mark").isNull() | (F.col("t_us") > F.col("mark")))
+            )
+            write_epoch(judged.where(~F.col("keep")).select("batch_id", "msg_offset", "symbol"), f"{out}/late", epoch)
+            added = judged.where("keep").select(
+                "symbol", (F.floor(F.col("t_us") / size_us) * size_us).alias("ws_us"),
+                F.col("volume_inr").alias("sum_v"), F.col("volume_inr").isNotNull().cast("bigint").alias("n_v"),
+                F.col("price_inr").alias("sum_p"), F.col("price_inr").isNotNull().cast("bigint").alias("n_p"),
+                F.lit(1).cast("bigint").alias("trade_count"),
+            )
+            merged = added.unionByName(open_before).groupBy("symbol", "ws_us").agg(*[F.sum(c).alias(c) for c in _SUMS])
+            mark_now = None if seen_now is None else seen_now - late_us
+            closed = F.lit(False) if mark_now is None else (F.col("ws_us") + F.lit(size_us) <= F.lit(mark_now))
+            merged = in_few_tasks(merged).withColumn("closed", closed).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(merged)
+            write_epoch(merged.where("closed").drop("closed"), f"{out}/windows", epoch)
+            write_epoch(merged.where(~F.col("closed")).drop("closed"), f"{state}/open", epoch)
+            write_epoch(ses.createDataFrame([(seen_now,)], _SEEN_SCHEMA).coalesce(1), f"{state}/seen", epoch)
+            own.wrote(ses, f"{state}/open", epoch)
+            own.wrote(ses, f"{state}/seen", epoch)
+        finally:
+            release(cached)
 
     query = run(for_each_batch(trades, topic, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
@@ -348,25 +358,14 @@ def tumbling_summary_stream(spark: SparkSession, landing_dir: str, out: str, che
     return windows_from_sink(spark, f"{out}/windows", size_seconds)
 
 
-def _add_window_sums(open_before: DataFrame, delta: DataFrame) -> DataFrame:
-    o, d = open_before.alias("o"), delta.alias("d")
-    j = o.join(d, [F.col("o.symbol").eqNullSafe(F.col("d.symbol")), F.col("o.ws_us") == F.col("d.ws_us")],
-               "full_outer")
-
-    def total(c: str, n: str) -> F.Column:
-        count = F.coalesce(F.col(f"o.{n}"), F.lit(0)) + F.coalesce(F.col(f"d.{n}"), F.lit(0))
-        return F.when(count > 0, F.coalesce(F.col(f"o.{c}"), F.lit(0.0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0.0)))
+def latest_trade_time(spark: SparkSession, checkpoint: str) -> int | None:
+    """Microseconds since 1970 of the latest trade that ``tumbling_summary_stream`` has read with this checkpoint.
 
-    def count(c: str) -> F.Column:
-        return F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))
-
-    return j.select(
-        F.coalesce(F.col("o.symbol"), F.col("d.symbol")).alias("symbol"),
-        F.coalesce(F.col("o.ws_us"), F.col("d.ws_us")).alias("ws_us"),
-        total("sum_v", "n_v").alias("sum_v"), count("n_v").alias("n_v"),
-        total("sum_p", "n_p").alias("sum_p"), count("n_p").alias("n_p"),
-        count("trade_count").alias("trade_count"),
-    )
+    A record that is later by the lateness and one window closes every window that is still open.
+    """
+    state = f"{checkpoint}/window_state/seen"
+    epochs = committed_epochs(spark, state)
+    return spark.read.schema(_SEEN_SCHEMA).parquet(f"{state}/epoch={epochs[-1]}").first()[0] if epochs else None
 
 
 def windows_from_sink(spark: SparkSession, path: str, size_seconds: int = 60) -> DataFrame:
@@ -391,9 +390,6 @@ def dropped_late_records(spark: SparkSession, out: str) -> int:
     return spark.read.parquet(f"{out}/late").count()
 
 
-_SUMS = ("sum_v", "n_v", "sum_p", "n_p", "trade_count")
-
-
 def tumbling_summary_upsert(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
                             size_seconds: int = 60, max_files_per_trigger: int | None = 1,
                             until_caught_up: bool = True):
