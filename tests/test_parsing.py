@@ -8,6 +8,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from tickwise.functions import jsontext as J
 from tickwise.operators import messages as M
 from tickwise.operators import ticks as TK
 
@@ -64,6 +65,20 @@ def test_reject_reasons_take_the_first_failing_rule(spark):
     assert got == {o: reason for o, _, _, reason in FRAMES}
 
 
+def test_only_decimal_texts_have_a_value(spark):
+    values = {"60000.00": 60000.0, " 1e-3 ": 0.001, "\t-2.\r\n": -2.0, "+.5": 0.5, "1e400": math.inf}
+    others = [None, "", " ", ".", "1e", "1d", "0x1p3", "NaN", "Infinity", "1 2", "1\n2", "1\u0085", "1\u2028", "\u00a01"]
+    texts = spark.createDataFrame([(text,) for text in [*values, *others]], "text string")
+    got = {r.text: r.value for r in texts.select("text", J.decimal_text_value(F.col("text")).alias("value")).collect()}
+    assert got == values | dict.fromkeys(others)
+
+
+def test_each_number_of_a_frame_is_converted_once(spark):
+    good = TK.good_frames(TK.parse_frames(_frames(spark, FRAMES))).select("landing_offset", "p_value", "q_value")
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[eE]") == 2
+
+
 def test_whole_row_copies_count_once(spark):
     rows = FRAMES[:3] + FRAMES[:1]
     counts = TK.reject_counts(_frames(spark, FRAMES + FRAMES[3:5])).collect()

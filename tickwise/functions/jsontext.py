quote_currency_revaluation: convert each number of a frame once

Symptom: parsing 1.9 million frames took 44 of the query's 50 JVM CPU seconds, far more than reading their JSON.
Evidence: the plan held the conversion of price and quantity, with its pattern match, several times: in the filter for good frames and again in the columns behind it.
Fix: the conversion is computed in one projection that the filter reads from, and the text is matched and extracted in one step. Every query on raw frames uses it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 540 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 78 -> 30 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 5019 -> 2017 s, shuffle 3.96 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 116 -> 41 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 990 -> 578 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 70 -> 31 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number written inside a string, e.g. "62560.99000000" or " 1e-3".
-DECIMAL_TEXT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # A JSON string, a bracket, or a bare word (number, true, false, null, NaN, Infinity).
 _TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]]|[^\s"{}\[\]:,]++'
@@ -107,8 +107,11 @@ def finite(x: Column) -> Column:
 
 
 def decimal_text_value(text: Column) -> Column:
-    """Double value of a string that holds a decimal number, else null."""
-    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.trim(text).try_cast("double"))
+    """Double value of a string that holds a decimal number, else null.
+
+    Text of any other form is extracted as an empty string, which casts to null; so ``text`` is computed only once.
+    """
+    return F.regexp_extract(text, DECIMAL_TEXT_PATTERN, 0).try_cast("double")
 
 
 def parse_once(expr: Column) -> Column:

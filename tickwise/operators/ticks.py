@@ -55,8 +55,8 @@ def parse_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         J.string_value(value["s"], kind["s"]).alias("s"),
         field_text("p").alias("p"),
         field_text("q").alias("q"),
-        J.number_or_decimal_text(value["p"], kind["p"]).alias("p_number"),
-        J.number_or_decimal_text(value["q"], kind["q"]).alias("q_number"),
+        J.parse_once(J.number_or_decimal_text(value["p"], kind["p"])).alias("p_number"),
+        J.parse_once(J.number_or_decimal_text(value["q"], kind["q"])).alias("q_number"),
         J.integer_value(value["E"], kind["E"]).alias("E"),
         J.integer_value(value["t"], kind["t"]).alias("t"),
         (is_object & missing).alias("missing"),
