@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import messages as M
 from tickwise.operators import storage as ST
+from tickwise.operators import ticks as TK
 from tickwise.plans import jobs, reports
 from tickwise.sources import storage, tables
 from tickwise.sources.storage import current_version, list_children
@@ -24,6 +25,22 @@ def test_published_records_decode_to_the_same_trades(spark, small_tables, scratc
     assert got == expected and len(got) > 0
 
 
+def test_only_frames_and_fields_that_are_written_are_kept(spark, small_tables, scratch, monkeypatch):
+    kept, rejected = {}, TK.rejected_frames
+
+    def watched(parsed):
+        kept.update(columns=set(parsed.columns), rows=parsed.count())
+        return rejected(parsed)
+
+    monkeypatch.setattr(TK, "rejected_frames", watched)
+    trades = jobs.ticks_to_trades(spark, small_tables, out=scratch)
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    reasons = {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()}
+    assert reasons == {r.reason: r.frames for r in reports.tick_reject_report(spark, small_tables).collect()}
+    assert kept["rows"] == trades.count() + quarantine.count()
+    assert kept["columns"] == {"landing_offset", "received_at", "s", "p_value", "q_value", "E", "reason"}
+
+
 def test_batch_rebuild_twice_leaves_each_row_once(spark, small_tables, scratch):
     first = jobs.process_trade_batches(spark, small_tables, out=scratch)
     rows_first = sorted(first.collect())

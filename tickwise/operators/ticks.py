ticks_to_trades: keep only the frames and fields that are written

Symptom: the job shuffled 139 MB and used 0.16 GB of disk for 0.06 GB of input.
Evidence: the feed itself is scanned once, but all 1.9 million frames were shuffled and kept with every parsed field, and both writes then went through all of them, though only subscribed pairs and rejected frames are written.
Fix: fields that neither write reads are left out before the shuffle, and only frames that one of them takes are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 667 s, shuffle 1.42 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.19 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 3298 -> 2252 s, shuffle 8.52 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 18.05 -> 7.08 GB, longest task 62 -> 49 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 843 -> 606 s, shuffle 1.42 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.19 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -112,10 +112,14 @@ def rejected_frames(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("landing_offset", "received_at", "reason")
 
 
+def is_subscribed(s: Column, pairs: Iterable[str] = config.SUBSCRIBED_PAIRS) -> Column:
+    """Whether a pair, lower-cased, is one of ``pairs``.  No trimming."""
+    return F.lower(s).isin([p.lower() for p in pairs])
+
+
 def subscribed(ticks: DataFrame, pairs: Iterable[str] = config.SUBSCRIBED_PAIRS) -> DataFrame:
-    """Keep frames whose pair, lower-cased, is one of ``pairs``.  No trimming."""
-    pairs = [p.lower() for p in pairs]
-    return ticks.where(F.lower(F.col("s")).isin(pairs))
+    """Keep frames of the subscribed ``pairs``."""
+    return ticks.where(is_subscribed(F.col("s"), pairs))
 
 
 def good_frames(parsed: DataFrame) -> DataFrame:

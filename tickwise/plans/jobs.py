@@ -39,11 +39,14 @@ def ticks_to_trades(spark: SparkSession, folder: str, out: str | None = None) ->
 
     Writes ``out/trades`` and ``out/quarantine`` (landing_offset,
     received_at and the first reason a frame failed).  Frames are parsed
-    once; the parsed, de-duplicated frames are kept (memory, then disk)
-    for the two writes.
+    once; those that one of the two writes takes are kept (memory, then
+    disk), with the fields that it reads.
     """
     out = _out(spark, out, "ticks_to_trades")
-    parsed = reports.parsed_ticks(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    written = F.col("reason").isNotNull() | TK.is_subscribed(F.col("s"))
+    parsed = reports.parsed_ticks(spark, folder).where(written).select(
+        "landing_offset", "received_at", "s", "p_value", "q_value", "E", "reason"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     cached: list[DataFrame] = []
     try:
         rates = fx.timeline(tables.fx_documents(spark, folder), cached=cached)
