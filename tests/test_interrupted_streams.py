@@ -14,7 +14,7 @@ from tickwise.sources import jdbc, storage
 from tickwise.sources.delivery import FolderDatabase
 from tickwise.sources.tables import SCHEMAS
 from tickwise.streaming import trades as stream
-from tickwise.streaming.common import SeenOffsets
+from tickwise.streaming.common import RANGE_BITS, SeenOffsets
 
 START = dt.datetime(2024, 3, 4, 23, 50, tzinfo=dt.timezone.utc)
 
@@ -109,6 +109,34 @@ def test_a_stop_and_a_lost_checkpoint_leave_each_row_once(spark, landed, monkeyp
     assert sorted(spark.read.parquet(f"{landed}/out/summaries").select(summaries.columns).collect()) == sorted(summaries.collect())
 
 
+def test_stored_records_are_not_decoded_again_with_a_new_checkpoint(spark, landed, monkeypatch):
+    new, decoded = SeenOffsets.new, []
+
+    def watched(seen, batch, epoch):
+        decoded.append(sorted(r.msg_offset for r in batch.select("msg_offset").collect()))
+        return new(seen, batch, epoch)
+
+    monkeypatch.setattr(SeenOffsets, "new", watched)
+    run = lambda checkpoint: stream.resumable_trade_stream(spark, f"{landed}/landing", f"{landed}/out", f"{landed}/{checkpoint}", max_files_per_trigger=None)
+    progress = run("first").collect()
+    assert run("second").collect() == progress
+    assert [len(offsets) for offsets in decoded] == [30, 24]
+    assert min(decoded[1]) == 10
+
+
+def test_only_offsets_before_the_first_gap_are_passed_over(spark, scratch):
+    seen = SeenOffsets(f"{scratch}/seen", "at")
+    rows = lambda *offsets: spark.createDataFrame([(n,) for n in offsets], "at bigint")
+    left = lambda batch, epoch: sorted((r.at for r in seen.past_first_run(batch, epoch).collect()), key=lambda at: (at is not None, at))
+    border = 1 << RANGE_BITS
+    everything = rows(None, 0, 5, border - 1, border, border + 1, border + 3, border + 4)
+    assert len(left(everything, 0)) == 8
+    seen.new(rows(None, *range(5, border + 2), border + 3), 0)
+    assert len(left(everything, 0)) == 8
+    assert left(everything, 1) == [None, 0, border + 3, border + 4]
+    seen.release()
+
+
 def test_seen_offsets_merge_when_gaps_close(spark, scratch):
     seen, found = SeenOffsets(f"{scratch}/seen", "offset"), []
     for epoch, offsets in enumerate([[0, 1, 2, 9], [4, 5, 2], [3, 3, 9], [6, 8, None], [7, 0, 5], [7]]):

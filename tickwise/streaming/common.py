@@ -116,6 +116,21 @@ class SeenOffsets:
         new = reached.where(F.col("_is_row") & (F.col("_before").isNull() | (F.col("_before") < F.col("_first")))).select(*batch.columns)
         return in_few_tasks(new, new.count())
 
+    def past_first_run(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """A micro-batch without the offsets from the lowest known one up to the first gap, all of which earlier micro-batches had.
+
+        The source can skip these while it reads, before anything is parsed.  ``new`` finds copies among the rest.
+        """
+        spark = batch.sparkSession
+        earlier = [e for e in committed_epochs(spark, self.ledger) if e < epoch]
+        if not earlier:
+            return batch
+        known = spark.read.schema(_INTERVALS).parquet(f"{self.ledger}/epoch={earlier[-1]}")
+        following = known.select((F.col("first") - 1).alias("last"), F.lit(True).alias("goes_on"))
+        first, last = known.join(following, "last", "left").agg(F.min("first"), F.min(F.when(F.col("goes_on").isNull(), F.col("last")))).first()
+        offset = F.col(self.key)
+        return batch if first is None else batch.where(offset.isNull() | (offset < first) | (offset > last))
+
     def release(self) -> None:
         """Frees the rows that ``new`` gave."""
         release(self.kept)

@@ -136,13 +136,15 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
     if records is None:
         records = captured_records(spark, landing_dir, max_files_per_trigger)
     memory = progress or checkpoint
-    trades, topic = M.decode(records, (*_KEEP, "topic_partition") if progress else _KEEP), TopicRecords(memory)
+    keep, topic = (*_KEEP, "topic_partition") if progress else _KEEP, TopicRecords(memory)
     delivery = checkpoint_id(spark, memory) if deliver else None
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        if progress:  # A new checkpoint counts from 0 again.
-            epoch = max(committed_epochs(spark, f"{progress}/done"), default=-1) + 1
-        batch = topic.new(batch, epoch)
+        if progress:  # A new checkpoint counts from 0 again, and reads what was stored again.
+            counted, epoch = epoch, max(committed_epochs(spark, f"{progress}/done"), default=-1) + 1
+            if counted < epoch:
+                batch = topic.seen.past_first_run(batch, epoch)
+        batch = topic.new(M.decode(batch, keep), epoch)
         batch = batch.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch).cast("bigint")))
         cached = []
         try:
@@ -170,7 +172,7 @@ def process_trade_stream(spark: SparkSession, landing_dir: str | None, out: str,
         finally:
             release(cached)
 
-    query = run(for_each_batch(trades, topic, each_batch), checkpoint, until_caught_up)
+    query = run(for_each_batch(records, topic, each_batch), checkpoint, until_caught_up)
     if not until_caught_up:
         return query
     return read_epochs(spark, f"{out}/alerts", ALERT_SCHEMA)
